@@ -24,4 +24,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if os.path.isfile(path):
+        # A table stored as one file: watch its folder, admitting only that file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    return reader.parquet(path)
