@@ -78,8 +78,9 @@ def snapshot_kpis(snapshots: DataFrame) -> DataFrame:
 def enrich_alerts(alerts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each alert with the KPIs and summary of the evaluation that raised it; missing KPIs are 0."""
     joined = alerts.join(snapshot_kpis(snapshots), ["monitor", "as_of"], "left")
+    first = [c for c in ALERT_FIELDS if c in alerts.columns]
     return joined.select(
-        *alerts.columns,
+        *first, *[c for c in alerts.columns if c not in first],
         F.coalesce(F.col("_attempts"), F.lit(0)).cast("long").alias("attempts"),
         F.coalesce(F.col("_failures"), F.lit(0)).cast("long").alias("failures"),
         F.coalesce(F.col("_fail_rate"), F.lit(0.0)).cast("double").alias("fail_rate"),
