@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators import alerts as al
+from authlens.operators import evaluation as ev
 from authlens.operators import series as se
-from authlens.operators.scoring import isolation_scores as score_series
-from authlens.operators.snapshot import assemble_snapshots
 from authlens.session import job_dir, prepare
-from authlens.sources.event_log import window_filter
 from authlens.sources.tables import read_table
 
 # Evaluation instant used when none is given: the close of the June 2025 period.
 DEFAULT_AS_OF = "2025-07-01T00:00:00Z"
-LOOKBACK = "60 minutes"
-BUCKET = "1 minute"
+LOOKBACK = ev.LOOKBACK
+BUCKET = ev.BUCKET
 BY_CHANNEL = ("channel",)
 
 
@@ -30,11 +28,6 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "login_events")
 
 
-def window_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK) -> DataFrame:
-    """Distinct events with ``as_of - lookback <= ts <= as_of``; the bounds reach the Parquet scan."""
-    return se.distinct_events(window_filter(_events(spark, data_dir), as_of, lookback))
-
-
 # Whole-log series -----------------------------------------------------------
 
 def bucket_metrics(spark: SparkSession, data_dir: str, bucket=BUCKET) -> DataFrame:
@@ -82,12 +75,15 @@ def sanitize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # One evaluation of the trailing window --------------------------------------
 
+def window_events(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK) -> DataFrame:
+    """Distinct events of the trailing window before ``as_of``."""
+    return ev.window_events(_events(spark, data_dir), as_of, lookback)
+
+
 def trailing_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK,
                     keys=()) -> DataFrame:
     """Gap-filled per-minute series of the trailing window, first to last occupied minute."""
-    events = window_events(spark, data_dir, as_of, lookback)
-    series = se.finish_metrics(se.bucket_totals(events, BUCKET, keys), keys)
-    return se.fill_gaps(series, BUCKET, keys)
+    return ev.trailing_series(_events(spark, data_dir), as_of, lookback, keys)
 
 
 def channel_breakdown(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK) -> DataFrame:
@@ -97,9 +93,7 @@ def channel_breakdown(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, l
 
 def latest_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK, keys=()) -> DataFrame:
     """KPIs of the newest occupied minute of the trailing window; one zero row when it is empty."""
-    events = window_events(spark, data_dir, as_of, lookback)
-    series = se.finish_metrics(se.bucket_totals(events, BUCKET, keys), keys)
-    return se.latest_kpis(series, keys).drop("bucket")
+    return ev.latest_kpis(_events(spark, data_dir), as_of, lookback, keys)
 
 
 def latest_kpis_by_channel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -110,14 +104,12 @@ def latest_kpis_by_channel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 def last_buckets(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:
     """The newest ``n`` buckets of each channel's gap-filled trailing series."""
     series = trailing_series(spark, data_dir, as_of, keys=BY_CHANNEL)
-    return se.last_buckets(series, n, BY_CHANNEL).select(
-        "channel", "bucket", "rank", *se.METRICS)
+    return se.last_buckets(series, n, BY_CHANNEL).select("channel", "bucket", "rank", *se.METRICS)
 
 
 def isolation_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each channel's trailing series scored by a forest fitted on that series alone."""
-    series = trailing_series(spark, data_dir, as_of, keys=BY_CHANNEL)
-    return score_series(series, BY_CHANNEL)
+    return ev.scored_series(_events(spark, data_dir), as_of, LOOKBACK, BY_CHANNEL)
 
 
 def top_recent_anomaly(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -127,13 +119,12 @@ def top_recent_anomaly(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 def fail_rate_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """CRIT spike alerts of channels whose newest trailing minute fails too often."""
-    kpis = latest_kpis(spark, data_dir, as_of, keys=BY_CHANNEL)
-    return al.fail_rate_alerts(kpis, as_of, BY_CHANNEL)
+    return ev.spike_alerts(_events(spark, data_dir), as_of, LOOKBACK, BY_CHANNEL)
 
 
 def anomaly_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """WARN model alerts of channels whose top recent score exceeds the threshold."""
-    return al.anomaly_alerts(top_recent_anomaly(spark, data_dir, as_of), as_of, BY_CHANNEL)
+    return ev.model_alerts(_events(spark, data_dir), as_of, LOOKBACK, BY_CHANNEL)
 
 
 def all_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -142,18 +133,9 @@ def all_alerts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     return both.select("channel", "as_of", "rule_order", *al.ALERT_COLUMNS)
 
 
-def _window_snapshots(spark, data_dir, as_of, keys):
-    events = window_events(spark, data_dir, as_of)
-    series = se.fill_gaps(se.finish_metrics(se.bucket_totals(events, BUCKET, keys), keys), BUCKET, keys)
-    channels = se.channel_breakdown(events)
-    if "channel" in keys:
-        channels = channels.select(*keys, "channel", "attempts", "failures", "fail_rate")
-    return assemble_snapshots(score_series(series, keys), channels, keys, as_of)
-
-
 def metrics_snapshot_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship evaluation nested in exactly one row (not stored)."""
-    return _window_snapshots(spark, data_dir, as_of, ())
+    return ev.snapshot(_events(spark, data_dir), as_of)
 
 
 def metrics_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
@@ -165,4 +147,4 @@ def metrics_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, ou
 
 def channel_snapshots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The flagship evaluation for every channel as its own series at one instant."""
-    return _window_snapshots(spark, data_dir, as_of, BY_CHANNEL)
+    return ev.snapshot(_events(spark, data_dir), as_of, LOOKBACK, BY_CHANNEL)

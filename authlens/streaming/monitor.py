@@ -6,21 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.operators import series as se
-from authlens.operators.scoring import isolation_scores
-from authlens.operators.snapshot import assemble_snapshots
-from authlens.sources.event_log import window_filter
+from authlens.operators.evaluation import snapshot
 
 SNAPSHOT_DIR, ALERT_DIR = "snapshots", "alerts"
 
 
-def evaluate(log: DataFrame, as_of, lookback: str = "60 minutes", bucket: str = "1 minute") -> DataFrame:
-    """One snapshot row of the log's trailing window at ``as_of``."""
-    events = se.distinct_events(window_filter(log, as_of, lookback))
-    series = se.fill_gaps(se.finish_metrics(se.bucket_totals(events, bucket)), bucket)
-    return assemble_snapshots(isolation_scores(series), se.channel_breakdown(events), (), as_of)
-
-
 def _store(frame: DataFrame, path: str, batch_id: int) -> None:
     (frame.withColumn("batch_id", F.lit(batch_id))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -50,7 +40,7 @@ def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60
         clock = max([c for c in (newest, before) if c is not None], default=None)
         if clock is None:
             return
-        snap = evaluate(read_log(), clock, lookback).cache()
+        snap = snapshot(read_log(), clock, lookback).cache()
         _store(snap, snapshots, batch_id)
         raised = snap.select("as_of", F.posexplode("alerts").alias("rule_order", "a")).select(
             "as_of", F.col("rule_order").cast("int"), "a.*")
