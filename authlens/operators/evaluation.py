@@ -16,22 +16,26 @@ LOOKBACK = "60 minutes"
 BUCKET = "1 minute"
 
 
-def window_events(events: DataFrame, as_of, lookback=LOOKBACK) -> DataFrame:
+def window_events(events: DataFrame, as_of, lookback=LOOKBACK, columns=None) -> DataFrame:
     """Distinct events with ``as_of - lookback <= ts <= as_of``; the bounds reach the Parquet scan."""
-    return se.distinct_events(window_filter(events, as_of, lookback))
+    return se.distinct_events(window_filter(events, as_of, lookback), columns)
+
+
+def _series_columns(keys) -> list[str]:
+    return ["id", "ts", "result", "latency_ms", *[k for k in keys if k not in ("id", "ts")]]
 
 
 def trailing_series(events: DataFrame, as_of, lookback=LOOKBACK, keys: Sequence[str] = (),
                     bucket=BUCKET) -> DataFrame:
     """Gap-filled series of the trailing window, from the first to the last occupied bucket."""
-    recent = window_events(events, as_of, lookback)
+    recent = window_events(events, as_of, lookback, _series_columns(keys))
     return se.fill_gaps(se.finish_metrics(se.bucket_totals(recent, bucket, keys), keys), bucket, keys)
 
 
 def latest_kpis(events: DataFrame, as_of, lookback=LOOKBACK, keys: Sequence[str] = (),
                 bucket=BUCKET) -> DataFrame:
     """KPIs of each series' newest occupied bucket in the trailing window (one zero row with no keys)."""
-    recent = window_events(events, as_of, lookback)
+    recent = window_events(events, as_of, lookback, _series_columns(keys))
     return se.latest_kpis(se.finish_metrics(se.bucket_totals(recent, bucket, keys), keys), keys).drop("bucket")
 
 

@@ -13,13 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from authlens.functions.numeric import finite, high_risk, ratio
 from authlens.functions.timecols import bucket_start, micros
 
 FAIL = "FAIL"
 # Event columns the analytics read; everything else is pruned before shuffles.
-ANALYTIC_COLUMNS = ["id", "ts", "channel", "result", "fail_reason", "latency_ms"]
+ANALYTIC_COLUMNS = ["id", "ts", "channel", "result", "latency_ms"]
 TOTALS = ["attempts", "results", "failures", "latency_sum", "latency_count"]
 METRICS = ["attempts", "failures", "latency_ms", "fail_rate"]
 FEATURES = ["attempts", "failures", "fail_rate", "latency_ms"]
@@ -30,11 +31,19 @@ def _cols(keys: Sequence[str]) -> list[str]:
 
 
 def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per event id, keeping only ``columns`` (the analytic ones by default)."""
+    """One row per event id, keeping only ``columns`` (the analytic ones by default).
+
+    Rows sharing an id are exact copies of one event, so a hash ``distinct``
+    over the pruned columns removes them: a partial aggregate on every task
+    (copies of a replayed batch collapse before the shuffle), then a final one.
+    """
     columns = list(columns or [c for c in ANALYTIC_COLUMNS if c in events.columns])
     if "id" not in columns:
         columns = ["id"] + columns
-    return events.select(*columns).dropDuplicates(["id"])
+    # Events without a time cannot be placed in a bucket. Stating it here also
+    # keeps every use of the same events identical, so Spark reuses one scan.
+    timed = events.where(F.col("ts").isNotNull()) if "ts" in columns else events
+    return timed.select(*columns).distinct()
 
 
 def is_failure(result: Column) -> Column:
@@ -90,27 +99,34 @@ def bucket_metrics(events: DataFrame, bucket="1 minute", keys: Sequence[str] = (
 def fill_gaps(series: DataFrame, bucket="1 minute", keys: Sequence[str] = ()) -> DataFrame:
     """Add an all-zero row for each empty bucket between a series' first and last bucket.
 
-    The grid is generated per series from its own bounds, so its size is the
-    series' time span divided by the width, never the number of events. The
-    occupied rows and the grid are unioned and grouped once by (keys, bucket),
-    which treats a null key as a series of its own.
+    One pass: each occupied bucket looks at the series' next occupied bucket
+    (``lead``) and expands into itself plus the empty buckets before it. The
+    output grows with the series' time span over the width, never with the
+    number of events; a null key is a series of its own.
     """
     width = micros(bucket)
     keys = _cols(keys)
-    bounds = series.groupBy(*keys).agg(
-        F.min(F.unix_micros("bucket")).alias("_lo"), F.max(F.unix_micros("bucket")).alias("_hi"))
-    grid = bounds.select(
-        *keys,
-        F.explode(F.transform(F.sequence("_lo", "_hi", F.lit(width)), F.timestamp_micros)).alias("bucket"),
-        *[F.lit(None).cast(series.schema[m].dataType).alias(m) for m in METRICS],
-    )
-    both = series.select(*keys, "bucket", *METRICS).unionByName(grid)
-    return both.groupBy(*keys, "bucket").agg(
-        F.coalesce(F.max("attempts"), F.lit(0)).cast("long").alias("attempts"),
-        F.coalesce(F.max("failures"), F.lit(0)).cast("long").alias("failures"),
-        F.coalesce(F.max("latency_ms"), F.lit(0.0)).alias("latency_ms"),
-        F.coalesce(F.max("fail_rate"), F.lit(0.0)).alias("fail_rate"),
-    )
+    order = Window.partitionBy(*keys).orderBy("bucket")
+    u = F.unix_micros("bucket")
+    nxt = F.col("_next")
+    real = F.struct(F.col("bucket"), *[F.col(m) for m in METRICS])
+    dtypes = {m: series.schema[m].dataType for m in METRICS}
+
+    def zero(g):
+        return F.struct(F.timestamp_micros(g).alias("bucket"),
+                        *[F.lit(0).cast(dtypes[m]).alias(m) for m in METRICS])
+
+    gaps = F.when(nxt > u + F.lit(width),
+                  F.transform(F.sequence(u + F.lit(width), nxt - F.lit(width), F.lit(width)), zero)) \
+            .otherwise(F.array().cast(T.ArrayType(real_type(series))))
+    with_next = series.withColumn("_next", F.lead(u).over(order))
+    expanded = with_next.select(*keys, F.explode(F.concat(F.array(real), gaps)).alias("_r"))
+    return expanded.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in ["bucket", *METRICS]])
+
+
+def real_type(series: DataFrame) -> T.StructType:
+    """Struct type of one series row: bucket and the four metrics."""
+    return T.StructType([series.schema["bucket"]] + [series.schema[m] for m in METRICS])
 
 
 def channel_breakdown(events: DataFrame, by: str = "channel", keys: Sequence[str] = ()) -> DataFrame:

@@ -63,7 +63,8 @@ def channel_breakdown_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and failure rate per failure reason over the whole log."""
-    return se.channel_breakdown(se.distinct_events(_events(spark, data_dir)), by="fail_reason")
+    events = se.distinct_events(_events(spark, data_dir), ["id", "ts", "fail_reason", "result"])
+    return se.channel_breakdown(events, by="fail_reason")
 
 
 def sanitize_features(spark: SparkSession, data_dir: str) -> DataFrame:
