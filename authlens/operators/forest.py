@@ -81,25 +81,33 @@ def _grow(X: np.ndarray, row: np.ndarray, g: np.ndarray, t: np.ndarray, limits:
         first[1:] = key[1:] != key[:-1]
         starts = np.flatnonzero(first)
         cnt = np.diff(np.append(starts, len(key)))
-        lo = np.empty((len(starts), n_feat))
-        hi = np.empty((len(starts), n_feat))
-        for k, col in enumerate(columns):
-            v = col[row]
-            lo[:, k] = np.minimum.reduceat(v, starts)
-            hi[:, k] = np.maximum.reduceat(v, starts)
         seg_key = key[starts]
         seg_node = seg_key % node_space
         seg_t = (seg_key // node_space) % trees
         seg_g = seg_key // node_space // trees
+        seg_ix = np.arange(len(starts))
+        seg = np.repeat(seg_ix, cnt)
+        # Extremes only where a split is still possible: two rows or more, below the depth limit.
+        open_ = (cnt >= 2) & (depth < limits[seg_g])
+        lo = np.zeros((len(starts), n_feat))
+        hi = np.zeros((len(starts), n_feat))
+        if open_.any():
+            members = open_[seg]
+            sub_rows = row[members]
+            sub_cnt = cnt[open_]
+            sub_starts = np.cumsum(sub_cnt) - sub_cnt
+            for k, col in enumerate(columns):
+                v = col[sub_rows]
+                lo[open_, k] = np.minimum.reduceat(v, sub_starts)
+                hi[open_, k] = np.maximum.reduceat(v, sub_starts)
         varying = hi > lo
         n_varying = varying.sum(axis=1)
-        leaf = (cnt <= 1) | (n_varying == 0) | (depth >= limits[seg_g])
+        leaf = ~open_ | (n_varying == 0)
         u_feat = _uniform(seed, seg_t, seg_node, 0)
         u_cut = _uniform(seed, seg_t, seg_node, 1)
         j = np.minimum((u_feat * n_varying).astype(np.int64), np.maximum(n_varying - 1, 0))
         rank = np.cumsum(varying, axis=1) - 1
         feature = np.argmax(varying & (rank == j[:, None]), axis=1)
-        seg_ix = np.arange(len(starts))
         a = lo[seg_ix, feature]
         cut = a + u_cut * (hi[seg_ix, feature] - a)
         finish = depth + average_path(cnt)
@@ -113,7 +121,6 @@ def _grow(X: np.ndarray, row: np.ndarray, g: np.ndarray, t: np.ndarray, limits:
             p_right = flat[feature[at] * n_rows + p_row] > cut[at]
             p_key = p_key + (p_key % node_space) + p_right
 
-        seg = np.repeat(seg_ix, cnt)
         done = leaf[seg]
         if probe is None and done.any():
             path += np.bincount(row[done], weights=finish[seg[done]], minlength=n_rows)

@@ -38,7 +38,10 @@ def isolation_scores(series: DataFrame, keys: Sequence[str] = (), trees: int = 1
                                                                 if c not in keys and c != "bucket"]))
     wire = clean.select(*[F.unix_micros(c).alias(c) if c in timestamps else F.col(c) for c in clean.columns],
                         *[F.col(c).alias(f"_f_{c}") for c in feats])
-    wire = wire.repartition(*[F.col(k) for k in keys]) if keys else wire.repartition(1)
+    # An explicit count: the input is small after aggregation and would
+    # otherwise be coalesced into one task, while scoring is CPU-bound.
+    parts = max(series.sparkSession.sparkContext.defaultParallelism, 1)
+    wire = wire.repartition(parts, *[F.col(k) for k in keys]) if keys else wire.repartition(1)
     wire = wire.sortWithinPartitions(*keys, "bucket")
     out_schema = T.StructType(wire.schema.fields + [T.StructField("anom_score", T.DoubleType())])
     f_cols = [f"_f_{c}" for c in feats]
