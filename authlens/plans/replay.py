@@ -105,6 +105,16 @@ def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.all_alerts(rule, model).select("instant_id", "as_of", "rule_order", *al.ALERT_COLUMNS)
 
 
+def alert_replay_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rules replayed per channel at every instant, rule alert first."""
+    totals, _ = channel_totals(spark, data_dir)
+    keys = INSTANT_KEYS + ["channel"]
+    rule = al.fail_rate_alerts(_kpis(totals, keys), "as_of", ["instant_id", "channel"])
+    top = al.top_recent_anomaly(score_series(_series(totals, keys), keys), keys)
+    model = al.anomaly_alerts(top, "as_of", ["instant_id", "channel"])
+    return al.all_alerts(rule, model).select("instant_id", "as_of", "channel", "rule_order", *al.ALERT_COLUMNS)
+
+
 def alert_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The replayed alert history of both rules, written to an alerts table and read back."""
     path = out or job_dir(spark, "alerts")
