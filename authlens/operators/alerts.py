@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.textcols import fixed
 from authlens.functions.timecols import epoch_seconds
+from authlens.operators.ranking import with_position
 from authlens.operators.series import last_buckets
 
 ALERT_COLUMNS = ["id", "time", "severity", "type", "message"]
@@ -98,12 +99,14 @@ def severity_color(severity: Column) -> Column:
 
 
 def alert_feed(alerts: DataFrame, by: str = "monitor") -> DataFrame:
-    """Alerts per ``by``, newest evaluation first, model alert before the rule alert of one evaluation."""
+    """Alerts per ``by``, newest evaluation first, model alert before the rule alert of one evaluation.
+
+    Ranks come from a range-partitioned sort, so a monitor with most of the
+    alerts is still ranked by many tasks.
+    """
     rule_order = F.when(F.col("type") == F.lit(SPIKE_TYPE), F.lit(0)).otherwise(F.lit(1))
-    w = Window.partitionBy(by).orderBy(
-        F.col("as_of").desc_nulls_last(), F.col("_rule_order").desc(),
-        *[F.col(c).desc_nulls_last() for c in ["alert_id", "time", "severity", "type", "message"]])
-    return (alerts.withColumn("_rule_order", rule_order)
-                  .withColumn("feed_rank", F.row_number().over(w))
-                  .withColumn("color", severity_color(F.col("severity")))
-                  .select(by, "feed_rank", "as_of", "alert_id", "time", "severity", "type", "message", "color"))
+    order = [F.col("as_of").desc_nulls_last(), F.col("_rule_order").desc(),
+             *[F.col(c).desc_nulls_last() for c in ["alert_id", "time", "severity", "type", "message"]]]
+    ranked = with_position(alerts.withColumn("_rule_order", rule_order), [by], order, "feed_rank")
+    return ranked.select(by, F.col("feed_rank").cast("int").alias("feed_rank"), "as_of", "alert_id", "time",
+                         "severity", "type", "message", severity_color(F.col("severity")).alias("color"))
