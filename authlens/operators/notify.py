@@ -6,7 +6,7 @@ row of its key lies less than ``ttl`` before it, so it cannot be written with
 consecutive rows are at least ``ttl`` apart (a run's first row is always
 accepted, whatever came before), and the recurrence is folded over each run's
 sorted rows with a JVM ``aggregate``. Runs are short (an alert burst), while
-a key's whole history may be long.
+a key's whole history may be long, so finding the runs never gathers a key.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.textcols import fixed, grouped_int, none_text
 from authlens.functions.timecols import MICROS_PER_SECOND
+from authlens.operators.ranking import ordered_partitions
 from authlens.operators.stored import parsed
 
 ALERT_FIELDS = ["monitor", "as_of", "alert_id", "time", "severity", "type", "message"]
@@ -38,20 +39,44 @@ def alert_key() -> Column:
     return dedup_key(F.col("monitor"), F.col("severity"), F.col("type"), F.col("message"))
 
 
-def suppress_repeats(alerts: DataFrame, ttl: int = TTL_SECONDS) -> DataFrame:
+def suppress_repeats(alerts: DataFrame, ttl: int = TTL_SECONDS, parts: int | None = None) -> DataFrame:
     """Alerts accepted by the suppression rule, columns unchanged, plus ``dedup_key``.
 
     Clock: ``as_of``. Within a key, rows are judged in (as_of, alert_id, time)
     order; a gap of exactly ``ttl`` seconds passes, suppressed rows do not
     extend the clock, and of rows with equal ``as_of`` at most the first is
     accepted.
+
+    A key's history is range-partitioned in order, so even a key holding most
+    of the rows is spread over many tasks. Each task finds run starts from
+    its own previous rows; a per-(task, key) table, one row per key and task,
+    carries the last time and the run count across task boundaries. Adaptive
+    execution broadcasts that table when its measured size allows.
     """
     ttl_us = ttl * MICROS_PER_SECOND
+    key = ["dedup_key"]
     keyed = alerts.withColumn("dedup_key", alert_key()).withColumn("_t", F.unix_micros("as_of"))
-    order = Window.partitionBy("dedup_key").orderBy("_t", "alert_id", "time")
-    gap = F.col("_t") - F.lag("_t").over(order)
-    starts = keyed.withColumn("_new", F.when(gap.isNull() | (gap >= F.lit(ttl_us)), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    ordered = ordered_partitions(keyed, key, [F.col("_t"), F.col("alert_id"), F.col("time")], parts)
+    local = Window.partitionBy("_part", *key).orderBy("_seq")
+    across = Window.partitionBy(*key).orderBy("_part")
+    with_prev = ordered.withColumn("_prev", F.lag("_t").over(local))
+
+    # The key's last time in earlier tasks, for the first row of each task.
+    ends = with_prev.groupBy("_part", *key).agg(F.max_by("_t", "_seq").alias("_end"))
+    ends = ends.select("_part", *key, F.lag("_end").over(across).alias("_before"))
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    flagged = (with_prev.join(ends, ["_part", *key])
+                        .withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(ttl_us)), 1)
+                                             .otherwise(0))
+                        .withColumn("_local_run", F.sum("_new").over(local.rowsBetween(Window.unboundedPreceding, 0))))
+
+    # Run numbers continue from the run starts in earlier tasks.
+    counts = flagged.groupBy("_part", *key).agg(F.sum("_new").alias("_n"))
+    offsets = counts.select(
+        "_part", *key, F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                                  F.lit(0)).alias("_offset"))
+    runs = flagged.join(offsets, ["_part", *key]).withColumn("_run", F.col("_offset") + F.col("_local_run"))
+
     row = F.struct("_t", "alert_id", "time", *[c for c in ALERT_FIELDS if c not in ("alert_id", "time")])
     grouped = runs.groupBy("dedup_key", "_run").agg(F.sort_array(F.collect_list(row)).alias("_rows"))
     init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(grouped.schema["_rows"].dataType).alias("kept"))

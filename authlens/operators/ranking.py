@@ -5,7 +5,8 @@ task, which stalls when one group (a busy monitor) holds a large share of
 the rows. Here the rows are range-partitioned on (group, order) instead, so
 a large group is spread over many tasks in order. Each task numbers its rows
 locally; a small table of per-(task, group) counts, ordered by task, turns
-local numbers into positions within the group.
+local numbers into positions within the group; adaptive execution
+broadcasts that table when its measured size allows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authlens.operators.joins import broadcast_if_small
+
+
+def ordered_partitions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
+                       parts: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted by (``by``, ``order``), each row tagged with its
+    partition (``_part``, increasing along the order) and a sequence number (``_seq``)
+    increasing along the order inside its partition.
+    """
+    n = parts or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    keys = [F.col(c) for c in by]
+    return (df.repartitionByRange(n, *keys, *order)
+              .sortWithinPartitions(*keys, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id()))
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "position",
@@ -25,17 +39,11 @@ def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column], nam
     Rows equal in every ordering column may take each other's positions.
     """
     by = list(by)
-    n = parts or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    keys = [F.col(c) for c in by]
-    ordered = (df.repartitionByRange(n, *keys, *order)
-                 .sortWithinPartitions(*keys, *order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_seq", F.monotonically_increasing_id()))
+    ordered = ordered_partitions(df, by, order, parts)
     counts = ordered.groupBy("_part", *by).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *by, "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = broadcast_if_small(offsets)
     cond = [ordered["_part"] == offsets["_part"]] + [ordered[c].eqNullSafe(offsets[c]) for c in by]
     joined = ordered.join(offsets, cond).select(
         ordered["*"], (offsets["_offset"] + ordered["_seq"] - offsets["_first"] + 1).alias(name))

@@ -14,6 +14,7 @@ from authlens.operators import alerts as al
 from authlens.operators import evaluation as ev
 from authlens.operators import series as se
 from authlens.session import job_dir, prepare
+from authlens.sources.sinks import append_table, read_back
 from authlens.sources.tables import read_table
 
 # Evaluation instant used when none is given: the close of the June 2025 period.
@@ -142,8 +143,8 @@ def metrics_snapshot_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 def metrics_snapshot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The flagship evaluation, appended to a snapshots table and read back from it."""
     path = out or job_dir(spark, "snapshots")
-    metrics_snapshot_rows(spark, data_dir, as_of).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    append_table(metrics_snapshot_rows(spark, data_dir, as_of), path)
+    return read_back(spark, path)
 
 
 def channel_snapshots(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

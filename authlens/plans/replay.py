@@ -18,6 +18,7 @@ from authlens.operators.snapshot import assemble_snapshots
 from authlens.operators.windows import INSTANT_KEYS, drop_keys, window_totals
 from authlens.operators.windows import evaluation_windows as pair_windows
 from authlens.session import job_dir, prepare
+from authlens.sources.sinks import append_table, read_back
 from authlens.sources.tables import read_table
 
 LOOKBACK = "60 minutes"
@@ -118,8 +119,8 @@ def alert_replay_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The replayed alert history of both rules, written to an alerts table and read back."""
     path = out or job_dir(spark, "alerts")
-    alert_rows(spark, data_dir).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    append_table(alert_rows(spark, data_dir), path)
+    return read_back(spark, path)
 
 
 def _replayed_snapshots(spark, data_dir, keys, frame: bool) -> DataFrame:
@@ -140,8 +141,8 @@ def replay_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The flagship snapshot at every instant, written to a snapshots table and read back."""
     path = out or job_dir(spark, "snapshots")
-    replay_snapshot_rows(spark, data_dir).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    append_table(replay_snapshot_rows(spark, data_dir), path)
+    return read_back(spark, path)
 
 
 def replay_channel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from authlens.operators import notify as nt
 from authlens.operators import stored as st
 from authlens.operators import summaries as sm
 from authlens.session import job_dir, prepare
+from authlens.sources.sinks import append_table, read_back, write_outbox
 from authlens.sources.tables import read_table
 
 
@@ -81,8 +82,8 @@ def summarize_snapshots(spark: SparkSession, data_dir: str, fn: Callable[[str],
     rows = snaps.join(contexts, "snapshot_id", "left")
     summarized = sm.attach_summaries(rows, fn, keep=["snapshot_id", "monitor", "as_of", "body"])
     path = out or job_dir(spark, "summaries")
-    summarized.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    append_table(summarized, path)
+    return read_back(spark, path)
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +120,5 @@ def outbox_rows(alerts: DataFrame, snapshots: DataFrame, ttl: int = nt.TTL_SECON
 def notify_outbox(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The notification job: accepted alerts rendered and written to an outbox table."""
     path = out or job_dir(spark, "outbox")
-    outbox_rows(_alerts(spark, data_dir), _snapshots(spark, data_dir)).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    write_outbox(outbox_rows(_alerts(spark, data_dir), _snapshots(spark, data_dir)), path)
+    return read_back(spark, path)

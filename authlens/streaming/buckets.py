@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.series import is_failure
+from authlens.sources.sinks import write_batch
 
 WATERMARK = "60 minutes"
 
@@ -34,10 +35,7 @@ def stream_bucket_metrics(events: DataFrame, bucket: str = "1 minute", watermark
 
 def _versioned_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each batch owns one partition; a retried batch overwrites its own output.
-        (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("batch_id").parquet(path))
+        write_batch(batch, path, batch_id)
     return write
 
 

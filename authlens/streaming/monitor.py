@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.evaluation import snapshot
+from authlens.sources.sinks import write_batch
 
 SNAPSHOT_DIR, ALERT_DIR = "snapshots", "alerts"
 
 
-def _store(frame: DataFrame, path: str, batch_id: int) -> None:
-    (frame.withColumn("batch_id", F.lit(batch_id))
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(path))
-
-
 def _previous_clock(spark: SparkSession, path: str, batch_id: int):
     try:
         done = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
@@ -41,10 +36,10 @@ def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60
         if clock is None:
             return
         snap = snapshot(read_log(), clock, lookback).cache()
-        _store(snap, snapshots, batch_id)
+        write_batch(snap, snapshots, batch_id)
         raised = snap.select("as_of", F.posexplode("alerts").alias("rule_order", "a")).select(
             "as_of", F.col("rule_order").cast("int"), "a.*")
-        _store(raised, alerts, batch_id)
+        write_batch(raised, alerts, batch_id)
         snap.unpersist()
     return run
 

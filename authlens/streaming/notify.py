@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.notify import TTL_SECONDS, alert_messages, enrich_alerts
+from authlens.sources.sinks import write_batch
 from authlens.streaming.suppress import suppress_stream
 
 OUTBOX_COLUMNS = ["monitor", "as_of", "alert_id", "time", "severity", "type", "message",
@@ -25,10 +25,7 @@ def notify_stream(alerts: DataFrame, snapshots: DataFrame, outbox: str, checkpoi
     accepted = suppress_stream(alerts, ttl)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rendered = alert_messages(enrich_alerts(batch, snapshots)).select(*OUTBOX_COLUMNS)
-        (rendered.withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(outbox))
+        write_batch(alert_messages(enrich_alerts(batch, snapshots)).select(*OUTBOX_COLUMNS), outbox, batch_id)
 
     q = accepted.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")

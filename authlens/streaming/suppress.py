@@ -32,20 +32,23 @@ def _judge(ttl_ms: int):
             if ok:
                 last = t
         state.update((int(last),))
-        # Idle keys expire once event time passes the suppression horizon.
-        state.setTimeoutTimestamp(int(last) + ttl_ms)
+        # Idle keys expire once event time passes the suppression horizon
+        # (never earlier than the current watermark, which Spark requires).
+        state.setTimeoutTimestamp(max(int(last) + ttl_ms, state.getCurrentWatermarkMs() + 1))
         out = frame[keep]
         if len(out):
             yield out.drop(columns=["_t"])
     return judge
 
 
-def suppress_stream(alerts: DataFrame, ttl: int = TTL_SECONDS, watermark: str = "0 seconds") -> DataFrame:
+def suppress_stream(alerts: DataFrame, ttl: int = TTL_SECONDS, watermark: str = "10 minutes") -> DataFrame:
     """Accepted alerts of a stream, judged on arrival against the key's last accepted ``as_of``.
 
     State is the last accepted time per key (monitor|severity|type|message);
     it lives in the checkpoint and is removed when the event-time watermark
-    passes ``ttl`` after the last acceptance.
+    passes ``ttl`` after the last acceptance. ``watermark`` is how far behind
+    the newest alert of any key a row may arrive; rows later than that are
+    dropped as late, so it must cover the spread of arrival across keys.
     """
     ttl_ms = ttl * 1000
     keyed = (alerts.withWatermark("as_of", watermark)
