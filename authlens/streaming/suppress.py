@@ -1,7 +1,17 @@
-"""Suppression of repeated alerts on an alert stream, with checkpointed per-key state."""
+"""Suppression of repeated alerts on an alert stream, with checkpointed per-key state.
+
+Keys (monitor|severity|type|message) are hashed into a fixed number of
+state buckets. Each bucket's state maps its keys to their last accepted
+time, so one Python call per bucket and micro-batch judges all of its rows,
+instead of one call per key. A key's entry is dropped once event time (the
+watermark) passes ``ttl`` after its last acceptance: any later row of that
+key would be accepted anyway. The bucket count is part of the checkpoint's
+state layout and must stay the same across restarts.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,51 +22,61 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from authlens.operators.notify import ALERT_FIELDS, TTL_SECONDS, alert_key
 
-STATE = T.StructType([T.StructField("last_ms", T.LongType())])
+STATE = T.StructType([T.StructField("last_ms", T.StringType())])
+STATE_BUCKETS = 64
 
 
 def _judge(ttl_ms: int):
-    def judge(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+    def save(state: GroupState, table: dict) -> None:
+        watermark = state.getCurrentWatermarkMs()
+        live = {k: v for k, v in table.items() if v + ttl_ms > watermark}
+        if not live:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
+        state.update((json.dumps(live),))
+        # Wake up when the oldest entry expires (never before the current watermark).
+        state.setTimeoutTimestamp(max(min(live.values()) + ttl_ms, watermark + 1))
+
+    def judge(bucket, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        table = json.loads(state.get[0]) if state.exists else {}
+        if state.hasTimedOut:
+            save(state, table)
+            return
         frame = pd.concat(list(frames), ignore_index=True)
         if frame.empty:
             return
-        frame = frame.sort_values(["_t", "alert_id", "time"], kind="mergesort")
+        frame = frame.sort_values(["dedup_key", "_t", "alert_id", "time"], kind="mergesort")
         keep = []
-        for t in frame["_t"].tolist():
+        for key, t in zip(frame["dedup_key"].tolist(), frame["_t"].tolist()):
+            last = table.get(key)
             ok = last is None or t - last >= ttl_ms
             keep.append(ok)
             if ok:
-                last = t
-        state.update((int(last),))
-        # Idle keys expire once event time passes the suppression horizon
-        # (never earlier than the current watermark, which Spark requires).
-        state.setTimeoutTimestamp(max(int(last) + ttl_ms, state.getCurrentWatermarkMs() + 1))
+                table[key] = int(t)
+        save(state, table)
         out = frame[keep]
         if len(out):
-            yield out.drop(columns=["_t"])
+            yield out.drop(columns=["_t", "_bucket"])
     return judge
 
 
-def suppress_stream(alerts: DataFrame, ttl: int = TTL_SECONDS, watermark: str = "10 minutes") -> DataFrame:
+def suppress_stream(alerts: DataFrame, ttl: int = TTL_SECONDS, watermark: str = "10 minutes",
+                    buckets: int = STATE_BUCKETS) -> DataFrame:
     """Accepted alerts of a stream, judged on arrival against the key's last accepted ``as_of``.
 
-    State is the last accepted time per key (monitor|severity|type|message);
-    it lives in the checkpoint and is removed when the event-time watermark
-    passes ``ttl`` after the last acceptance. ``watermark`` is how far behind
-    the newest alert of any key a row may arrive; rows later than that are
-    dropped as late, so it must cover the spread of arrival across keys.
+    Among rows of one key in a micro-batch, rows are judged in (as_of,
+    alert_id, time) order. ``watermark`` is how far behind the newest alert
+    of any key a row may arrive; later rows are dropped as late, so it must
+    cover the spread of arrival across keys.
     """
     ttl_ms = ttl * 1000
     keyed = (alerts.withWatermark("as_of", watermark)
                    .withColumn("dedup_key", alert_key())
-                   .withColumn("_t", (F.unix_micros("as_of") / F.lit(1000)).cast("long")))
+                   .withColumn("_t", (F.unix_micros("as_of") / F.lit(1000)).cast("long"))
+                   .withColumn("_bucket", F.pmod(F.xxhash64("dedup_key"), F.lit(buckets))))
     fields = [alerts.schema[c] for c in ALERT_FIELDS] + [T.StructField("dedup_key", T.StringType())]
     out = T.StructType(fields)
-    cols = [*ALERT_FIELDS, "dedup_key", "_t"]
-    return (keyed.select(*cols).groupBy("dedup_key")
+    cols = [*ALERT_FIELDS, "dedup_key", "_t", "_bucket"]
+    return (keyed.select(*cols).groupBy("_bucket")
                  .applyInPandasWithState(_judge(ttl_ms), out, STATE, "append",
                                          GroupStateTimeout.EventTimeTimeout))
