@@ -17,3 +17,8 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     """
     counted = side.limit(max_rows + 1).count()
     return F.broadcast(side) if counted <= max_rows else side
+
+
+def broadcast_within(side: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when ``bound``, a proven upper limit of its rows, is small enough."""
+    return F.broadcast(side) if bound <= max_rows else side

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.timecols import micros
-from authlens.operators.joins import broadcast_if_small
+from authlens.operators.joins import broadcast_within
 from authlens.operators.series import TOTALS, bucket_totals, rollup_aggregates, total_aggregates
 
 INSTANT_KEYS = ["instant_id", "as_of"]
@@ -53,11 +53,15 @@ def window_totals(events: DataFrame, instants: DataFrame, lookback="60 minutes",
     width = micros(bucket)
     ib = instant_buckets(instants, lookback, bucket)
     per_bucket = bucket_totals(events, bucket, keys)
+    # Each window touches at most lookback / width + 2 buckets, two of them edges.
+    n_instants = instants.count()
+    per_window = micros(lookback) // width + 2
 
-    inner = broadcast_if_small(ib.where("full").select("instant_id", "as_of", "bucket"))
+    inner = broadcast_within(ib.where("full").select("instant_id", "as_of", "bucket"), n_instants * per_window)
     full = inner.join(per_bucket, "bucket").select(*INSTANT_KEYS, *keys, "bucket", *TOTALS)
 
-    edges = broadcast_if_small(ib.where(~F.col("full")).select("instant_id", "as_of", "_lo", "_hi", "bucket"))
+    edges = broadcast_within(ib.where(~F.col("full")).select("instant_id", "as_of", "_lo", "_hi", "bucket"),
+                             2 * n_instants)
     cut = (events.withColumn("bucket", F.timestamp_micros(
                 F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(width))))
                  .join(edges, "bucket")
@@ -87,7 +91,8 @@ def evaluation_windows(events: DataFrame, instants: DataFrame, lookback="60 minu
     bins = instants.select(
         "instant_id", "as_of", lo.alias("_lo"), hi.alias("_hi"),
         F.explode(F.sequence(F.floor(lo / F.lit(look)), F.floor(hi / F.lit(look)))).alias("_bin"))
-    bins = broadcast_if_small(bins)
+    # A window of one lookback overlaps at most two lookback-sized bins.
+    bins = broadcast_within(bins, 2 * instants.count())
     ev = events.withColumn("_bin", F.floor(F.unix_micros("ts") / F.lit(look)))
     pairs = ev.join(bins, "_bin").where(
         (F.unix_micros("ts") >= F.col("_lo")) & (F.unix_micros("ts") <= F.col("_hi")))
