@@ -16,7 +16,6 @@ grow the forests of thousands of series together, level by level.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -241,8 +240,3 @@ def score_frames(batches: Iterator[pd.DataFrame], keys: Sequence[str], features:
             yield run(frame[~last].reset_index(drop=True))
     if pending is not None and len(pending):
         yield run(pending)
-
-
-def depth_limit(m: int) -> int:
-    """Depth limit of a tree grown on ``m`` rows."""
-    return int(math.ceil(math.log2(max(m, 2))))

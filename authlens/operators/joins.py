@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``side`` marked for broadcast when it has at most ``max_rows`` rows.
+def broadcast_within(side: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` marked for broadcast when ``bound``, a proven upper limit of its rows, is small enough.
 
-    The row count is measured, not estimated; beyond the bound the side is
-    left to a shuffled join, which adaptive execution may still re-plan.
+    Beyond the limit the side is left to a shuffled join, which adaptive
+    execution may still turn into a broadcast from measured sizes.
     """
-    counted = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if counted <= max_rows else side
-
-
-def broadcast_within(side: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``side`` marked for broadcast when ``bound``, a proven upper limit of its rows, is small enough."""
     return F.broadcast(side) if bound <= max_rows else side
