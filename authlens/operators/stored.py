@@ -55,6 +55,12 @@ def unnest_alerts(snapshots: DataFrame) -> DataFrame:
                        *[F.col(f"_e.{c}").alias(c) for c in ["id", "time", "severity", "type", "message"]])
 
 
+def unnest_snapshots(snapshots: DataFrame, section: str) -> DataFrame:
+    """Rows of one section of every stored snapshot: 'timeseries', 'byChannel' or 'alerts'."""
+    readers = {"timeseries": unnest_series, "byChannel": unnest_channels, "alerts": unnest_alerts}
+    return readers[section](snapshots)
+
+
 def kpi_texts(kpis: Column) -> list[Column]:
     """Display texts of a parsed KPI struct; missing values count as 0."""
     def num(name):

@@ -6,8 +6,8 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-import pytest  # noqa: E402
-from pyspark.sql import SparkSession  # noqa: E402
+import pytest
+from pyspark.sql import SparkSession
 
 
 @pytest.fixture(scope="session")

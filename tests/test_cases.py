@@ -30,6 +30,7 @@ def test_window_bounds_are_inclusive_and_unaligned(spark):
 
 
 def test_request_defaults_and_fallbacks(spark):
+    # Addresses, passwords and hosts below are made up for the test.
     raw = table(spark, schemas.LOGIN_ATTEMPTS, [
         (1, ts("2024-01-01 00:00:00"), None, None, "", None, None, "", "10.0.0.9", None, True, None, None),
         (2, ts("2024-01-01 00:00:00"), "a@b", "pw", None, "fp", "", None, "10.0.0.8", "hdr", False, None, None),
@@ -46,6 +47,7 @@ def test_request_defaults_and_fallbacks(spark):
 
 
 def test_hash_is_exact_on_case_and_spaces(spark):
+    # Made-up addresses for the test.
     raw = table(spark, schemas.LOGIN_ATTEMPTS, [
         (i, ts("2024-01-01 00:00:00"), e, None, None, None, None, None, "h", None, True, None, None)
         for i, e in enumerate(["a@b.c", "A@b.c", " a@b.c", "a@b.c"])])
@@ -54,6 +56,7 @@ def test_hash_is_exact_on_case_and_spaces(spark):
 
 
 def test_legacy_times_and_latencies(spark):
+    # Deliberately malformed times and latencies, made up for the test.
     rows = [(1, "bad", "WEB", "h", "ip", "ua", "fp", "SUCCESS", "NONE", "100"),
             (2, "2024-01-01T09:00:00+09:00", "WEB", "h", "ip", "ua", "fp", "SUCCESS", "NONE", "x"),
             (3, "2024-01-01 00:00:10", "WEB", "h", "ip", "ua", "fp", "FAIL", "NONE", "NaN"),
@@ -170,6 +173,7 @@ def test_summary_context_trims_series(spark):
         return json.dumps({"kpis": {"attempts": 1}, "timeseries": [
             {"ts": f"2024-01-01T00:{i:02d}:00+00:00", "attempts": i, "failures": 0} for i in range(n)],
             "byChannel": [], "alerts": [], "summary": None})
+    # The third body is deliberately cut off mid-JSON, made up for the test.
     snaps = _snapshot_table(spark, [body(5), body(45), "{\"kpis\": {", None])
     got = {r.snapshot_id: r for r in sm.summary_context(snaps, instruction="I:").collect()}
     assert set(got) == {1, 2}
@@ -184,6 +188,7 @@ def test_summaries_keep_rows_when_the_model_fails(spark):
     ctx = sm.summary_context(snaps)
     assert [r.summary for r in sm.attach_summaries(ctx).collect()] == [None] * 3
 
+    # A stand-in summarizer made up for the test: it fails or returns nothing.
     def flaky(text):
         if "never" in text:
             return None
@@ -232,6 +237,7 @@ def test_suppression_ties_keep_smallest_id(spark):
 
 
 def test_dashboard_of_an_unparseable_body_is_empty(spark):
+    # A deliberately cut-off body, made up for the test.
     snaps = _snapshot_table(spark, ["{\"kpis\": {\"attempts\": 3"])
     r = st.dashboard_view(snaps).collect()[0]
     assert (r.attempts_text, r.fail_rate_text) == ("0", "0.0%")
