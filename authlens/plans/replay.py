@@ -35,10 +35,15 @@ def _inputs(spark: SparkSession, data_dir: str):
     return events, instants
 
 
-def channel_totals(spark: SparkSession, data_dir: str, lookback=LOOKBACK):
-    """Per (instant, channel, bucket) totals of every instant's window, and the instants."""
+def channel_totals(spark: SparkSession, data_dir: str, lookback=LOOKBACK, keys=("channel",)):
+    """Per (instant, keys, bucket) totals of every instant's window, and the instants."""
     events, instants = _inputs(spark, data_dir)
-    return window_totals(events, instants, lookback, BUCKET, ["channel"]), instants
+    return window_totals(events, instants, lookback, BUCKET, list(keys)), instants
+
+
+def instant_totals(spark: SparkSession, data_dir: str, lookback=LOOKBACK):
+    """Per (instant, bucket) totals of every instant's window, all channels together."""
+    return channel_totals(spark, data_dir, lookback, keys=())
 
 
 def evaluation_windows(spark: SparkSession, data_dir: str, lookback=LOOKBACK) -> DataFrame:
@@ -54,8 +59,8 @@ def _series(totals: DataFrame, keys) -> DataFrame:
 
 def series_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-filled trailing series as seen at every instant."""
-    totals, _ = channel_totals(spark, data_dir)
-    return _series(drop_keys(totals, INSTANT_KEYS), INSTANT_KEYS).select(
+    totals, _ = instant_totals(spark, data_dir)
+    return _series(totals, INSTANT_KEYS).select(
         *INSTANT_KEYS, "bucket", *se.METRICS)
 
 
@@ -65,8 +70,8 @@ def _kpis(totals: DataFrame, keys) -> DataFrame:
 
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs at every instant; an empty window gives a zero row."""
-    totals, instants = channel_totals(spark, data_dir)
-    kpis = _kpis(drop_keys(totals, INSTANT_KEYS), INSTANT_KEYS)
+    totals, instants = instant_totals(spark, data_dir)
+    kpis = _kpis(totals, INSTANT_KEYS)
     joined = instants.join(kpis, INSTANT_KEYS, "left")
     return joined.select(*INSTANT_KEYS, se.kpi_struct(
         F.col("attempts"), F.col("failures"), F.col("fail_rate")).alias("k")).select(*INSTANT_KEYS, "k.*")
@@ -97,10 +102,10 @@ def anomaly_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules replayed at every instant, rule alert first (not stored)."""
-    totals, _ = channel_totals(spark, data_dir)
-    kpis = _kpis(drop_keys(totals, INSTANT_KEYS), INSTANT_KEYS)
+    totals, _ = instant_totals(spark, data_dir)
+    kpis = _kpis(totals, INSTANT_KEYS)
     rule = al.fail_rate_alerts(kpis, "as_of", ["instant_id"])
-    series = _series(drop_keys(totals, INSTANT_KEYS), INSTANT_KEYS)
+    series = _series(totals, INSTANT_KEYS)
     top = al.top_recent_anomaly(score_series(series, INSTANT_KEYS), INSTANT_KEYS)
     model = al.anomaly_alerts(top, "as_of", ["instant_id"])
     return al.all_alerts(rule, model).select("instant_id", "as_of", "rule_order", *al.ALERT_COLUMNS)
