@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from authlens.functions.timecols import bucket_start, micros, shift
 from authlens.operators.series import is_failure
 from authlens.sources.sinks import write_batch
 
@@ -15,19 +16,25 @@ WATERMARK = "60 minutes"
 def stream_bucket_metrics(events: DataFrame, bucket: str = "1 minute", watermark: str = WATERMARK) -> DataFrame:
     """Streaming per-bucket attempts, failures, mean latency, failure rate.
 
-    Copies of an event (same id and time) count once; the watermark bounds
-    both the de-duplication state and the open buckets. Meant for update
-    mode, so the still-open bucket is emitted as it changes.
+    Copies of an event (same id, hence same bucket) count once. Lateness is
+    judged per bucket: the watermark runs on each event's bucket end, with the
+    delay widened by two buckets, so an event is dropped only when its bucket
+    ended more than ``watermark`` before the newest event time seen in earlier
+    micro-batches. The same watermark bounds the de-duplication state and the
+    open buckets. Meant for update mode, so the still-open bucket is emitted
+    as it changes.
     """
-    fresh = (events.withWatermark("ts", watermark)
-                   .dropDuplicates(["id", "ts"]))
-    agg = fresh.groupBy(F.window("ts", bucket).alias("w")).agg(
+    width = micros(bucket)
+    delay = f"{(micros(watermark) + 2 * width) // 1000} milliseconds"
+    ends = events.withColumn("_end", shift(bucket_start(F.col("ts"), width), width))
+    fresh = ends.withWatermark("_end", delay).dropDuplicates(["id", "_end"])
+    agg = fresh.groupBy("_end").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(is_failure(F.col("result"))).alias("failures"),
         F.sum("latency_ms").cast("double").alias("latency_sum"),
         F.count("latency_ms").alias("latency_count"))
     return agg.select(
-        F.col("w.start").alias("bucket"), "attempts", "failures",
+        shift(F.col("_end"), -width).alias("bucket"), "attempts", "failures",
         F.coalesce(F.try_divide("latency_sum", F.col("latency_count").cast("double")), F.lit(0.0)).alias("latency_ms"),
         F.coalesce(F.try_divide(F.col("failures").cast("double"), F.col("attempts").cast("double")),
                    F.lit(0.0)).alias("fail_rate"))

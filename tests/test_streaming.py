@@ -73,3 +73,45 @@ def test_notify_stream_equals_batch_outbox(spark, sf0001, tmp_path):
         "dedup_key", "as_of", "alert_id", "fallback_text")
     assert compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == ""
     assert got.where(F.col("dedup_key").isNull()).count() == 0
+
+
+def test_bucket_stream_counts_late_events_of_open_buckets(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from authlens import schemas
+    from authlens.operators.series import bucket_metrics
+
+    base = dt.datetime(2024, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
+
+    def rows(spec):
+        return [{"id": i, "ts": base + dt.timedelta(minutes=m), "channel": "WEB", "user_hash": "h", "ip": "ip",
+                 "ua": "ua", "fingerprint": "fp", "result": r, "fail_reason": "NONE", "latency_ms": 100}
+                for i, m, r in spec]
+    first = rows([(1, 0, "FAIL"), (2, 5, "SUCCESS"), (3, 90 + 40 / 60, "SUCCESS")])
+    # Second batch: an event at 10:30:20, older than 11:30:40 minus 60 minutes, whose minute ended
+    # only 59:40 before it and so must count; a copy of event 2; an event far behind, which may not.
+    second = rows([(4, 30 + 20 / 60, "FAIL"), (2, 5, "SUCCESS"), (5, 10, "FAIL")])
+    folder = tmp_path / "in" / "login_events.parquet"
+    folder.mkdir(parents=True)
+    arrow_schema = pa.schema([("id", pa.int64()), ("ts", pa.timestamp("us", tz="UTC")), ("channel", pa.string()),
+                              ("user_hash", pa.string()), ("ip", pa.string()), ("ua", pa.string()),
+                              ("fingerprint", pa.string()), ("result", pa.string()), ("fail_reason", pa.string()),
+                              ("latency_ms", pa.int64())])
+    pq.write_table(pa.Table.from_pylist(first, arrow_schema), folder / "part-000.parquet")
+    pq.write_table(pa.Table.from_pylist(second, arrow_schema), folder / "part-001.parquet")
+    os.utime(folder / "part-001.parquet", (2_000_000_000, 2_000_000_000))
+    root = job_dir(spark, "test-stream-late")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    data = str(tmp_path / "in")
+    run_bucket_metrics(read_stream(spark, data, "login_events", max_files=1), out, ckpt).awaitTermination()
+    got = {r.bucket: (r.attempts, r.failures) for r in current_buckets(spark, out).collect()}
+    batch = spark.createDataFrame([tuple(r[c] for c in schemas.EVENT_COLUMNS) for r in first + second],
+                                  schemas.LOGIN_EVENTS)
+    want = {r.bucket: (r.attempts, r.failures) for r in bucket_metrics(batch).collect()}
+    late_bucket = dt.datetime(2024, 1, 1, 10, 30)
+    assert got[late_bucket] == (1, 1)
+    assert got[dt.datetime(2024, 1, 1, 10, 5)] == (1, 0)
+    assert all(got[b][0] <= want[b][0] for b in got)
+    assert set(want) - set(got) <= {dt.datetime(2024, 1, 1, 10, 10)}
