@@ -86,29 +86,41 @@ def _grow(X: np.ndarray, row: np.ndarray, g: np.ndarray, t: np.ndarray, limits:
         seg_g = seg_key // node_space // trees
         seg_ix = np.arange(len(starts))
         seg = np.repeat(seg_ix, cnt)
-        # Extremes only where a split is still possible: two rows or more, below the depth limit.
+        # A split is possible with two rows or more, below the depth limit. Its feature is
+        # drawn uniformly among the features that vary in the node: features are tried in a
+        # random order until one varies, so extremes are computed for that feature only.
         open_ = (cnt >= 2) & (depth < limits[seg_g])
-        lo = np.zeros((len(starts), n_feat))
-        hi = np.zeros((len(starts), n_feat))
-        if open_.any():
-            members = open_[seg]
-            sub_rows = row[members]
-            sub_cnt = cnt[open_]
+        feature = np.zeros(len(starts), dtype=np.int64)
+        a = np.zeros(len(starts))
+        b = np.zeros(len(starts))
+        found = np.zeros(len(starts), dtype=bool)
+        untried = np.ones((len(starts), n_feat), dtype=bool)
+        pending = open_.copy()
+        for attempt in range(n_feat):
+            if not pending.any():
+                break
+            idx = np.flatnonzero(pending)
+            left_over = untried[idx]
+            u = _uniform(seed, seg_t[idx], seg_node[idx], attempt)
+            k = left_over.sum(axis=1)
+            j = np.minimum((u * k).astype(np.int64), k - 1)
+            pick = np.argmax(left_over & ((np.cumsum(left_over, axis=1) - 1) == j[:, None]), axis=1)
+            members = pending[seg]
+            sub_cnt = cnt[idx]
             sub_starts = np.cumsum(sub_cnt) - sub_cnt
-            for k, col in enumerate(columns):
-                v = col[sub_rows]
-                lo[open_, k] = np.minimum.reduceat(v, sub_starts)
-                hi[open_, k] = np.maximum.reduceat(v, sub_starts)
-        varying = hi > lo
-        n_varying = varying.sum(axis=1)
-        leaf = ~open_ | (n_varying == 0)
-        u_feat = _uniform(seed, seg_t, seg_node, 0)
-        u_cut = _uniform(seed, seg_t, seg_node, 1)
-        j = np.minimum((u_feat * n_varying).astype(np.int64), np.maximum(n_varying - 1, 0))
-        rank = np.cumsum(varying, axis=1) - 1
-        feature = np.argmax(varying & (rank == j[:, None]), axis=1)
-        a = lo[seg_ix, feature]
-        cut = a + u_cut * (hi[seg_ix, feature] - a)
+            chosen = np.repeat(pick, sub_cnt)
+            v = flat[chosen * n_rows + row[members]]
+            lo = np.minimum.reduceat(v, sub_starts)
+            hi = np.maximum.reduceat(v, sub_starts)
+            varies = hi > lo
+            done_idx = idx[varies]
+            feature[done_idx], a[done_idx], b[done_idx] = pick[varies], lo[varies], hi[varies]
+            found[done_idx] = True
+            pending[done_idx] = False
+            untried[idx[~varies], pick[~varies]] = False
+        leaf = ~found
+        u_cut = _uniform(seed, seg_t, seg_node, n_feat)
+        cut = a + u_cut * (b - a)
         finish = depth + average_path(cnt)
 
         if probe is not None and len(p_row):
