@@ -75,10 +75,10 @@ def load_legacy_log(spark: SparkSession, data_dir: str, log: str | None = None)
 
 
 def legacy_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute series of the cleaned legacy export."""
-    return se.bucket_metrics(_legacy(spark, data_dir), "1 minute")
+    """Per-minute series of the cleaned legacy export, counting its rows (ids are unique)."""
+    return se.finish_metrics(se.bucket_totals(_legacy(spark, data_dir), "1 minute"))
 
 
 def legacy_channel_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel table of the whole cleaned legacy export."""
-    return se.channel_breakdown(se.distinct_events(_legacy(spark, data_dir)))
+    """Channel table of the whole cleaned legacy export, counting its rows (ids are unique)."""
+    return se.channel_breakdown(_legacy(spark, data_dir))

@@ -59,7 +59,7 @@ def fill_gaps_by_channel(spark: SparkSession, data_dir: str, bucket=BUCKET) -> D
 
 def channel_breakdown_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and failure rate per channel over the whole log."""
-    return se.channel_breakdown(se.distinct_events(_events(spark, data_dir)))
+    return se.channel_breakdown(se.distinct_events(_events(spark, data_dir), ["id", "ts", "channel", "result"]))
 
 
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def trailing_series(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, loo
 
 def channel_breakdown(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK) -> DataFrame:
     """Attempts (non-null results), failures and failure rate per channel over the trailing window."""
-    return se.channel_breakdown(window_events(spark, data_dir, as_of, lookback))
+    return se.channel_breakdown(ev.window_events(_events(spark, data_dir), as_of, lookback,
+                                                 ["id", "ts", "channel", "result"]))
 
 
 def latest_kpis(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, lookback=LOOKBACK, keys=()) -> DataFrame:
