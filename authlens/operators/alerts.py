@@ -101,12 +101,14 @@ def severity_color(severity: Column) -> Column:
 def alert_feed(alerts: DataFrame, by: str = "monitor") -> DataFrame:
     """Alerts per ``by``, newest evaluation first, model alert before the rule alert of one evaluation.
 
-    Ranks come from a range-partitioned sort, so a monitor with most of the
-    alerts is still ranked by many tasks.
+    Ranks are counted per hour of ``as_of`` and offset by the newer hours, so
+    a monitor with most of the alerts is still ranked by many tasks.
     """
     rule_order = F.when(F.col("type") == F.lit(SPIKE_TYPE), F.lit(0)).otherwise(F.lit(1))
     order = [F.col("as_of").desc_nulls_last(), F.col("_rule_order").desc(),
              *[F.col(c).desc_nulls_last() for c in ["alert_id", "time", "severity", "type", "message"]]]
-    ranked = with_position(alerts.withColumn("_rule_order", rule_order), [by], order, "feed_rank")
+    hour = F.floor(F.unix_seconds("as_of") / F.lit(3600))
+    ranked = with_position(alerts.withColumn("_rule_order", rule_order), [by], order, hour, "feed_rank",
+                           descending=True)
     return ranked.select(by, F.col("feed_rank").cast("int").alias("feed_rank"), "as_of", "alert_id", "time",
                          "severity", "type", "message", severity_color(F.col("severity")).alias("color"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.textcols import fixed, grouped_int, none_text
 from authlens.functions.timecols import MICROS_PER_SECOND
-from authlens.operators.ranking import ordered_partitions
+from authlens.operators.ranking import BIN, earlier_bins, join_on_bins
 from authlens.operators.stored import parsed
 
 ALERT_FIELDS = ["monitor", "as_of", "alert_id", "time", "severity", "type", "message"]
@@ -47,35 +47,33 @@ def suppress_repeats(alerts: DataFrame, ttl: int = TTL_SECONDS, parts: int | Non
     extend the clock, and of rows with equal ``as_of`` at most the first is
     accepted.
 
-    A key's history is range-partitioned in order, so even a key holding most
-    of the rows is spread over many tasks. Each task finds run starts from
-    its own previous rows; a per-(task, key) table, one row per key and task,
-    carries the last time and the run count across task boundaries. Adaptive
-    execution broadcasts that table when its measured size allows.
+    A key's history is cut into hours, so even a key holding most of the
+    rows is spread over many tasks. Run starts are found inside each hour; a
+    per-(key, hour) table carries the last time and the run count across
+    hours. All steps are deterministic, so recomputed stages agree.
     """
     ttl_us = ttl * MICROS_PER_SECOND
     key = ["dedup_key"]
-    keyed = alerts.withColumn("dedup_key", alert_key()).withColumn("_t", F.unix_micros("as_of"))
-    ordered = ordered_partitions(keyed, key, [F.col("_t"), F.col("alert_id"), F.col("time")], parts)
-    local = Window.partitionBy("_part", *key).orderBy("_seq")
-    across = Window.partitionBy(*key).orderBy("_part")
-    with_prev = ordered.withColumn("_prev", F.lag("_t").over(local))
-
-    # The key's last time in earlier tasks, for the first row of each task.
-    ends = with_prev.groupBy("_part", *key).agg(F.max_by("_t", "_seq").alias("_end"))
-    ends = ends.select("_part", *key, F.lag("_end").over(across).alias("_before"))
-    prev = F.coalesce(F.col("_prev"), F.col("_before"))
-    flagged = (with_prev.join(ends, ["_part", *key])
-                        .withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(ttl_us)), 1)
-                                             .otherwise(0))
-                        .withColumn("_local_run", F.sum("_new").over(local.rowsBetween(Window.unboundedPreceding, 0))))
-
-    # Run numbers continue from the run starts in earlier tasks.
-    counts = flagged.groupBy("_part", *key).agg(F.sum("_new").alias("_n"))
-    offsets = counts.select(
-        "_part", *key, F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                                  F.lit(0)).alias("_offset"))
-    runs = flagged.join(offsets, ["_part", *key]).withColumn("_run", F.col("_offset") + F.col("_local_run"))
+    keyed = (alerts.withColumn("dedup_key", alert_key()).withColumn("_t", F.unix_micros("as_of"))
+                   .withColumn(BIN, F.floor(F.col("_t") / F.lit(3600 * MICROS_PER_SECOND))))
+    local = Window.partitionBy(*key, BIN).orderBy("_t", "alert_id", "time")
+    # One window pass: previous row inside the hour, run starts after the hour's first row,
+    # and their running count. Rows tied in the order always share a run.
+    gap = F.col("_t") - F.lag("_t").over(local)
+    inner = keyed.withColumn("_inner_new", F.when(gap >= F.lit(ttl_us), 1).otherwise(0))
+    inner = inner.withColumn("_local_run", F.sum("_inner_new").over(local.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # Per (key, hour): does its first row start a run, given the key's last time in earlier
+    # hours, and how many runs started in earlier hours.
+    hours = inner.groupBy(*key, BIN).agg(F.min("_t").alias("_first_t"), F.max("_t").alias("_end"),
+                                           F.sum("_inner_new").alias("_inner"))
+    before = F.lag("_end").over(Window.partitionBy(*key).orderBy(BIN))
+    hours = hours.withColumn("_first_new", F.when(before.isNull() | (F.col("_first_t") - before >= F.lit(ttl_us)), 1)
+                                            .otherwise(0))
+    hours = hours.select(*key, BIN, "_first_new", F.coalesce(
+        F.sum(F.col("_first_new") + F.col("_inner")).over(earlier_bins(key, False)), F.lit(0)).alias("_offset"))
+    runs = (join_on_bins(inner, hours, key)
+            .withColumn("_run", F.col("_offset") + F.col("_first_new") + F.col("_local_run")))
 
     row = F.struct("_t", "alert_id", "time", *[c for c in ALERT_FIELDS if c not in ("alert_id", "time")])
     grouped = runs.groupBy("dedup_key", "_run").agg(F.sort_array(F.collect_list(row)).alias("_rows"))

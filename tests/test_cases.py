@@ -248,3 +248,24 @@ def test_alert_colours_are_case_sensitive(spark):
     df = spark.createDataFrame([("CRIT",), ("WARN",), ("INFO",), (None,), ("crit",), ("NOTICE",)], "severity string")
     got = [r.c for r in df.select(al.severity_color(F.col("severity")).alias("c")).collect()]
     assert got == ["red", "orange", "blue", "blue", "gray", "gray"]
+
+
+def test_suppression_across_hours_equals_greedy(spark):
+    import random
+    rnd = random.Random(8)
+    t = ts("2024-01-01 00:00:00")
+    rows = []
+    for i in range(1500):
+        t = t + dt.timedelta(seconds=rnd.choice([0, 10, 60, 179, 180, 181, 400]), microseconds=rnd.choice([0, 1]))
+        rows.append({"as_of": t, "alert_id": f"FR-{i % 7}", "monitor": "hot" if rnd.random() < 0.8 else "cold"})
+    rows += rows[:30]
+    df = alerts(spark, rows)
+    got = sorted((r.monitor, r.as_of, r.alert_id) for r in nt.suppress_repeats(df).collect())
+    want = []
+    for monitor in ["hot", "cold"]:
+        last = None
+        for r in sorted((r for r in rows if r["monitor"] == monitor), key=lambda r: (r["as_of"], r["alert_id"])):
+            if last is None or (r["as_of"] - last).total_seconds() >= 180:
+                last = r["as_of"]
+                want.append((monitor, r["as_of"].replace(tzinfo=None), r["alert_id"]))
+    assert got == sorted(want) and len(got) > 100

@@ -1,4 +1,4 @@
-"""Positions within groups equal row_number, also when one group spans many partitions."""
+"""Positions within groups equal row_number, also when one group is spread over many bins."""
 
 import random
 
@@ -16,7 +16,7 @@ def test_positions_equal_row_number_under_a_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, t int, i int")
     order = [F.col("t").desc(), F.col("i")]
     got = {}
-    for r in with_position(df, ["g"], order, "pos", parts=9).collect():
+    for r in with_position(df, ["g"], order, F.floor(F.col("t") / 50), "pos", descending=True).collect():
         got.setdefault((r.g, r.t, r.i), []).append(r.pos)
     want = {}
     w = Window.partitionBy("g").orderBy(*order)
