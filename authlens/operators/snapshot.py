@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.timecols import iso_text
@@ -66,3 +66,20 @@ def assemble_snapshots(scored: DataFrame, channels: DataFrame, keys: Sequence[st
     lead = [] if (isinstance(as_of, str) and as_of in keys) else [clock.alias("as_of")]
     return rows.select(*out_keys, *lead, kpis.alias("kpis"), timeseries.alias("timeseries"),
                        by_channel.alias("by_channel"), alerts.alias("alerts"))
+
+
+def snapshot_body(summary: Column | str | None = None) -> Column:
+    """The stored JSON form of a snapshot row, as the report jobs read it back.
+
+    KPI and channel fields use the stored names (``failRate``, ``highRisk``,
+    ``byChannel``); ``summary`` is a column, a text or null.
+    """
+    kpis = F.struct(F.col("kpis.attempts").alias("attempts"), F.col("kpis.failures").alias("failures"),
+                    F.col("kpis.fail_rate").alias("failRate"), F.col("kpis.high_risk").alias("highRisk"))
+    channels = F.transform("by_channel", lambda c: F.struct(
+        c["channel"].alias("channel"), c["attempts"].alias("attempts"), c["failures"].alias("failures"),
+        c["fail_rate"].alias("failRate")))
+    text = summary if isinstance(summary, Column) else F.lit(summary).cast("string")
+    body = F.struct(kpis.alias("kpis"), F.col("timeseries").alias("timeseries"), channels.alias("byChannel"),
+                    F.col("alerts").alias("alerts"), text.alias("summary"))
+    return F.to_json(body, {"ignoreNullFields": "false"})

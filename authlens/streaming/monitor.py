@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.evaluation import snapshot
+from authlens.operators.snapshot import snapshot_body
 from authlens.sources.sinks import write_batch
 
 SNAPSHOT_DIR, ALERT_DIR = "snapshots", "alerts"
@@ -35,7 +36,7 @@ def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60
         clock = max([c for c in (newest, before) if c is not None], default=None)
         if clock is None:
             return
-        snap = snapshot(read_log(), clock, lookback).cache()
+        snap = snapshot(read_log(), clock, lookback).withColumn("body", snapshot_body()).cache()
         write_batch(snap, snapshots, batch_id)
         raised = snap.select("as_of", F.posexplode("alerts").alias("rule_order", "a")).select(
             "as_of", F.col("rule_order").cast("int"), "a.*")

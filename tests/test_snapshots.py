@@ -88,3 +88,28 @@ def test_isolation_score_laws(spark, sf001):
         recent = sorted(rows)[-10:]
         best = max(recent, key=lambda x: (x[1], x[0]))
         assert (top[channel].bucket, top[channel].anom_score) == best
+
+
+def test_snapshot_body_round_trips_through_the_report_readers(spark, sf001):
+    from authlens.operators import stored
+    from authlens.operators.snapshot import snapshot_body
+    snaps = replay.replay_snapshot_rows(spark, sf001)
+    stored_rows = snaps.select(F.col("instant_id").alias("snapshot_id"), F.lit("m").alias("monitor"), "as_of",
+                               snapshot_body("ok").alias("body"))
+    original = {r.instant_id: r for r in snaps.collect()}
+    series = {}
+    for r in stored.unnest_series(stored_rows).collect():
+        series.setdefault(r.snapshot_id, []).append((_iso(r.ts), r.attempts, r.failures))
+    for r in stored.kpi_report(stored_rows).collect():
+        k = original[r.snapshot_id].kpis
+        assert r.attempts_text == f"{k.attempts:,}" and r.high_risk_text == f"{k.high_risk:,}"
+        assert r.fail_rate_text == f"{k.fail_rate * 100:.1f}%"
+    for sid, row in original.items():
+        assert series.get(sid, []) == [tuple(p) for p in row.timeseries]
+    alerts = {}
+    for r in stored.unnest_alerts(stored_rows).collect():
+        alerts.setdefault(r.snapshot_id, []).append((r.id, r.time, r.severity, r.type, r.message))
+    for sid, row in original.items():
+        assert alerts.get(sid, []) == [tuple(a) for a in row.alerts]
+    view = {r.snapshot_id: r for r in stored.dashboard_view(stored_rows).collect()}
+    assert all(v.summary == "ok" for v in view.values())
