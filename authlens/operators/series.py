@@ -100,14 +100,14 @@ def fill_gaps(series: DataFrame, bucket="1 minute", keys: Sequence[str] = ()) ->
     """Add an all-zero row for each empty bucket between a series' first and last bucket.
 
     One pass: each occupied bucket looks at the series' next occupied bucket
-    (``lead``) and expands into itself plus the empty buckets before it. The
-    output grows with the series' time span over the width, never with the
-    number of events; a null key is a series of its own.
+    and expands into itself plus the empty buckets before it. The output
+    grows with the series' time span over the width, never with the number of
+    events; a null key is a series of its own.
     """
     width = micros(bucket)
     keys = _cols(keys)
-    order = Window.partitionBy(*keys).orderBy("bucket")
     u = F.unix_micros("bucket")
+    with_next = _next_bucket(series, width, keys)
     nxt = F.col("_next")
     real = F.struct(F.col("bucket"), *[F.col(m) for m in METRICS])
     dtypes = {m: series.schema[m].dataType for m in METRICS}
@@ -119,11 +119,34 @@ def fill_gaps(series: DataFrame, bucket="1 minute", keys: Sequence[str] = ()) ->
     gaps = F.when(nxt > u + F.lit(width),
                   F.transform(F.sequence(u + F.lit(width), nxt - F.lit(width), F.lit(width)), zero)) \
             .otherwise(F.array().cast(T.ArrayType(real_type(series))))
-    with_next = series.withColumn("_next", F.lead(u).over(order))
     expanded = with_next.select(*keys, F.explode(F.concat(F.array(real), gaps)).alias("_r"))
     return expanded.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in ["bucket", *METRICS]])
 
 
+# Buckets per span when a series without keys is spread over tasks (a day of minutes).
+SPAN_BUCKETS = 1440
+
+
+def _next_bucket(series: DataFrame, width: int, keys: list[str]) -> DataFrame:
+    """``series`` plus ``_next``: the start (micros) of the series' next occupied bucket, or null.
+
+    With keys, a window per series. Without keys the series is one long run,
+    so it is cut into spans of ``SPAN_BUCKETS`` buckets: the successor is
+    found inside each span, and the last bucket of a span takes the first
+    bucket of the next occupied span from a table of one row per span.
+    """
+    u = F.unix_micros("bucket")
+    if keys:
+        return series.withColumn("_next", F.lead(u).over(Window.partitionBy(*keys).orderBy("bucket")))
+    span = width * SPAN_BUCKETS
+    binned = series.withColumn("_span", F.floor(u / F.lit(span)))
+    local = binned.withColumn("_next", F.lead(u).over(Window.partitionBy("_span").orderBy("bucket")))
+    firsts = binned.groupBy("_span").agg(F.min(u).alias("_first"))
+    following = firsts.select("_span", F.lead("_first").over(Window.orderBy("_span")).alias("_following"))
+    joined = local.join(following, "_span")
+    return joined.withColumn("_next", F.coalesce("_next", "_following")).drop("_span", "_following")
+
+
 def real_type(series: DataFrame) -> T.StructType:
     """Struct type of one series row: bucket and the four metrics."""
     return T.StructType([series.schema["bucket"]] + [series.schema[m] for m in METRICS])

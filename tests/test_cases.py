@@ -269,3 +269,16 @@ def test_suppression_across_hours_equals_greedy(spark):
                 last = r["as_of"]
                 want.append((monitor, r["as_of"].replace(tzinfo=None), r["alert_id"]))
     assert got == sorted(want) and len(got) > 100
+
+
+def test_gap_filling_without_keys_crosses_spans(spark):
+    minutes = [0, 1, 1439, 1440, 1441, 2000, 4500, 4501, 9000]
+    base = ts("2024-01-01 00:00:00")
+    rows = [(base + dt.timedelta(minutes=m), 1, 0, 1.0, 0.0) for m in minutes]
+    series = spark.createDataFrame(rows, "bucket timestamp, attempts long, failures long, latency_ms double, "
+                                         "fail_rate double")
+    plain = sorted(tuple(r) for r in se.fill_gaps(series).collect())
+    keyed = sorted(tuple(r)[1:] for r in se.fill_gaps(series.withColumn("k", F.lit("x")), keys=["k"])
+                   .select("k", "bucket", *se.METRICS).collect())
+    assert plain == keyed and len(plain) == 9001
+    assert sum(r[1] for r in plain) == len(minutes)
