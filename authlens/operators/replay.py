@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.numeric import ratio
 from authlens.functions.timecols import micros
 from authlens.operators.alerts import SPIKE_MIN_ATTEMPTS, SPIKE_RATE, spike_columns, spike_condition
-from authlens.operators.series import is_failure
+from authlens.operators.series import SPAN_BUCKETS, is_failure, with_next
 
 
 def spike_history(events: DataFrame, start, end, keys: Sequence[str] = (), lookback="60 minutes",
@@ -48,12 +48,12 @@ def spike_history(events: DataFrame, start, end, keys: Sequence[str] = (), lookb
                          F.count_if(fail).alias("failures"),
                          F.count_if(on_edge).alias("edge_attempts"),
                          F.count_if(on_edge & fail).alias("edge_failures")))
-    w = Window.partitionBy(*keys).orderBy("_b")
-    nxt = F.lead(F.struct("_b", "edge_attempts")).over(w)
     lo_t = F.unix_micros(F.lit(start).cast("timestamp"))
     hi_t = F.unix_micros(F.lit(end).cast("timestamp"))
 
-    ranged = totals.withColumn("_next", nxt).withColumn("fail_rate", ratio(F.col("failures"), F.col("attempts")))
+    # The series' next occupied bucket, with how many events sit exactly on its start.
+    ranged = with_next(totals, keys, F.col("_b"), F.struct("_b", "edge_attempts"), width * SPAN_BUCKETS)
+    ranged = ranged.withColumn("fail_rate", ratio(F.col("failures"), F.col("attempts")))
     until_next = (F.when(F.col("_next.edge_attempts") > 0, F.col("_next._b") - F.lit(width))
                   .otherwise(F.col("_next._b")))
     last_t = F.coalesce(F.least(F.col("_b") + F.lit(look), until_next), F.col("_b") + F.lit(look))

@@ -128,23 +128,29 @@ SPAN_BUCKETS = 1440
 
 
 def _next_bucket(series: DataFrame, width: int, keys: list[str]) -> DataFrame:
-    """``series`` plus ``_next``: the start (micros) of the series' next occupied bucket, or null.
+    """``series`` plus ``_next``: the start (micros) of the series' next occupied bucket, or null."""
+    u = F.unix_micros("bucket")
+    return with_next(series, keys, u, u, width * SPAN_BUCKETS, "_next")
+
 
-    With keys, a window per series. Without keys the series is one long run,
-    so it is cut into spans of ``SPAN_BUCKETS`` buckets: the successor is
-    found inside each span, and the last bucket of a span takes the first
-    bucket of the next occupied span from a table of one row per span.
+def with_next(df: DataFrame, keys: Sequence[str], order_us: Column, value: Column, span_us: int,
+              name: str = "_next") -> DataFrame:
+    """``df`` plus ``name``: ``value`` of the next row of the same key in ``order_us`` order, or null.
+
+    With keys, a window per key. Without keys the rows form one long run, so
+    they are cut into spans of ``span_us`` of the order: the successor is
+    found inside each span, and the last row of a span takes the first row
+    of the next non-empty span from a table of one row per span.
     """
-    u = F.unix_micros("bucket")
+    keys = list(keys)
     if keys:
-        return series.withColumn("_next", F.lead(u).over(Window.partitionBy(*keys).orderBy("bucket")))
-    span = width * SPAN_BUCKETS
-    binned = series.withColumn("_span", F.floor(u / F.lit(span)))
-    local = binned.withColumn("_next", F.lead(u).over(Window.partitionBy("_span").orderBy("bucket")))
-    firsts = binned.groupBy("_span").agg(F.min(u).alias("_first"))
+        return df.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(order_us)))
+    binned = df.withColumn("_span", F.floor(order_us / F.lit(span_us))).withColumn("_order", order_us)
+    local = binned.withColumn(name, F.lead(value).over(Window.partitionBy("_span").orderBy("_order")))
+    firsts = binned.groupBy("_span").agg(F.min_by(value, F.col("_order")).alias("_first"))
     following = firsts.select("_span", F.lead("_first").over(Window.orderBy("_span")).alias("_following"))
     joined = local.join(following, "_span")
-    return joined.withColumn("_next", F.coalesce("_next", "_following")).drop("_span", "_following")
+    return joined.withColumn(name, F.coalesce(name, "_following")).drop("_span", "_order", "_following")
 
 
 def real_type(series: DataFrame) -> T.StructType:

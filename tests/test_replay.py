@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from authlens import schemas
@@ -59,9 +61,10 @@ def test_evaluation_windows_pairs_are_exact(spark):
         assert got == want
 
 
-def test_spike_replay_equals_brute_force(spark):
+@pytest.mark.parametrize("start", ["2024-01-01 01:00:00", "2024-01-01 23:56:00"])
+def test_spike_replay_equals_brute_force(spark, start):
     rows = []
-    base = ts("2024-01-01 01:00:00")
+    base = ts(start)
     for m, (fails, total) in enumerate([(20, 40), (5, 40), (0, 0), (31, 31), (0, 0), (0, 0), (25, 50)]):
         for i in range(total):
             rows.append({"ts": base + dt.timedelta(minutes=m, seconds=i % 60),
@@ -70,7 +73,7 @@ def test_spike_replay_equals_brute_force(spark):
     rows += [{"ts": base + dt.timedelta(minutes=10), "result": "FAIL"} for _ in range(30)]
     rows += [{"ts": base + dt.timedelta(minutes=30)}]
     df = se.distinct_events(events(spark, rows))
-    start, end = ts("2024-01-01 00:59:00"), ts("2024-01-01 03:00:00")
+    start, end = base - dt.timedelta(minutes=1), base + dt.timedelta(hours=2)
     fast = {r.as_of: r.message for r in spike_history(df, start, end).collect()}
     minutes = int((end - start).total_seconds() // 60) + 1
     inst = _instants(spark, [start + dt.timedelta(minutes=k) for k in range(minutes)])
