@@ -9,8 +9,9 @@ instants must not copy every event once per instant. Instead:
   recomputed from events, with the exact time predicate.
 
 Both sides are unioned into per (instant, keys, bucket) totals, identical to
-filtering and aggregating separately at each instant. The instant side is
-small (instants x buckets per window) and is broadcast after a row count.
+filtering and aggregating separately at each instant. The instant side has
+at most (lookback / bucket + 2) rows per instant; that bound, from one count
+of the instants, decides whether it is broadcast.
 """
 
 from __future__ import annotations
@@ -82,8 +83,9 @@ def evaluation_windows(events: DataFrame, instants: DataFrame, lookback="60 minu
     An interval join written as an equi-join: instants are expanded to the
     lookback-sized time bins their window overlaps (at most two), events are
     labelled with their bin, and the exact range predicate filters the pairs.
-    The expanded instant side is broadcast after a row count, so events are
-    never shuffled by time and a busy hour never lands on one task.
+    The expanded instant side (at most two rows per instant) is broadcast
+    when that bound is small, so events are never shuffled by time and a busy
+    hour never lands on one task.
     """
     look = micros(lookback)
     hi = F.unix_micros("as_of")
