@@ -42,3 +42,16 @@ def test_legacy_load_keeps_unique_ids(spark, sf001):
     cleaned = ingest.clean_legacy_events(spark, sf001)
     assert log.count() == cleaned.count() == log.select("id").distinct().count()
     assert log.count() < read_table(spark, sf001, "legacy_login_events").count()
+
+
+def test_keyed_series_equal_separate_runs(spark, sf001):
+    from authlens.operators import evaluation as ev
+    events = read_table(spark, sf001, "login_events")
+    keyed = {}
+    for r in ev.trailing_series(events, monitor.DEFAULT_AS_OF, keys=["channel"]).collect():
+        keyed.setdefault(r.channel, []).append(tuple(r)[1:])
+    assert len(keyed) >= 3
+    for channel, rows in keyed.items():
+        part = events.where(F.col("channel").isNull() if channel is None else F.col("channel") == channel)
+        alone = sorted(tuple(r) for r in ev.trailing_series(part, monitor.DEFAULT_AS_OF).collect())
+        assert sorted(rows) == alone
