@@ -58,9 +58,9 @@ def _grow(X: np.ndarray, row: np.ndarray, g: np.ndarray, t: np.ndarray, limits:
     """Grow the trees level by level and return summed path lengths per row.
 
     ``row``, ``g``, ``t`` list the training rows of every (group, tree),
-    ordered by (group, tree). Each point carries one key, (group, tree, node);
-    points stay ordered by key at every level because a split is a stable
-    partition inside each node's run, so no level sorts.
+    ordered by (group, tree). Rows stay ordered by node at every level: a
+    split is a stable partition inside each node's run, and the children's
+    keys and sizes follow from the split, so no level sorts or scans keys.
     With ``probe`` = (row, g, t) the path lengths of those rows are returned
     instead, each routed through the splits grown on the training rows.
     """
@@ -68,33 +68,33 @@ def _grow(X: np.ndarray, row: np.ndarray, g: np.ndarray, t: np.ndarray, limits:
     n_feat = X.shape[1]
     columns = [np.ascontiguousarray(X[:, k]) for k in range(n_feat)]
     flat = np.concatenate(columns)
-    key = (g * trees + t) * node_space + 1
+    point_key = (g * trees + t) * node_space + 1
+    first = np.empty(len(point_key), dtype=bool)
+    first[0] = True
+    first[1:] = point_key[1:] != point_key[:-1]
+    starts = np.flatnonzero(first)
+    seg_key = point_key[starts]
+    cnt = np.diff(np.append(starts, len(point_key)))
     path = np.zeros(n_rows)
     if probe is not None:
         p_row, p_g, p_t = probe
         p_key = (p_g * trees + p_t) * node_space + 1
     depth = 0
     while len(row):
-        first = np.empty(len(key), dtype=bool)
-        first[0] = True
-        first[1:] = key[1:] != key[:-1]
-        starts = np.flatnonzero(first)
-        cnt = np.diff(np.append(starts, len(key)))
-        seg_key = key[starts]
         seg_node = seg_key % node_space
         seg_t = (seg_key // node_space) % trees
         seg_g = seg_key // node_space // trees
-        seg_ix = np.arange(len(starts))
+        seg_ix = np.arange(len(seg_key))
         seg = np.repeat(seg_ix, cnt)
         # A split is possible with two rows or more, below the depth limit. Its feature is
         # drawn uniformly among the features that vary in the node: features are tried in a
         # random order until one varies, so extremes are computed for that feature only.
         open_ = (cnt >= 2) & (depth < limits[seg_g])
-        feature = np.zeros(len(starts), dtype=np.int64)
-        a = np.zeros(len(starts))
-        b = np.zeros(len(starts))
-        found = np.zeros(len(starts), dtype=bool)
-        untried = np.ones((len(starts), n_feat), dtype=bool)
+        feature = np.zeros(len(seg_key), dtype=np.int64)
+        a = np.zeros(len(seg_key))
+        b = np.zeros(len(seg_key))
+        found = np.zeros(len(seg_key), dtype=bool)
+        untried = np.ones((len(seg_key), n_feat), dtype=bool)
         pending = open_.copy()
         for attempt in range(n_feat):
             if not pending.any():
@@ -136,29 +136,30 @@ def _grow(X: np.ndarray, row: np.ndarray, g: np.ndarray, t: np.ndarray, limits:
         if probe is None and done.any():
             path += np.bincount(row[done], weights=finish[seg[done]], minlength=n_rows)
         keep = ~done
-        row, key, seg = row[keep], key[keep], seg[keep]
+        row, seg = row[keep], seg[keep]
         if not len(row):
             break
         right = flat[feature[seg] * n_rows + row] > cut[seg]
-        # Stable partition of each node's run into its left then right child.
-        n = len(row)
-        head = np.empty(n, dtype=bool)
-        head[0] = True
-        head[1:] = seg[1:] != seg[:-1]
-        run_start = np.flatnonzero(head)
-        run_len = np.diff(np.append(run_start, n))
-        run_of = np.repeat(np.arange(len(run_start)), run_len)
+        # Stable partition of each split node's run into its left then right child.
+        split = ~leaf
+        run_len = cnt[split]
+        run_start = np.cumsum(run_len) - run_len
+        run_of = np.repeat(np.arange(len(run_len)), run_len)
         left = (~right).astype(np.int64)
         lefts_before = np.cumsum(left) - left
         n_left = np.add.reduceat(left, run_start)
         start_of = run_start[run_of]
         rank_left = lefts_before - lefts_before[run_start][run_of]
-        target = np.where(right, start_of + n_left[run_of] + (np.arange(n) - start_of - rank_left),
+        target = np.where(right, start_of + n_left[run_of] + (np.arange(len(row)) - start_of - rank_left),
                           start_of + rank_left)
-        perm = np.empty(n, dtype=np.int64)
-        perm[target] = np.arange(n)
-        row, key, right = row[perm], key[perm], right[perm]
-        key = key + (key % node_space) + right
+        perm = np.empty(len(row), dtype=np.int64)
+        perm[target] = np.arange(len(row))
+        row = row[perm]
+        # Children of each split node, in order: left (2 * node), then right (2 * node + 1).
+        parent = seg_key[split]
+        child_key = np.column_stack([parent + parent % node_space, parent + parent % node_space + 1]).ravel()
+        child_cnt = np.column_stack([n_left, run_len - n_left]).ravel()
+        seg_key, cnt = child_key, child_cnt
         depth += 1
     return path
 
