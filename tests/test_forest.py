@@ -77,3 +77,12 @@ def test_spark_scores_ignore_row_order_and_partitioning(spark):
     alone = {(r.channel, r.bucket): r.anom_score
              for r in isolation_scores(df.where("channel = 'a'"), ["channel"]).collect()}
     assert all(abs(alone[k] - first[k]) < 1e-12 for k in alone)
+
+
+def test_non_finite_features_still_score(spark):
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(minutes=m), 5, 1, float(m), 0.2) for m in range(12)]
+    rows[3] = (rows[3][0], 5, 1, float("nan"), 0.2)
+    rows[7] = (rows[7][0], 5, 1, float("inf"), float("-inf"))
+    schema = "bucket timestamp, attempts long, failures long, latency_ms double, fail_rate double"
+    got = [r.anom_score for r in isolation_scores(spark.createDataFrame(rows, schema)).collect()]
+    assert len(got) == 12 and all(0.0 < s < 1.0 for s in got)
