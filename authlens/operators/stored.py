@@ -19,10 +19,14 @@ SNAPSHOT_KEYS = ["snapshot_id", "monitor", "as_of"]
 
 
 def parsed(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with the parsed body in ``_p`` and ``_ok`` true when the body is a JSON object."""
+    """Snapshots with the parsed body in ``_p`` and ``_ok`` true when the body is a JSON object.
+
+    ``_p`` is null otherwise. The parser alone would keep the parts before the
+    point where a body was cut off.
+    """
+    ok = F.json_object_keys("body").isNotNull()
     return snapshots.select(*snapshots.columns,
-                            F.from_json("body", schemas.SNAPSHOT_BODY).alias("_p"),
-                            F.json_object_keys("body").isNotNull().alias("_ok"))
+                            F.when(ok, F.from_json("body", schemas.SNAPSHOT_BODY)).alias("_p"), ok.alias("_ok"))
 
 
 def _unnest(snapshots: DataFrame, field: str) -> DataFrame:

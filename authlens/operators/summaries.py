@@ -31,7 +31,7 @@ def _json_string(value: Column) -> Column:
     """JSON text of a string value (quoted and escaped), 'null' for null."""
     as_array = F.to_json(F.array(value))
     return F.when(value.isNull(), F.lit("null")).otherwise(
-        F.regexp_extract(as_array, r"^\[(.*)\]$", 1))
+        F.substring(as_array, F.lit(2), F.length(as_array) - 2))
 
 
 def summary_context(snapshots: DataFrame, points: int = POINTS, max_chars: int = MAX_CHARS,

@@ -46,7 +46,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "authlens-jobs", f"{job}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_dir(spark), "authlens-jobs", f"{job}-{uuid.uuid4().hex}")

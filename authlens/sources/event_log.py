@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from authlens import schemas
 from authlens.functions.timecols import micros, shift
 
 PARTITION_COLUMN = "event_date"
+BATCH_COLUMN = "batch"
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -18,25 +20,29 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn(PARTITION_COLUMN, F.to_date(F.col("ts")))
 
 
-def append_events(events: DataFrame, path: str) -> None:
+def append_events(events: DataFrame, path: str, batch: str | None = None) -> None:
     """Append rows to the event log at ``path``, creating it when absent.
 
     No de-duplication: replayed rows are stored again. The log is Parquet
-    partitioned by ``event_date``, so time-bounded scans prune whole days.
+    partitioned by ``event_date``, so time-bounded scans prune whole days, and
+    below that by ``batch``. Writing a named batch again replaces it, so a
+    retried write leaves its rows once; without a name every call is a batch of
+    its own. Streams and batch jobs may write to the same log.
+
     Each task sorts its own rows by date, so it keeps one file open at a time;
     there is no shuffle, which would send a whole busy day to one task.
     """
-    rows = events.select(*schemas.EVENT_COLUMNS)
-    rows = with_event_date(rows)
-    (rows.sortWithinPartitions(PARTITION_COLUMN)
-         .write.mode("append")
-         .partitionBy(PARTITION_COLUMN)
+    rows = with_event_date(events.select(*schemas.EVENT_COLUMNS))
+    (rows.withColumn(BATCH_COLUMN, F.lit(batch or f"append-{uuid.uuid4().hex}"))
+         .sortWithinPartitions(PARTITION_COLUMN)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN, BATCH_COLUMN)
          .parquet(path))
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """The event log with its declared schema, partition column included."""
-    return spark.read.schema(schemas.EVENT_LOG).parquet(path)
+    """The event log with its declared schema, ``event_date`` included."""
+    return spark.read.schema(schemas.EVENT_LOG).parquet(path).select(*schemas.EVENT_LOG.names)
 
 
 def window_filter(events: DataFrame, as_of, lookback="60 minutes", with_dates: bool = False) -> DataFrame:

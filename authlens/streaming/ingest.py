@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.ingest import to_login_events
-from authlens.sources.event_log import PARTITION_COLUMN, with_event_date
+from authlens.sources.event_log import append_events
 
 
 def ingest_stream(raw: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a stream appending pseudonymized events from ``raw`` requests to the log at ``log``.
 
-    The file sink and the checkpoint give exactly-once output: after a stop,
-    a restart with the same checkpoint resumes where the last committed batch
-    ended. Credentials are dropped in the projection, before the sink.
+    Each micro-batch is a named batch of the log, so one that is retried after
+    a failure replaces its own rows, and other jobs may append to the same log.
+    A restart with the same checkpoint resumes after the last committed batch.
+    Credentials are dropped in the projection, before the sink.
     """
-    events = with_event_date(to_login_events(raw))
-    writer = (events.writeStream.format("parquet")
-                    .option("path", log).option("checkpointLocation", checkpoint)
-                    .partitionBy(PARTITION_COLUMN).outputMode("append"))
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_events(batch, log, f"stream-{stream}-{batch_id}")
+
+    writer = to_login_events(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -244,6 +244,22 @@ def test_dashboard_of_an_unparseable_body_is_empty(spark):
     assert r.series == [] and r.channels == [] and r.alerts == [] and r.summary is None
 
 
+def test_bodies_cut_off_anywhere_count_as_empty(spark):
+    # Snapshot bodies cut off on purpose, at every position.
+    body = ('{"kpis": {"attempts": 64, "failures": 8, "failRate": 0.125, "highRisk": 2}, "timeseries": [], '
+            '"byChannel": [{"channel": "WEB", "attempts": 64, "failures": 8, "failRate": 0.125}], "alerts": []}')
+    snaps = _snapshot_table(spark, [body[:n] for n in range(len(body))])
+    texts = {tuple(r)[3:] for r in st.kpi_report(snaps).collect()}
+    assert len(texts) == 1 and "0" in next(iter(texts))
+    assert st.unnest_channels(snaps).count() == 0
+
+
+def test_summary_keeps_line_separators(spark):
+    snaps = _snapshot_table(spark, [json.dumps({"summary": "a\u2028b"}, ensure_ascii=False)])
+    text = sm.summary_context(snaps, instruction="").collect()[0].context
+    assert json.loads(text)["summary"] == "a\u2028b"
+
+
 def test_alert_colours_are_case_sensitive(spark):
     df = spark.createDataFrame([("CRIT",), ("WARN",), ("INFO",), (None,), ("crit",), ("NOTICE",)], "severity string")
     got = [r.c for r in df.select(al.severity_color(F.col("severity")).alias("c")).collect()]

@@ -115,3 +115,56 @@ def test_bucket_stream_counts_late_events_of_open_buckets(spark, tmp_path):
     assert got[dt.datetime(2024, 1, 1, 10, 5)] == (1, 0)
     assert all(got[b][0] <= want[b][0] for b in got)
     assert set(want) - set(got) <= {dt.datetime(2024, 1, 1, 10, 10)}
+
+
+def _alert_file(folder, number, rows):
+    """One input file; file times follow the numbers, so each is a later micro-batch."""
+    import pyarrow as pa
+    folder.mkdir(parents=True, exist_ok=True)
+    names = ["alert_id", "monitor", "as_of", "time", "severity", "type", "message"]
+    kinds = [pa.timestamp("us", tz="UTC") if n == "as_of" else pa.string() for n in names]
+    full = [{"alert_id": f"FR-{number}-{i}", "monitor": m, "as_of": t, "time": "t", "severity": "CRIT",
+             "type": "FAIL_RATE_SPIKE", "message": "m"} for i, (m, t) in enumerate(rows)]
+    path = folder / f"part-{number:03d}.parquet"
+    pq.write_table(pa.Table.from_pylist(full, pa.schema(list(zip(names, kinds)))), path)
+    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+def test_suppression_judges_late_monitors_and_resumes(spark, tmp_path):
+    from authlens.operators.notify import suppress_repeats
+    from tests.build import ts
+    folder = tmp_path / "in" / "alert_history.parquet"
+    root = job_dir(spark, "test-stream-late-alerts")
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+
+    def drain():
+        suppress_to_table(read_stream(spark, str(tmp_path / "in"), "alert_history", max_files=1),
+                          out, ckpt).awaitTermination()
+    for i, at in enumerate(["12:00:00", "12:10:00", "12:20:00"]):
+        _alert_file(folder, i, [("A", ts(f"2024-01-01 {at}"))])
+    drain()
+    # After a restart, monitor B reports an hour late, and A once a microsecond too early.
+    _alert_file(folder, 3, [("B", ts("2024-01-01 11:00:00.000001"))])
+    _alert_file(folder, 4, [("B", ts("2024-01-01 11:03:00")), ("A", ts("2024-01-01 12:22:59.999999"))])
+    _alert_file(folder, 5, [("B", ts("2024-01-01 11:10:00"))])
+    drain()
+    got = sorted((r.monitor, r.as_of) for r in spark.read.parquet(out).collect())
+    want = suppress_repeats(spark.read.parquet(str(folder)))
+    assert got == sorted((r.monitor, r.as_of) for r in want.collect())
+    assert [m for m, _ in got] == ["A", "A", "A", "B", "B"]
+
+
+def test_stream_and_batch_share_one_event_log(spark, sf0001, tmp_path):
+    from authlens.sources.event_log import append_events
+    data = _split_table(sf0001, "login_attempts", 2, str(tmp_path / "in"))
+    second = os.path.join(data, "login_attempts.parquet", "part-001.parquet")
+    held = pq.read_table(second)
+    os.rename(second, str(tmp_path / "later.parquet"))
+    root = job_dir(spark, "test-shared-log")
+    log, ckpt = os.path.join(root, "log"), os.path.join(root, "ckpt")
+    ingest_stream(read_stream(spark, data, "login_attempts"), log, ckpt).awaitTermination()
+    stored = read_table(spark, sf0001, "login_events")
+    append_events(stored, log)
+    pq.write_table(held, second)
+    ingest_stream(read_stream(spark, data, "login_attempts"), log, ckpt).awaitTermination()
+    assert read_event_log(spark, log).count() == stored.count() + read_table(spark, sf0001, "login_attempts").count()
