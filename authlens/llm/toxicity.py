@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from authlens.llm.frames import stored
+
 # Labelled texts that the lexicon is learned from, at most.
 FIT_TEXTS = 20_000
 # A term starts a word and has this many letters, or is a whole word.
@@ -136,7 +138,8 @@ def fit_lexicon(labelled: DataFrame, text_column: str = "text", label_column: st
     def signature(texts: pa.Array) -> pa.Array:
         return pa.array([_signature(folded(t.as_py())) for t in texts], pa.int64())
 
-    sample = sample.withColumn("copy", signature("text")).dropDuplicates(["copy", "toxic"]).select("text", "toxic")
+    sample = stored(sample.withColumn("copy", signature("text")).dropDuplicates(["copy", "toxic"])
+                    .select("text", "toxic"), "toxicity-sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
