@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # n-grams of one to this many letters, hashed to so many bits.
 LONGEST, GRAM_BITS = 3, 15
-# Labelled texts per language that a model is fitted on, and landmarks in all.
+# Labelled texts per language that a model is fitted on, about, and landmarks in all.
 FIT_TEXTS, LANDMARKS = 400, 96
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -102,17 +102,15 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", language_colum
                   fit_texts: int = FIT_TEXTS) -> LanguageModel:
     """A model of the languages in ``labelled``; rows without text or language are ignored.
 
-    It is fitted on at most ``fit_texts`` texts of each language, those with
-    the smallest hashes, so a language with most of the rows weighs no more.
+    It is fitted on about ``fit_texts`` different texts of each language, those
+    with the smallest hashes, so a language with most of the rows weighs no more.
     """
     known = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")) \
         .where("text is not null and lang is not null")
-    hashed = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    ranked = hashed.withColumn("rank", F.expr("row_number() over (partition by lang order by hash)"))
-    limits = {r["lang"]: r["last"] for r in ranked.where(F.col("rank") <= fit_texts)
-              .groupBy("lang").agg(F.max("hash").alias("last")).collect()}
-    if not limits:
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect()
+    if not sizes:
         return LanguageModel([], [])
+    limits = {lang: min(2 ** 63 - 1, int(2 ** 64 * fit_texts / max(n, 1)) - 2 ** 63) for lang, n in sizes}
     last = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
     rows = (known.where(F.xxhash64("text") <= last[F.col("lang")]).distinct()
             .orderBy(F.xxhash64("text"), "lang").collect())
