@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -174,8 +175,10 @@ class WordBPE:
 
     def decode(self, ids: list[int] | None) -> str:
         """The tokens' texts, joined by spaces; unknown ids are left out."""
-        names = self.names
-        return " ".join([names[i] for i in ids or () if i in names])
+        try:
+            return " ".join(map(self.names.__getitem__, ids or ()))
+        except KeyError:
+            return " ".join(self.names[i] for i in ids if i in self.names)
 
 
 def load_tokenizer(path: str) -> WordBPE:
@@ -203,6 +206,8 @@ def decoded_text(docs: DataFrame, tokenizer: WordBPE, ids_column: str) -> Column
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in ids:
-            yield pa.array([shared.value.decode(row.as_py()) for row in batch], pa.string())
+            flat = batch.flatten().to_pylist()  # null rows add nothing
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)).tolist()
+            yield pa.array([shared.value.decode(flat[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
 
     return decode(F.col(ids_column))
