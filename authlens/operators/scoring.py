@@ -40,7 +40,10 @@ def isolation_scores(series: DataFrame, keys: Sequence[str] = (), trees: int = 1
                         *[F.col(c).alias(f"_f_{c}") for c in feats])
     # An explicit count: the input is small after aggregation and would
     # otherwise be coalesced into one task, while scoring is CPU-bound.
-    parts = max(series.sparkSession.sparkContext.defaultParallelism, 1)
+    # The session's shuffle setting follows the data; the parallelism of the
+    # moment may be low when executors are allocated on demand.
+    spark = series.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     wire = wire.repartition(parts, *[F.col(k) for k in keys]) if keys else wire.repartition(1)
     wire = wire.sortWithinPartitions(*keys, "bucket")
     out_schema = T.StructType(wire.schema.fields + [T.StructField("anom_score", T.DoubleType())])
