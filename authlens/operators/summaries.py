@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -93,3 +94,16 @@ def attach_summaries(contexts: DataFrame, fn: Callable[[str], str | None] | None
         return contexts.select(*keep, F.lit(None).cast("string").alias("summary"))
     schema = T.StructType([contexts.schema[c] for c in keep] + [T.StructField("summary", T.StringType())])
     return contexts.select(*keep, "context").mapInPandas(_apply(fn), schema)
+
+
+def plain_summary(body: str) -> str | None:
+    """A fixed summary of a snapshot body: counts first, then one line per alert; null for anything but an object."""
+    snapshot = json.loads(body)
+    if not isinstance(snapshot, dict):
+        return None
+    kpis = snapshot.get("kpis") or {}
+    alerts = snapshot.get("alerts") or []
+    counts = [int(kpis.get(name) or 0) for name in ("attempts", "failures")]
+    lines = [f"{counts[0]} attempts, {counts[1]} failures, {len(alerts)} alerts"]
+    lines += [f"- {(a or {}).get('message') or ''} ({(a or {}).get('severity') or ''})" for a in alerts]
+    return "\n".join(lines)

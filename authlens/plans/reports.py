@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlens.operators import alerts as al
 from authlens.operators import notify as nt
@@ -86,6 +87,16 @@ def summarize_snapshots(spark: SparkSession, data_dir: str, fn: Callable[[str],
     return read_back(spark, path)
 
 
+def summarize_snapshots_with_model(spark: SparkSession, data_dir: str,
+                                   fn: Callable[[str], str | None] = sm.plain_summary,
+                                   out: str | None = None) -> DataFrame:
+    """Every stored snapshot with the summary that ``fn`` makes of its whole body, stored and read back."""
+    bodies = _snapshots(spark, data_dir).withColumn("context", F.col("body"))
+    path = out or job_dir(spark, "summaries")
+    append_table(sm.attach_summaries(bodies, fn, keep=["snapshot_id", "monitor", "as_of", "body"]), path)
+    return read_back(spark, path)
+
+
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-monitor alert feed, newest first, with display colours."""
     return al.alert_feed(_alerts(spark, data_dir))

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authlens.plans.monitor import DEFAULT_AS_OF
 from authlens.session import job_dir, prepare
 from authlens.sources.event_log import read_event_log
 from authlens.sources.tables import read_stream, read_table
@@ -41,15 +42,20 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, folder: str | None
     return current_buckets(spark, out)
 
 
-def stream_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Monitor snapshots appended per trigger of the event stream; returns the snapshots table."""
+def stream_monitor(spark: SparkSession, data_dir: str, folder: str | None = None,
+                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monitor snapshots appended per trigger of the event stream; returns the snapshots table.
+
+    The stored events are history, so every trigger evaluates them as of ``as_of``.
+    """
     prepare(spark)
     out, checkpoint = _folders(spark, "stream-monitor", folder)
 
     def log() -> DataFrame:
         return read_table(spark, data_dir, "login_events")
 
-    monitor_stream(read_stream(spark, data_dir, "login_events"), log, out, checkpoint).awaitTermination()
+    monitor_stream(read_stream(spark, data_dir, "login_events"), log, out, checkpoint,
+                   clock=lambda batch_id: as_of).awaitTermination()
     return spark.read.parquet(os.path.join(out, SNAPSHOT_DIR))
 
 

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.evaluation import snapshot
 from authlens.operators.snapshot import snapshot_body
-from authlens.sources.sinks import write_batch
+from authlens.sources.sinks import append_table, write_batch
 
-SNAPSHOT_DIR, ALERT_DIR = "snapshots", "alerts"
+SNAPSHOT_DIR, ALERT_DIR, CLOCK_DIR = "snapshots", "alerts", "trigger-times"
 
 
-def _previous_clock(spark: SparkSession, path: str, batch_id: int):
-    try:
-        done = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:
-        return None
-    return done.agg(F.max("as_of")).first()[0]
+def _trigger_time(spark: SparkSession, path: str, batch_id: int) -> dt.datetime:
+    """The wall-clock time at which batch ``batch_id`` was first tried."""
+    now = spark.createDataFrame([(batch_id, dt.datetime.now(dt.timezone.utc))], "batch_id long, as_of timestamp")
+    append_table(now, path)
+    tried = spark.read.schema(now.schema).parquet(path).where(F.col("batch_id") == batch_id)
+    return tried.agg(F.min("as_of")).first()[0]
 
 
-def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60 minutes"):
-    """The ``foreachBatch`` body: clock = largest event time seen so far, then evaluate and store.
+def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60 minutes",
+                    clock: Callable[[int], dt.datetime | str] | None = None):
+    """The ``foreachBatch`` body: evaluate the log at the trigger's time and store the result.
 
-    The clock comes from data, not the wall clock, so a retried batch gives
-    the same instant and overwrites its own partition: output is idempotent
-    per batch id. An idle stream raises nothing new.
+    The time comes from ``clock(batch id)`` or else from the wall clock, never
+    from event times, so an event dated ahead cannot hold the monitor back. It
+    is kept per batch: a retried batch evaluates the same instant and replaces
+    its own rows.
     """
     snapshots, alerts = f"{out}/{SNAPSHOT_DIR}", f"{out}/{ALERT_DIR}"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("ts")).first()[0]
-        before = _previous_clock(spark, snapshots, batch_id)
-        clock = max([c for c in (newest, before) if c is not None], default=None)
-        if clock is None:
-            return
-        snap = snapshot(read_log(), clock, lookback).withColumn("body", snapshot_body()).cache()
+        as_of = clock(batch_id) if clock else _trigger_time(spark, f"{out}/{CLOCK_DIR}", batch_id)
+        snap = snapshot(read_log(), as_of, lookback).withColumn("body", snapshot_body()).cache()
         write_batch(snap, snapshots, batch_id)
         raised = snap.select("as_of", F.posexplode("alerts").alias("rule_order", "a")).select(
             "as_of", F.col("rule_order").cast("int"), "a.*")
@@ -46,10 +47,11 @@ def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60
 
 
 def monitor_stream(events: DataFrame, read_log, out: str, checkpoint: str,
-                   lookback: str = "60 minutes", available_now: bool = True) -> StreamingQuery:
+                   lookback: str = "60 minutes", available_now: bool = True,
+                   clock: Callable[[int], dt.datetime | str] | None = None) -> StreamingQuery:
     """Start the monitor: ``events`` triggers batches, ``read_log()`` gives the log to evaluate."""
     spark = events.sparkSession
     q = (events.select("ts").writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(monitor_batches(spark, read_log, out, lookback)))
+         .foreachBatch(monitor_batches(spark, read_log, out, lookback, clock)))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
     return q.start()

@@ -168,3 +168,30 @@ def test_stream_and_batch_share_one_event_log(spark, sf0001, tmp_path):
     pq.write_table(held, second)
     ingest_stream(read_stream(spark, data, "login_attempts"), log, ckpt).awaitTermination()
     assert read_event_log(spark, log).count() == stored.count() + read_table(spark, sf0001, "login_attempts").count()
+
+
+def test_monitor_survives_a_future_event(spark, tmp_path):
+    import datetime as dt
+
+    from authlens.streaming.monitor import monitor_batches
+    from tests.build import events, ts
+    now = ts("2024-01-01 12:00:30")
+    burst = [{"ts": ts("2024-01-01 12:00:00"), "result": "FAIL"} for _ in range(40)]
+    log = events(spark, [{"ts": now + dt.timedelta(days=1)}, *burst])
+    out = job_dir(spark, "test-monitor")
+    for _ in range(2):  # the second call is a retry of the same batch
+        monitor_batches(spark, lambda: log, out, clock=lambda batch_id: now)(log, 0)
+    raised = spark.read.parquet(os.path.join(out, "alerts")).collect()
+    assert [r.type for r in raised] == ["FAIL_RATE_SPIKE"]
+    monitor_batches(spark, lambda: log, out)(log, 1)
+    monitor_batches(spark, lambda: log, out)(log, 1)
+    assert spark.read.parquet(os.path.join(out, "snapshots")).count() == 2
+
+
+def test_plain_summaries_are_stored(spark, sf0001):
+    from authlens.operators.summaries import plain_summary
+    rows = reports.summarize_snapshots_with_model(spark, sf0001).collect()
+    assert len(rows) == read_table(spark, sf0001, "metric_snapshots").count()
+    assert any(r.summary for r in rows) and all(r.summary is None for r in rows if r.body is None)
+    assert plain_summary('{"kpis": null, "alerts": [{"message": "m", "severity": null}]}') == \
+        "0 attempts, 0 failures, 1 alerts\n- m ()"
