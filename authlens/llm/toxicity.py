@@ -21,7 +21,8 @@ FIT_TEXTS = 20_000
 # A term starts a word and has this many letters, or is a whole word.
 STEM = range(4, 9)
 # Terms need this share of the toxic texts, this many of them, and this log odds ratio.
-MIN_SHARE, MIN_TEXTS, MIN_WEIGHT = 0.01, 4, 2.5
+# The last two are chosen by cross-validation, which leaves the held-out fold alone.
+MIN_SHARE, MIN_TEXTS, MIN_WEIGHT = 0.01, 4, 2.0
 # Harmless phrases around words that are used as insults too.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pathetic fallacy", "pond scum", "sore loser")
 # Letters of other scripts that look like Latin ones, and digits and signs written for letters.
