@@ -2,21 +2,22 @@
 
 Suppression is a recurrence: a row is accepted when no earlier *accepted*
 row of its key lies less than ``ttl`` before it, so it cannot be written with
-``lag`` or fixed windows. Rows of a key are cut into runs wherever two
-consecutive rows are at least ``ttl`` apart (a run's first row is always
-accepted, whatever came before), and the recurrence is folded over each run's
-sorted rows with a JVM ``aggregate``. Runs are short (an alert burst), while
-a key's whole history may be long, so finding the runs never gathers a key.
+``lag`` or fixed windows. But one hour of a key depends on the hours before it
+only through the last accepted time. So each hour is folded for every row that
+could be its first accepted one, and only that small table is walked in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.textcols import fixed, grouped_int, none_text
 from authlens.functions.timecols import MICROS_PER_SECOND
-from authlens.operators.ranking import BIN, earlier_bins, join_on_bins
+from authlens.operators.ranking import BIN, join_on_bins
 from authlens.operators.stored import parsed
 
 ALERT_FIELDS = ["monitor", "as_of", "alert_id", "time", "severity", "type", "message"]
@@ -39,7 +40,23 @@ def alert_key() -> Column:
     return dedup_key(F.col("monitor"), F.col("severity"), F.col("type"), F.col("message"))
 
 
-def suppress_repeats(alerts: DataFrame, ttl: int = TTL_SECONDS, parts: int | None = None) -> DataFrame:
+def _first_accepted(ttl_us: int):
+    """Walk each key's hours in order and name the first row that each accepts."""
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, last = None, None
+        for batch in batches:
+            first = []
+            for of, entries in zip(batch["dedup_key"], batch["_entries"]):
+                if of != key:
+                    key, last = of, None
+                entry = next((e for e in entries if last is None or e["first"] - last >= ttl_us), None)
+                first.append(None if entry is None else entry["first"])
+                last = last if entry is None else entry["last"]
+            yield pd.DataFrame({"dedup_key": batch["dedup_key"], BIN: batch[BIN], "_first": pd.array(first, "Int64")})
+    return walk
+
+
+def suppress_repeats(alerts: DataFrame, ttl: int = TTL_SECONDS) -> DataFrame:
     """Alerts accepted by the suppression rule, columns unchanged, plus ``dedup_key``.
 
     Clock: ``as_of``. Within a key, rows are judged in (as_of, alert_id, time)
@@ -48,44 +65,37 @@ def suppress_repeats(alerts: DataFrame, ttl: int = TTL_SECONDS, parts: int | Non
     accepted.
 
     A key's history is cut into hours, so even a key holding most of the
-    rows is spread over many tasks. Run starts are found inside each hour; a
-    per-(key, hour) table carries the last time and the run count across
-    hours. All steps are deterministic, so recomputed stages agree.
+    rows is spread over many tasks. All steps are deterministic, so recomputed
+    stages agree.
     """
-    ttl_us = ttl * MICROS_PER_SECOND
-    key = ["dedup_key"]
-    keyed = (alerts.withColumn("dedup_key", alert_key()).withColumn("_t", F.unix_micros("as_of"))
-                   .withColumn(BIN, F.floor(F.col("_t") / F.lit(3600 * MICROS_PER_SECOND))))
-    local = Window.partitionBy(*key, BIN).orderBy("_t", "alert_id", "time")
-    # One window pass: previous row inside the hour, run starts after the hour's first row,
-    # and their running count. Rows tied in the order always share a run.
-    gap = F.col("_t") - F.lag("_t").over(local)
-    inner = keyed.withColumn("_inner_new", F.when(gap >= F.lit(ttl_us), 1).otherwise(0))
-    inner = inner.withColumn("_local_run", F.sum("_inner_new").over(local.rowsBetween(Window.unboundedPreceding, 0)))
-
-    # Per (key, hour): does its first row start a run, given the key's last time in earlier
-    # hours, and how many runs started in earlier hours.
-    hours = inner.groupBy(*key, BIN).agg(F.min("_t").alias("_first_t"), F.max("_t").alias("_end"),
-                                           F.sum("_inner_new").alias("_inner"))
-    before = F.lag("_end").over(Window.partitionBy(*key).orderBy(BIN))
-    hours = hours.withColumn("_first_new", F.when(before.isNull() | (F.col("_first_t") - before >= F.lit(ttl_us)), 1)
-                                            .otherwise(0))
-    hours = hours.select(*key, BIN, "_first_new", F.coalesce(
-        F.sum(F.col("_first_new") + F.col("_inner")).over(earlier_bins(key, False)), F.lit(0)).alias("_offset"))
-    runs = (join_on_bins(inner, hours, key)
-            .withColumn("_run", F.col("_offset") + F.col("_first_new") + F.col("_local_run")))
-
-    row = F.struct("_t", "alert_id", "time", *[c for c in ALERT_FIELDS if c not in ("alert_id", "time")])
-    grouped = runs.groupBy("dedup_key", "_run").agg(F.sort_array(F.collect_list(row)).alias("_rows"))
-    init = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(grouped.schema["_rows"].dataType).alias("kept"))
-
-    def step(acc, x):
-        take = acc["last"].isNull() | (x["_t"] - acc["last"] >= F.lit(ttl_us))
-        return F.when(take, F.struct(x["_t"].alias("last"), F.concat(acc["kept"], F.array(x)).alias("kept"))) \
-                .otherwise(acc)
-
-    kept = grouped.select("dedup_key", F.explode(F.aggregate("_rows", init, step)["kept"]).alias("_r"))
-    return kept.select(*[F.col(f"_r.{c}").alias(c) for c in ALERT_FIELDS], "dedup_key")
+    ttl_us, hour = ttl * MICROS_PER_SECOND, 3600 * MICROS_PER_SECOND
+    row = F.struct("alert_id", "time", *[c for c in ALERT_FIELDS if c not in ("as_of", "alert_id", "time")])
+    firsts = (alerts.withColumn("dedup_key", alert_key()).withColumn("_t", F.unix_micros("as_of"))
+              .groupBy("dedup_key", "_t").agg(F.min(row).alias("_row"))
+              .withColumn(BIN, F.floor(F.col("_t") / F.lit(hour))))
+
+    def later(last: Column, t: Column) -> Column:
+        return F.when(t - last >= F.lit(ttl_us), t).otherwise(last)
+
+    # The last accepted time before an hour ends less than ``ttl`` into it. So the hour's first
+    # accepted row is one of those within its first ``ttl``, or the next one.
+    hours = firsts.groupBy("dedup_key", BIN).agg(F.sort_array(F.collect_list("_t")).alias("_times"))
+    early = F.size(F.filter("_times", lambda t: t < F.col(BIN) * F.lit(hour) + F.lit(ttl_us)))
+    entries = F.transform(F.slice("_times", F.lit(1), early + 1), lambda e: F.struct(
+        e.alias("first"), F.aggregate("_times", e, later).alias("last")))
+    entered = (hours.select("dedup_key", BIN, entries.alias("_entries"))
+               .repartition("dedup_key").sortWithinPartitions("dedup_key", BIN)
+               .mapInPandas(_first_accepted(ttl_us), f"dedup_key string, {BIN} long, _first long")
+               .where("_first is not null"))
+
+    def accept(taken: Column, t: Column) -> Column:
+        return F.when(t - F.element_at(taken, -1) >= F.lit(ttl_us), F.concat(taken, F.array(t))).otherwise(taken)
+
+    accepted = (join_on_bins(hours, entered, ["dedup_key"])
+                .select("dedup_key", F.explode(F.aggregate("_times", F.array("_first"), accept)).alias("_t")))
+    return firsts.join(accepted, ["dedup_key", "_t"]).select(*[
+        F.timestamp_micros("_t").alias(c) if c == "as_of" else F.col(f"_row.{c}").alias(c) for c in ALERT_FIELDS],
+        "dedup_key")
 
 
 def snapshot_kpis(snapshots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.numeric import ratio
@@ -29,45 +29,53 @@ from authlens.operators.series import SPAN_BUCKETS, is_failure, with_next
 def spike_history(events: DataFrame, start, end, keys: Sequence[str] = (), lookback="60 minutes",
                   bucket="1 minute", rate: float = SPIKE_RATE,
                   min_attempts: int = SPIKE_MIN_ATTEMPTS) -> DataFrame:
-    """Spike alerts at every bucket boundary ``t`` with ``start <= t <= end``.
+    """Spike alerts at every bucket boundary from ``start`` to ``end``: keys, as_of and the alert columns."""
+    fired = spike_instants(events, start, end, keys, lookback, bucket, rate, min_attempts)
+    return fired.select(*keys, "as_of", *spike_columns(F.col("as_of"), F.col("fail_rate")))
+
+
+def spike_instants(events: DataFrame, start, end, keys: Sequence[str] = (), lookback="60 minutes",
+                   bucket="1 minute", rate: float = SPIKE_RATE,
+                   min_attempts: int = SPIKE_MIN_ATTEMPTS) -> DataFrame:
+    """Bucket boundaries ``t`` with ``start <= t <= end`` at which the spike rule fires.
 
     ``events`` must be one row per event; ``lookback`` must be a multiple of
-    ``bucket`` and ``start`` aligned to it. Returns keys, as_of and the alert
-    columns, one row per series and instant that fires.
+    ``bucket`` and ``start`` aligned to it. Returns keys, as_of, and attempts and
+    fail_rate of the newest occupied bucket, one row per series and instant.
     """
     keys = list(keys)
     width, look = micros(bucket), micros(lookback)
     if look % width:
         raise ValueError("lookback must be a whole number of buckets")
+    lo_t = F.unix_micros(F.lit(start).cast("timestamp"))
+    hi_t = F.unix_micros(F.lit(end).cast("timestamp"))
     u = F.unix_micros("ts")
     on_edge = F.pmod(u, F.lit(width)) == 0
     fail = is_failure(F.col("result"))
-    totals = (events.withColumn("_b", u - F.pmod(u, F.lit(width)))
-                    .groupBy(*keys, "_b")
-                    .agg(F.count(F.lit(1)).alias("attempts"),
-                         F.count_if(fail).alias("failures"),
-                         F.count_if(on_edge).alias("edge_attempts"),
-                         F.count_if(on_edge & fail).alias("edge_failures")))
-    lo_t = F.unix_micros(F.lit(start).cast("timestamp"))
-    hi_t = F.unix_micros(F.lit(end).cast("timestamp"))
+    seen = events.where((F.col("ts") >= F.timestamp_micros(lo_t - F.lit(look))) & (F.col("ts") <= F.timestamp_micros(hi_t)))
+    totals = (seen.withColumn("_b", u - F.pmod(u, F.lit(width)))
+                  .groupBy(*keys, "_b")
+                  .agg(F.count(F.lit(1)).alias("attempts"),
+                       F.count_if(fail).alias("failures"),
+                       F.count_if(on_edge).alias("edge_attempts"),
+                       F.count_if(on_edge & fail).alias("edge_failures")))
 
     # The series' next occupied bucket, with how many events sit exactly on its start.
     ranged = with_next(totals, keys, F.col("_b"), F.struct("_b", "edge_attempts"), width * SPAN_BUCKETS)
-    ranged = ranged.withColumn("fail_rate", ratio(F.col("failures"), F.col("attempts")))
     until_next = (F.when(F.col("_next.edge_attempts") > 0, F.col("_next._b") - F.lit(width))
                   .otherwise(F.col("_next._b")))
-    last_t = F.coalesce(F.least(F.col("_b") + F.lit(look), until_next), F.col("_b") + F.lit(look))
     first_t = F.greatest(F.col("_b") + F.lit(width), lo_t)
-    last_t = F.least(last_t, hi_t)
-    full = (ranged.where(spike_condition(F.col("attempts"), F.col("fail_rate"), rate, min_attempts))
-                  .select(*keys, "fail_rate", first_t.alias("_first"), last_t.alias("_last"))
-                  .where(F.col("_first") <= F.col("_last"))
-                  .select(*keys, "fail_rate", F.explode(F.sequence("_first", "_last", F.lit(width))).alias("_t")))
+    last_t = F.least(F.col("_b") + F.lit(look), until_next, hi_t)  # skips a null: no next bucket
 
-    edge_rate = ratio(F.col("edge_failures"), F.col("edge_attempts"))
-    edge = (totals.where((F.col("edge_attempts") > 0) & (F.col("_b") >= lo_t) & (F.col("_b") <= hi_t))
-                  .withColumn("fail_rate", edge_rate)
-                  .where(spike_condition(F.col("edge_attempts"), F.col("fail_rate"), rate, min_attempts))
-                  .select(*keys, "fail_rate", F.col("_b").alias("_t")))
-    fired = full.unionByName(edge).withColumn("as_of", F.timestamp_micros("_t"))
-    return fired.select(*keys, "as_of", *spike_columns(F.col("as_of"), F.col("fail_rate")))
+    def fired(attempts: str, failures: str, instants: Column) -> Column:
+        """The rule on one pair of counts, with the instants at which they are the newest."""
+        rate_of = ratio(F.col(failures), F.col(attempts))
+        return F.when(spike_condition(F.col(attempts), rate_of, rate, min_attempts), F.transform(
+            instants, lambda t: F.struct(
+                t.alias("t"), F.col(attempts).alias("attempts"), rate_of.alias("fail_rate")))).otherwise(F.array())
+
+    edge = F.when(F.col("_b").between(lo_t, hi_t), F.array("_b")).otherwise(F.array())
+    full = F.when(first_t <= last_t, F.sequence(first_t, last_t, F.lit(width))).otherwise(F.array())
+    hits = ranged.select(*keys, F.explode(F.concat(
+        fired("attempts", "failures", full), fired("edge_attempts", "edge_failures", edge))).alias("_hit"))
+    return hits.select(*keys, F.timestamp_micros("_hit.t").alias("as_of"), "_hit.attempts", "_hit.fail_rate")

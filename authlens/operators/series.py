@@ -99,31 +99,26 @@ def bucket_metrics(events: DataFrame, bucket="1 minute", keys: Sequence[str] = (
 def fill_gaps(series: DataFrame, bucket="1 minute", keys: Sequence[str] = ()) -> DataFrame:
     """Add an all-zero row for each empty bucket between a series' first and last bucket.
 
-    One pass: each occupied bucket looks at the series' next occupied bucket
-    and expands into itself plus the empty buckets before it. The output
-    grows with the series' time span over the width, never with the number of
-    events; a null key is a series of its own.
+    Each occupied bucket looks at the series' next occupied bucket and expands
+    into itself plus the empty buckets before it, first into spans and then
+    each span into buckets, so no row grows with the length of a gap. The
+    output grows with the series' time span over the width, never with the
+    number of events; a null key is a series of its own.
     """
     width = micros(bucket)
+    span = width * SPAN_BUCKETS
     keys = _cols(keys)
-    u = F.unix_micros("bucket")
-    with_next = _next_bucket(series, width, keys)
-    nxt = F.col("_next")
-    real = F.struct(F.col("bucket"), *[F.col(m) for m in METRICS])
-    dtypes = {m: series.schema[m].dataType for m in METRICS}
-
-    def zero(g):
-        return F.struct(F.timestamp_micros(g).alias("bucket"),
-                        *[F.lit(0).cast(dtypes[m]).alias(m) for m in METRICS])
-
-    gaps = F.when(nxt > u + F.lit(width),
-                  F.transform(F.sequence(u + F.lit(width), nxt - F.lit(width), F.lit(width)), zero)) \
-            .otherwise(F.array().cast(T.ArrayType(real_type(series))))
-    expanded = with_next.select(*keys, F.explode(F.concat(F.array(real), gaps)).alias("_r"))
-    return expanded.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in ["bucket", *METRICS]])
+    spans = (_next_bucket(series, width, keys).withColumn("_own", F.unix_micros("bucket"))
+             .withColumn("_end", F.coalesce(F.col("_next") - F.lit(width), F.col("_own")))
+             .withColumn("_from", F.explode(F.sequence("_own", "_end", F.lit(span)))))
+    to = F.least(F.col("_from") + F.lit(span - width), F.col("_end"))
+    buckets = spans.withColumn("_at", F.explode(F.sequence("_from", to, F.lit(width))))
+    return buckets.select(*keys, F.timestamp_micros("_at").alias("bucket"), *[
+        F.when(F.col("_at") == F.col("_own"), F.col(m)).otherwise(F.lit(0).cast(series.schema[m].dataType)).alias(m)
+        for m in METRICS])
 
 
-# Buckets per span when a series without keys is spread over tasks (a day of minutes).
+# Buckets per span when a gap or a series without keys is cut up (a day of minutes).
 SPAN_BUCKETS = 1440
 
 
@@ -145,17 +140,15 @@ def with_next(df: DataFrame, keys: Sequence[str], order_us: Column, value: Colum
     keys = list(keys)
     if keys:
         return df.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(order_us)))
-    binned = df.withColumn("_span", F.floor(order_us / F.lit(span_us))).withColumn("_order", order_us)
-    local = binned.withColumn(name, F.lead(value).over(Window.partitionBy("_span").orderBy("_order")))
-    firsts = binned.groupBy("_span").agg(F.min_by(value, F.col("_order")).alias("_first"))
-    following = firsts.select("_span", F.lead("_first").over(Window.orderBy("_span")).alias("_following"))
-    joined = local.join(following, "_span")
-    return joined.withColumn(name, F.coalesce(name, "_following")).drop("_span", "_order", "_following")
-
-
-def real_type(series: DataFrame) -> T.StructType:
-    """Struct type of one series row: bucket and the four metrics."""
-    return T.StructType([series.schema["bucket"]] + [series.schema[m] for m in METRICS])
+    binned = (df.withColumn("_span", F.floor(order_us / F.lit(span_us))).withColumn("_order", order_us)
+                .withColumn("_value", value))
+    local = binned.withColumn(name, F.lead("_value").over(Window.partitionBy("_span").orderBy("_order")))
+    # Whole rows, so that both uses of ``df`` read the same columns and Spark computes it once.
+    firsts = binned.groupBy("_span").agg(F.min_by(F.struct(*binned.columns), F.col("_order")).alias("_first"))
+    following = firsts.select("_span", F.lead("_first._value").over(Window.orderBy("_span")).alias("_following"))
+    # An inner join would filter one of the two uses, and Spark would compute both.
+    joined = local.join(following, "_span", "left")
+    return joined.withColumn(name, F.coalesce(name, "_following")).drop("_span", "_order", "_value", "_following")
 
 
 def channel_breakdown(events: DataFrame, by: str = "channel", keys: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,19 +20,6 @@ INSTRUCTION = (
 )
 POINTS = 30
 MAX_CHARS = 6000
-# Top-level parts of a snapshot body, in the order they are written back.
-BODY_FIELDS = ["kpis", "timeseries", "byChannel", "alerts", "summary"]
-
-
-def _raw(body: Column, field: str) -> Column:
-    return F.get_json_object(body, f"$.{field}")
-
-
-def _json_string(value: Column) -> Column:
-    """JSON text of a string value (quoted and escaped), 'null' for null."""
-    as_array = F.to_json(F.array(value))
-    return F.when(value.isNull(), F.lit("null")).otherwise(
-        F.substring(as_array, F.lit(2), F.length(as_array) - 2))
 
 
 def summary_context(snapshots: DataFrame, points: int = POINTS, max_chars: int = MAX_CHARS,
@@ -40,29 +27,17 @@ def summary_context(snapshots: DataFrame, points: int = POINTS, max_chars: int =
     """Capped context per snapshot whose body parses: instruction + JSON of the trimmed body.
 
     The series keeps its last ``points`` elements (all if fewer, [] if
-    missing); other parts are copied as they are stored. The JSON text is cut
+    missing or no list); all other parts keep their values. The JSON text is cut
     to ``max_chars`` characters, possibly mid-token.
     """
-    body = F.col("body")
-    keys = F.json_object_keys(body)
-    raw_points = F.coalesce(F.from_json(_raw(body, "timeseries"), "array<string>"), F.array().cast("array<string>"))
-    n = F.size(raw_points)
-    kept = F.slice(raw_points, F.greatest(n - F.lit(points - 1), F.lit(1)), points)
-    parts = []
-    for field in BODY_FIELDS:
-        if field == "timeseries":
-            text = F.concat(F.lit('"timeseries": ['), F.array_join(kept, ", "), F.lit("]"))
-            parts.append(text)
-            continue
-        if field == "summary":
-            value = _json_string(_raw(body, field))
-        else:
-            value = F.coalesce(_raw(body, field), F.lit("null"))
-        parts.append(F.when(F.array_contains(keys, field), F.concat(F.lit(f'"{field}": '), value)))
-    text = F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))
-    return (snapshots.where(keys.isNotNull())
-                     .select(*SNAPSHOT_KEYS, F.size(kept).cast("int").alias("points"),
-                             F.concat(F.lit(instruction), F.substring(text, 1, max_chars)).alias("context")))
+    whole = snapshots.withColumn("_body", F.try_parse_json("body")).where(F.schema_of_variant("_body").startswith("OBJECT"))
+    series = F.coalesce(F.try_variant_get("_body", "$.timeseries", "array<variant>"), F.array().cast("array<variant>"))
+    kept = F.slice(series, F.greatest(F.size(series) - F.lit(points - 1), F.lit(1)), points)
+    others = F.map_filter(F.try_variant_get("_body", "$", "map<string,variant>"), lambda name, _: name != "timeseries")
+    trimmed = F.map_concat(others, F.create_map(F.lit("timeseries"), F.to_variant_object(kept)))
+    text = F.to_json(trimmed, {"ignoreNullFields": "false"})
+    return whole.select(*SNAPSHOT_KEYS, F.size(kept).cast("int").alias("points"),
+                        F.concat(F.lit(instruction), F.substring(text, 1, max_chars)).alias("context"))
 
 
 def _apply(fn: Callable[[str], str | None]):

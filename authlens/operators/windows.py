@@ -43,6 +43,14 @@ def instant_buckets(instants: DataFrame, lookback="60 minutes", bucket="1 minute
                        F.timestamp_micros("_b").alias("bucket"), full.alias("full"))
 
 
+def _within_reach(events: DataFrame, instants: DataFrame, look: int) -> tuple[DataFrame, int]:
+    """``events`` that any window can hold, a range that the scan can use, and the number of instants."""
+    n, first, last = instants.agg(F.count("as_of"), F.min(F.unix_micros("as_of")), F.max(F.unix_micros("as_of"))).first()
+    if not n:
+        return events.where(F.lit(False)), 0
+    return events.where(F.col("ts").between(F.timestamp_micros(F.lit(first - look)), F.timestamp_micros(F.lit(last)))), n
+
+
 def window_totals(events: DataFrame, instants: DataFrame, lookback="60 minutes",
                   bucket="1 minute", keys: Sequence[str] = ()) -> DataFrame:
     """Totals per (instant_id, as_of, keys, bucket) over each instant's trailing window.
@@ -53,9 +61,9 @@ def window_totals(events: DataFrame, instants: DataFrame, lookback="60 minutes",
     keys = list(keys)
     width = micros(bucket)
     ib = instant_buckets(instants, lookback, bucket)
+    events, n_instants = _within_reach(events, instants, micros(lookback))
     per_bucket = bucket_totals(events, bucket, keys)
     # Each window touches at most lookback / width + 2 buckets, two of them edges.
-    n_instants = instants.count()
     per_window = micros(lookback) // width + 2
 
     inner = broadcast_within(ib.where("full").select("instant_id", "as_of", "bucket"), n_instants * per_window)
@@ -94,7 +102,8 @@ def evaluation_windows(events: DataFrame, instants: DataFrame, lookback="60 minu
         "instant_id", "as_of", lo.alias("_lo"), hi.alias("_hi"),
         F.explode(F.sequence(F.floor(lo / F.lit(look)), F.floor(hi / F.lit(look)))).alias("_bin"))
     # A window of one lookback overlaps at most two lookback-sized bins.
-    bins = broadcast_within(bins, 2 * instants.count())
+    events, n_instants = _within_reach(events, instants, look)
+    bins = broadcast_within(bins, 2 * n_instants)
     ev = events.withColumn("_bin", F.floor(F.unix_micros("ts") / F.lit(look)))
     pairs = ev.join(bins, "_bin").where(
         (F.unix_micros("ts") >= F.col("_lo")) & (F.unix_micros("ts") <= F.col("_hi")))

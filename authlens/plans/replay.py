@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from authlens.operators import alerts as al
 from authlens.operators import series as se
+from authlens.operators.incidents import threshold_sweep
 from authlens.operators.replay import spike_history
 from authlens.operators.scoring import isolation_scores as score_series
 from authlens.operators.snapshot import assemble_snapshots
@@ -26,6 +27,8 @@ BUCKET = "1 minute"
 # Default replay period of the every-minute history: June 2025.
 PERIOD_START = "2025-06-01T00:01:00Z"
 PERIOD_END = "2025-07-01T00:00:00Z"
+# Thresholds to compare: failure rates in percent, and attempts in the newest minute.
+RATES_PCT, MIN_ATTEMPTS = (20, 30, 40, 50, 60, 70, 80), (10, 20, 30, 50)
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -102,7 +105,12 @@ def anomaly_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules replayed at every instant, rule alert first (not stored)."""
-    totals, _ = instant_totals(spark, data_dir)
+    return instant_alerts(*_inputs(spark, data_dir))
+
+
+def instant_alerts(events: DataFrame, instants: DataFrame) -> DataFrame:
+    """Alerts of both rules at each of ``instants``, from distinct ``events``."""
+    totals = window_totals(events, instants, LOOKBACK, BUCKET)
     kpis = _kpis(totals, INSTANT_KEYS)
     rule = al.fail_rate_alerts(kpis, "as_of", ["instant_id"])
     series = _series(totals, INSTANT_KEYS)
@@ -163,6 +171,14 @@ def fail_rate_alert_history(spark: SparkSession, data_dir: str, start=PERIOD_STA
     return spike_history(events, start, end, keys, LOOKBACK, BUCKET)
 
 
+def alert_threshold_sweep(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END,
+                          rates_pct=RATES_PCT, min_attempts=MIN_ATTEMPTS) -> DataFrame:
+    """Alerts and notifications of the period under each pair of spike thresholds."""
+    prepare(spark)
+    events = se.distinct_events(read_table(spark, data_dir, "login_events"))
+    return threshold_sweep(events, start, end, rates_pct, min_attempts)
+
+
 def fail_rate_alert_history_by_channel(spark: SparkSession, data_dir: str, start=PERIOD_START,
                                        end=PERIOD_END) -> DataFrame:
     """The spike rule replayed per channel at every whole minute of the period."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators import alerts as al
+from authlens.operators import incidents
 from authlens.operators import notify as nt
 from authlens.operators import stored as st
 from authlens.operators import summaries as sm
@@ -102,6 +103,11 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.alert_feed(_alerts(spark, data_dir))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monitor's alerts as incidents for the on-call review."""
+    return incidents.alert_incidents(_alerts(spark, data_dir))
+
+
 def enrich_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raised alert with the KPIs and summary of its evaluation."""
     return nt.enrich_alerts(_alerts(spark, data_dir), _snapshots(spark, data_dir))

@@ -11,15 +11,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authlens.operators.series import distinct_events
+from authlens.plans import ingest
 from authlens.plans.monitor import DEFAULT_AS_OF
+from authlens.plans.replay import instant_alerts
 from authlens.session import job_dir, prepare
 from authlens.sources.event_log import read_event_log
+from authlens.sources.sinks import BATCH_COLUMN
 from authlens.sources.tables import read_stream, read_table
 from authlens.streaming.buckets import current_buckets, run_bucket_metrics
 from authlens.streaming.ingest import ingest_stream
-from authlens.streaming.monitor import SNAPSHOT_DIR, monitor_stream
+from authlens.streaming.monitor import SNAPSHOT_DIR, monitor_stream, poll_stream
 from authlens.streaming.notify import notify_stream, suppress_to_table
 
+POLL_ALERTS = ("poll_id long, as_of timestamp, rule_order int, id string, time timestamp, "
+               "severity string, type string, message string")
+
 
 def _folders(spark: SparkSession, name: str, folder: str | None):
     root = folder or job_dir(spark, name)
@@ -34,6 +41,18 @@ def stream_ingest_attempts(spark: SparkSession, data_dir: str, folder: str | Non
     return read_event_log(spark, log)
 
 
+def shared_event_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Migrate stored and legacy events into the log that the request stream fills; returns the whole log."""
+    prepare(spark)
+    log, checkpoint = _folders(spark, "shared-log", folder)
+    attempts = read_stream(spark, data_dir, "login_attempts")
+    ingest_stream(attempts, log, checkpoint).awaitTermination()
+    ingest.append_events(spark, data_dir, log)
+    ingest.load_legacy_log(spark, data_dir, log)
+    ingest_stream(attempts, log, checkpoint).awaitTermination()
+    return read_event_log(spark, log)
+
+
 def stream_bucket_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-minute metrics kept current from the event stream; returns the buckets after draining."""
     prepare(spark)
@@ -59,6 +78,19 @@ def stream_monitor(spark: SparkSession, data_dir: str, folder: str | None = None
     return spark.read.parquet(os.path.join(out, SNAPSHOT_DIR))
 
 
+def stream_monitor_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Alerts of both rules at every poll of the poll stream; returns the alerts table after draining."""
+    prepare(spark)
+    out, checkpoint = _folders(spark, "stream-alerts", folder)
+
+    def evaluate(polls: DataFrame) -> DataFrame:
+        events = distinct_events(read_table(polls.sparkSession, data_dir, "login_events"))
+        return instant_alerts(events, polls.withColumnRenamed("poll_id", "instant_id")).withColumnRenamed("instant_id", "poll_id")
+
+    poll_stream(read_stream(spark, data_dir, "monitor_polls"), evaluate, out, checkpoint).awaitTermination()
+    return spark.read.schema(POLL_ALERTS).parquet(out).drop(BATCH_COLUMN)
+
+
 def stream_suppress_repeats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Accepted alerts of the alert stream; returns the accepted table after draining."""
     prepare(spark)

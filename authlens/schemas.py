@@ -71,6 +71,9 @@ EVAL_INSTANTS = T.StructType([
     T.StructField("as_of", T.TimestampType()),
 ])
 
+# Requests of dashboards to evaluate the log.
+MONITOR_POLLS = T.StructType([T.StructField("poll_id", T.LongType()), T.StructField("as_of", T.TimestampType())])
+
 TABLES = {
     "login_events": LOGIN_EVENTS,
     "legacy_login_events": LEGACY_LOGIN_EVENTS,
@@ -78,6 +81,7 @@ TABLES = {
     "metric_snapshots": METRIC_SNAPSHOTS,
     "alert_history": ALERT_HISTORY,
     "eval_instants": EVAL_INSTANTS,
+    "monitor_polls": MONITOR_POLLS,
 }
 
 # Parsed form of a stored snapshot body (the monitor's JSON response).

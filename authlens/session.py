@@ -13,10 +13,11 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC session time and adaptive execution."""
+    """Pin the settings every job relies on: UTC session time, adaptive execution, the last of repeated JSON keys."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
@@ -22,11 +21,10 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own ``batch_id`` partition, replacing an earlier attempt.
 
     Used from ``foreachBatch``: a batch retried after a failure overwrites
-    its partition instead of appending its rows a second time.
+    its partition instead of appending its rows a second time, also when it
+    has no rows any more.
     """
-    (rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(path))
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

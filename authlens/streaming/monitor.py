@@ -55,3 +55,13 @@ def monitor_stream(events: DataFrame, read_log, out: str, checkpoint: str,
          .foreachBatch(monitor_batches(spark, read_log, out, lookback, clock)))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
     return q.start()
+
+
+def poll_stream(polls: DataFrame, evaluate: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Start a stream that stores what ``evaluate`` returns for each batch of ``polls``, once also when retried."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(evaluate(batch), out, batch_id)
+
+    q = polls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")).start()

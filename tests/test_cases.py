@@ -15,6 +15,7 @@ from authlens.operators import notify as nt
 from authlens.operators import series as se
 from authlens.operators import stored as st
 from authlens.operators import summaries as sm
+from authlens.session import prepare
 from tests.build import alerts, events, table, ts
 
 EMPTY_HASH = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
@@ -298,3 +299,26 @@ def test_gap_filling_without_keys_crosses_spans(spark):
                    .select("k", "bucket", *se.METRICS).collect())
     assert plain == keyed and len(plain) == 9001
     assert sum(r[1] for r in plain) == len(minutes)
+
+
+def test_context_keeps_every_field_and_character(spark):
+    body = {"kpis": {"failRate": 62.5}, "region": {"name": "south", "ids": [1, None]}, "summary": "line\u2028 [end]\"",
+            "timeseries": [{"ts": str(i), "attempts": i} for i in range(45)]}
+    texts = [json.dumps(body), '{"a": 1, "a": 2}', "[]", '{"a": 1', None]
+    rows = spark.createDataFrame([(i, "m", None, t) for i, t in enumerate(texts)],
+                                 "snapshot_id long, monitor string, as_of timestamp, body string")
+    prepare(spark)
+    got = {r.snapshot_id: r for r in sm.summary_context(rows, instruction="").collect()}
+    assert set(got) == {0, 1} and got[0].points == 30
+    assert json.loads(got[0].context) == {**body, "timeseries": body["timeseries"][-30:]}
+    assert json.loads(got[1].context) == {"a": 2, "timeseries": []}
+
+
+def test_steady_alerts_and_long_gaps_make_no_long_rows(spark):
+    minutes = spark.range(300_000).select(F.timestamp_seconds(F.col("id") * 60).alias("as_of"), F.col("id").cast("string").alias("alert_id"))
+    steady = minutes.select("*", F.lit("m").alias("monitor"), *[F.lit("x").alias(c) for c in ("time", "severity", "type", "message")])
+    assert nt.suppress_repeats(steady).count() == 100_000  # every third minute
+    ends = spark.sql("""select timestamp_seconds(minute * 60) bucket, 1L attempts, 0L failures, 0D latency_ms, 0D fail_rate
+                        from values (0), (26000000) as t(minute)""")
+    filled = se.fill_gaps(ends)
+    assert filled.agg(F.count("*"), F.sum("attempts")).first() == (26_000_001, 2)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from authlens.plans import ingest, monitor, oracle, replay, reports
+from authlens.plans import ingest, monitor, oracle, replay, reports, streams
 from authlens.session import job_dir
 from tests.support import compare, duck
 
@@ -47,8 +47,10 @@ JOBS = {
     "attach_summaries": reports.attach_summaries,
     "latest_snapshots": reports.latest_snapshots,
     "alert_feed": reports.alert_feed,
+    "alert_incidents": reports.alert_incidents,
     "enrich_alerts": reports.enrich_alerts,
     "suppress_repeats": reports.suppress_repeats,
+    "shared_event_log": streams.shared_event_log,
 }
 
 
@@ -66,7 +68,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
 
 
 @pytest.mark.parametrize("name", ["trailing_series", "fail_rate_alert_history", "kpi_history",
-                                  "suppress_repeats", "enrich_alerts", "unnest_snapshot_series"])
+                                  "suppress_repeats", "alert_incidents", "enrich_alerts", "unnest_snapshot_series"])
 def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
     got = [tuple(r) for r in JOBS[name](spark, sf001).collect()]
     want = duck(sf001).execute(oracle.reference_sql(name)).fetchall()

@@ -13,6 +13,8 @@ from authlens.operators.alerts import fail_rate_alerts
 from authlens.operators import series as se
 from authlens.operators.replay import spike_history
 from authlens.operators.windows import INSTANT_KEYS, drop_keys, evaluation_windows, window_totals
+from authlens.plans import replay
+from authlens.sources.tables import read_table
 from tests.build import events, table, ts
 
 
@@ -81,3 +83,17 @@ def test_spike_replay_equals_brute_force(spark, start):
     kpis = se.latest_kpis(se.finish_metrics(totals, INSTANT_KEYS), INSTANT_KEYS)
     slow = {r.as_of: r.message for r in fail_rate_alerts(kpis, "as_of", ["instant_id"]).collect()}
     assert fast == slow and len(fast) >= 20
+
+
+def test_threshold_sweep_counts_what_each_setting_raises(spark, sf0001):
+    swept = {(r.rate_pct, r.min_attempts): (r.alerts, r.notifications)
+             for r in replay.alert_threshold_sweep(spark, sf0001).collect()}
+    assert len(swept) == 28
+    events = se.distinct_events(read_table(spark, sf0001, "login_events"))
+    for rate, least in [(20, 10), (40, 30), (80, 50)]:
+        raised = spike_history(events, replay.PERIOD_START, replay.PERIOD_END, rate=rate / 100, min_attempts=least).collect()
+        last, sent = {}, 0
+        for alert in sorted(raised, key=lambda r: r.as_of):
+            if alert.message not in last or (alert.as_of - last[alert.message]).total_seconds() >= 180:
+                last[alert.message], sent = alert.as_of, sent + 1
+        assert swept[rate, least] == (len(raised), sent)

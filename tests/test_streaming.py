@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from authlens.operators import series as se
 from authlens.session import job_dir
 from authlens.sources.event_log import read_event_log
+from authlens.sources.sinks import write_batch
 from authlens.sources.tables import read_stream, read_table
 from authlens.streaming.buckets import current_buckets, run_bucket_metrics
 from authlens.streaming.ingest import ingest_stream
 from authlens.streaming.notify import notify_stream, suppress_to_table
-from authlens.plans import reports
+from authlens.plans import reports, streams
 from tests.support import compare
 
 
@@ -25,7 +26,9 @@ def _split_table(src_dir, name, parts, dest, sort_by=None):
     os.makedirs(folder)
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # file streams go by this time; equal times have no order
     return dest
 
 
@@ -195,3 +198,22 @@ def test_plain_summaries_are_stored(spark, sf0001):
     assert any(r.summary for r in rows) and all(r.summary is None for r in rows if r.body is None)
     assert plain_summary('{"kpis": null, "alerts": [{"message": "m", "severity": null}]}') == \
         "0 attempts, 0 failures, 1 alerts\n- m ()"
+
+
+def test_retried_batch_without_rows_clears_its_earlier_rows(spark, tmp_path):
+    write_batch(spark.range(3), str(tmp_path / "t"), 7)
+    write_batch(spark.range(2), str(tmp_path / "t"), 8)
+    write_batch(spark.range(0), str(tmp_path / "t"), 7)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "t")).orderBy("id").collect()] == [(0, 8), (1, 8)]
+
+
+def test_poll_alerts_resume_after_a_stop(spark, sf0001, tmp_path):
+    """Polls that arrive after a stop are evaluated on restart, as one job would have."""
+    data = tmp_path / "data"
+    polls = read_table(spark, sf0001, "monitor_polls")
+    read_table(spark, sf0001, "login_events").write.parquet(str(data / "login_events.parquet"))
+    for part in (0, 1):
+        polls.where(F.col("poll_id") % 2 == part).coalesce(1).write.mode("append").parquet(str(data / "monitor_polls.parquet"))
+        got = streams.stream_monitor_alerts(spark, str(data), folder=str(tmp_path / "job"))
+    want = streams.stream_monitor_alerts(spark, sf0001)
+    assert want.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
