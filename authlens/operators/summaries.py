@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from authlens.operators.stored import SNAPSHOT_KEYS
 
@@ -40,20 +40,23 @@ def summary_context(snapshots: DataFrame, points: int = POINTS, max_chars: int =
                         F.concat(F.lit(instruction), F.substring(text, 1, max_chars)).alias("context"))
 
 
-def _apply(fn: Callable[[str], str | None]):
-    def run(batches):
-        for frame in batches:
-            out = []
-            for text in frame["context"]:
-                try:
-                    value = fn(text) if text is not None else None
-                except Exception:
-                    value = None
-                out.append(value.strip() if isinstance(value, str) else None)
-            frame = frame.drop(columns=["context"])
-            frame["summary"] = out
-            yield frame
-    return run
+def summary_of(text: Column, fn: Callable[[str], str | None] | None = None) -> Column:
+    """What ``fn`` makes of each text, stripped; null without a function, on an error or for a null text."""
+    if fn is None:
+        return F.lit(None).cast("string")
+
+    def summarized(value: str | None) -> str | None:
+        try:
+            found = fn(value) if value is not None else None
+        except Exception:
+            return None
+        return found.strip() if isinstance(found, str) else None
+
+    @F.pandas_udf("string")
+    def summarize(texts: pd.Series) -> pd.Series:
+        return pd.Series([summarized(t) for t in texts], dtype=object)
+
+    return summarize(text)
 
 
 def attach_summaries(contexts: DataFrame, fn: Callable[[str], str | None] | None = None,
@@ -64,11 +67,7 @@ def attach_summaries(contexts: DataFrame, fn: Callable[[str], str | None] | None
     or a null answer gives a null summary; rows are never dropped. ``keep``
     lists the columns carried through (the snapshot keys by default).
     """
-    keep = list(keep or SNAPSHOT_KEYS)
-    if fn is None:
-        return contexts.select(*keep, F.lit(None).cast("string").alias("summary"))
-    schema = T.StructType([contexts.schema[c] for c in keep] + [T.StructField("summary", T.StringType())])
-    return contexts.select(*keep, "context").mapInPandas(_apply(fn), schema)
+    return contexts.select(*(keep or SNAPSHOT_KEYS), summary_of(F.col("context"), fn).alias("summary"))
 
 
 def plain_summary(body: str) -> str | None:

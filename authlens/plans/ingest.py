@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from authlens.operators import ingest as ig
 from authlens.operators import legacy as lg
 from authlens.operators import series as se
+from authlens.plans.monitor import DEFAULT_AS_OF
 from authlens.session import job_dir, prepare
 from authlens.sources import event_log
 from authlens.sources.tables import read_table
@@ -51,10 +52,15 @@ def append_events(spark: SparkSession, data_dir: str, log: str | None = None) ->
     return event_log.read_event_log(spark, path)
 
 
-def recent_events(spark: SparkSession, log: str, as_of, lookback="60 minutes") -> DataFrame:
-    """Events of the trailing window, each id once, scanned from the partitioned log at ``log``."""
+def recent_events(spark: SparkSession, data_dir: str, log: str | None = None, as_of=DEFAULT_AS_OF,
+                  lookback="60 minutes") -> DataFrame:
+    """Events of the trailing window, each id once, scanned from the date-partitioned log at ``log``.
+
+    Without a log, one is first built from the login events.
+    """
     prepare(spark)
-    return event_log.recent_events(event_log.read_event_log(spark, log), as_of, lookback)
+    events = event_log.read_event_log(spark, log) if log else append_events(spark, data_dir)
+    return event_log.recent_events(events, as_of, lookback)
 
 
 def _legacy(spark: SparkSession, data_dir: str) -> DataFrame:

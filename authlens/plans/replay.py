@@ -136,19 +136,24 @@ def alert_replay(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return read_back(spark, path)
 
 
-def _replayed_snapshots(spark, data_dir, keys, frame: bool) -> DataFrame:
-    totals, instants = channel_totals(spark, data_dir)
-    series_totals = totals if "channel" in keys else drop_keys(totals, keys)
+def instant_snapshots(events: DataFrame, instants: DataFrame, by_channel: bool = False) -> DataFrame:
+    """The snapshot at each of ``instants``, from distinct ``events``; empty windows included.
+
+    With ``by_channel`` each channel is its own series, with a row where it has an event.
+    """
+    keys = INSTANT_KEYS + ["channel"] if by_channel else INSTANT_KEYS
+    totals = window_totals(events, instants, LOOKBACK, BUCKET, ["channel"])
+    series_totals = totals if by_channel else drop_keys(totals, keys)
     scored = score_series(_series(series_totals, keys), keys)
     channels = se.breakdown_from_totals(totals, "channel", INSTANT_KEYS)
-    if "channel" in keys:
+    if by_channel:
         channels = channels.select(*keys, "channel", "attempts", "failures", "fail_rate")
-    return assemble_snapshots(scored, channels, keys, "as_of", frame=instants if frame else None)
+    return assemble_snapshots(scored, channels, keys, "as_of", frame=None if by_channel else instants)
 
 
 def replay_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship snapshot at every instant, empty windows included (not stored)."""
-    return _replayed_snapshots(spark, data_dir, INSTANT_KEYS, frame=True)
+    return instant_snapshots(*_inputs(spark, data_dir))
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -160,7 +165,7 @@ def replay_snapshots(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def replay_channel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel snapshots at every instant where the channel has an event."""
-    return _replayed_snapshots(spark, data_dir, INSTANT_KEYS + ["channel"], frame=False)
+    return instant_snapshots(*_inputs(spark, data_dir), by_channel=True)
 
 
 def fail_rate_alert_history(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END,

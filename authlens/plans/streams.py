@@ -8,22 +8,28 @@ resumes from the checkpoint instead of starting over.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlens.operators.series import distinct_events
+from authlens.operators.snapshot import snapshot_body
+from authlens.operators.summaries import plain_summary, summary_of
 from authlens.plans import ingest
 from authlens.plans.monitor import DEFAULT_AS_OF
-from authlens.plans.replay import instant_alerts
+from authlens.plans.replay import instant_alerts, instant_snapshots
 from authlens.session import job_dir, prepare
 from authlens.sources.event_log import read_event_log
 from authlens.sources.sinks import BATCH_COLUMN
 from authlens.sources.tables import read_stream, read_table
 from authlens.streaming.buckets import current_buckets, run_bucket_metrics
 from authlens.streaming.ingest import ingest_stream
-from authlens.streaming.monitor import SNAPSHOT_DIR, monitor_stream, poll_stream
-from authlens.streaming.notify import notify_stream, suppress_to_table
+from authlens.streaming.monitor import SNAPSHOT_DIR, monitor_stream, outbox_stream, poll_stream
+from authlens.streaming.notify import OUTBOX_DIR, notify_stream, suppress_to_table
 
+# Name under which the monitor raises alerts.
+MONITOR = "auth-gw-main"
 POLL_ALERTS = ("poll_id long, as_of timestamp, rule_order int, id string, time timestamp, "
                "severity string, type string, message string")
 
@@ -33,6 +39,10 @@ def _folders(spark: SparkSession, name: str, folder: str | None):
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
+def _events(batch: DataFrame, data_dir: str) -> DataFrame:
+    return distinct_events(read_table(batch.sparkSession, data_dir, "login_events"))
+
+
 def stream_ingest_attempts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest the request stream into an event log; returns the log after draining."""
     prepare(spark)
@@ -84,13 +94,43 @@ def stream_monitor_alerts(spark: SparkSession, data_dir: str, folder: str | None
     out, checkpoint = _folders(spark, "stream-alerts", folder)
 
     def evaluate(polls: DataFrame) -> DataFrame:
-        events = distinct_events(read_table(polls.sparkSession, data_dir, "login_events"))
-        return instant_alerts(events, polls.withColumnRenamed("poll_id", "instant_id")).withColumnRenamed("instant_id", "poll_id")
+        return instant_alerts(_events(polls, data_dir), polls.withColumnRenamed("poll_id", "instant_id")).withColumnRenamed("instant_id", "poll_id")
 
     poll_stream(read_stream(spark, data_dir, "monitor_polls"), evaluate, out, checkpoint).awaitTermination()
     return spark.read.schema(POLL_ALERTS).parquet(out).drop(BATCH_COLUMN)
 
 
+def stream_monitor_to_outbox(spark: SparkSession, data_dir: str, folder: str | None = None,
+                             monitor: str = MONITOR, fn: Callable[[str], str | None] | None = plain_summary) -> DataFrame:
+    """The whole monitor as one stream: evaluate at every poll, summarize, suppress repeats; returns the outbox."""
+    prepare(spark)
+    out, checkpoint = _folders(spark, "stream-monitor-outbox", folder)
+
+    def evaluate(polls: DataFrame) -> DataFrame:
+        found = instant_snapshots(_events(polls, data_dir), polls.withColumnRenamed("poll_id", "instant_id"))
+        return found.withColumn("summary", summary_of(snapshot_body(), fn)).select(
+            F.col("instant_id").alias("snapshot_id"), F.lit(monitor).alias("monitor"), "as_of",
+            snapshot_body(F.col("summary")).alias("body"))
+
+    outbox_stream(read_stream(spark, data_dir, "monitor_polls"), evaluate, out, checkpoint).awaitTermination()
+    return spark.read.parquet(os.path.join(out, OUTBOX_DIR)).drop(BATCH_COLUMN)
+
+
+def stream_channel_monitor(spark: SparkSession, data_dir: str, folder: str | None = None,
+                           fn: Callable[[str], str | None] | None = plain_summary) -> DataFrame:
+    """A summarized snapshot of every channel at every poll of the poll stream; returns the snapshots table."""
+    prepare(spark)
+    out, checkpoint = _folders(spark, "stream-channels", folder)
+
+    def evaluate(polls: DataFrame) -> DataFrame:
+        instants = polls.withColumnRenamed("poll_id", "instant_id")
+        found = instant_snapshots(_events(polls, data_dir), instants, by_channel=True)
+        return found.withColumnRenamed("instant_id", "poll_id").withColumn("summary", summary_of(snapshot_body(), fn))
+
+    poll_stream(read_stream(spark, data_dir, "monitor_polls"), evaluate, out, checkpoint).awaitTermination()
+    return spark.read.parquet(out).drop(BATCH_COLUMN)
+
+
 def stream_suppress_repeats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Accepted alerts of the alert stream; returns the accepted table after draining."""
     prepare(spark)

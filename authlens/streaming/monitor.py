@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.evaluation import snapshot
+from authlens.operators.notify import TTL_SECONDS
 from authlens.operators.snapshot import snapshot_body
-from authlens.sources.sinks import append_table, write_batch
+from authlens.operators.stored import unnest_alerts
+from authlens.schemas import METRIC_SNAPSHOTS
+from authlens.sources.sinks import BATCH_COLUMN, append_table, write_batch
+from authlens.streaming.notify import write_notifications
 
 SNAPSHOT_DIR, ALERT_DIR, CLOCK_DIR = "snapshots", "alerts", "trigger-times"
 
@@ -65,3 +69,20 @@ def poll_stream(polls: DataFrame, evaluate: Callable[[DataFrame], DataFrame], ou
 
     q = polls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")).start()
+
+
+def outbox_stream(polls: DataFrame, evaluate: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                  ttl: int = TTL_SECONDS, available_now: bool = True) -> StreamingQuery:
+    """Start the whole monitor: store a snapshot for each poll, then notify of the alerts in it.
+
+    ``evaluate`` returns the stored form of a batch's snapshots, summaries
+    included. Alerts are read from what was stored, so a notification always
+    tells what its snapshot tells.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_batch(evaluate(batch), f"{out}/{SNAPSHOT_DIR}", batch_id)
+        snapshots = batch.sparkSession.read.schema(METRIC_SNAPSHOTS).parquet(f"{out}/{SNAPSHOT_DIR}/{BATCH_COLUMN}={batch_id}")
+        write_notifications(unnest_alerts(snapshots).withColumnRenamed("id", "alert_id"), snapshots, out, batch_id, ttl)
+
+    q = polls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    return (q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")).start()

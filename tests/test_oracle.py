@@ -16,6 +16,7 @@ JOBS = {
     "clean_legacy_events": ingest.clean_legacy_events,
     "load_legacy_log": ingest.load_legacy_log,
     "append_events": ingest.append_events,
+    "recent_events": ingest.recent_events,
     "legacy_bucket_metrics": ingest.legacy_bucket_metrics,
     "legacy_channel_breakdown": ingest.legacy_channel_breakdown,
     "trailing_series": monitor.trailing_series,
@@ -79,13 +80,10 @@ def test_job_matches_reference_sql_at_sf001(spark, sf001, name):
 def test_recent_events_prunes_partitions_and_matches(spark, sf001):
     log = job_dir(spark, "event-log")
     ingest.append_events(spark, sf001, log=log)
-    df = ingest.recent_events(spark, log, monitor.DEFAULT_AS_OF)
+    df = ingest.recent_events(spark, sf001, log)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_date" in plan
-    want = duck(sf001).execute("""
-        SELECT DISTINCT ON (id) * FROM login_events
-        WHERE ts BETWEEN TIMESTAMPTZ '2025-06-30 23:00:00+00' AND TIMESTAMPTZ '2025-07-01 00:00:00+00'
-    """).fetchall()
+    want = duck(sf001).execute(oracle.reference_sql("recent_events")).fetchall()
     assert want and compare([tuple(r) for r in df.collect()], want) == ""
 
 

@@ -217,3 +217,64 @@ def test_poll_alerts_resume_after_a_stop(spark, sf0001, tmp_path):
         got = streams.stream_monitor_alerts(spark, str(data), folder=str(tmp_path / "job"))
     want = streams.stream_monitor_alerts(spark, sf0001)
     assert want.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _poll_folder(spark, source, target):
+    """The login events of ``source``, and a way to add some of its polls as a later file of the stream."""
+    read_table(spark, source, "login_events").write.parquet(str(target / "login_events.parquet"))
+    polls = read_table(spark, source, "monitor_polls")
+    middle = polls.selectExpr("median(unix_micros(as_of))").first()[0]
+
+    def add(later):
+        part = polls.where((F.unix_micros("as_of") > middle) == F.lit(later))
+        part.coalesce(1).write.mode("append").parquet(str(target / "monitor_polls.parquet"))
+    return add
+
+
+def test_monitor_to_outbox_resumes_and_agrees_with_its_parts(spark, sf001, tmp_path):
+    from authlens.operators.notify import suppress_repeats
+    add = _poll_folder(spark, sf001, tmp_path / "data")
+    for later in (False, True):  # the second run resumes, with its suppression state
+        add(later)
+        got = streams.stream_monitor_to_outbox(spark, str(tmp_path / "data"), folder=str(tmp_path / "job"))
+    whole = streams.stream_monitor_to_outbox(spark, sf001)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+    raised = streams.stream_monitor_alerts(spark, sf001).select(
+        F.lit("auth-gw-main").alias("monitor"), "as_of", F.col("id").alias("alert_id"),
+        F.col("time").cast("string").alias("time"), "severity", "type", "message")
+    want = suppress_repeats(raised).select("dedup_key", "as_of", "alert_id").collect()
+    assert want and sorted(map(tuple, want)) == sorted(map(tuple, got.select("dedup_key", "as_of", "alert_id").collect()))
+    # Each message carries the summary of its own snapshot, which lists the alert.
+    assert all(f"- {r.message} ({r.severity})" in r.fallback_text and " attempts, " in r.payload for r in got.collect())
+
+
+def test_notifications_of_a_retried_batch_stay_the_same(spark, tmp_path):
+    from authlens import schemas
+    from authlens.streaming.notify import write_notifications
+    from tests.build import ts
+    out = str(tmp_path / "out")
+
+    def batch(number, *times):
+        rows = [(f"FR-{t}", "A", ts(f"2024-01-01 {t}"), t, "CRIT", "FAIL_RATE_SPIKE", "m") for t in times]
+        alerts = spark.createDataFrame(rows, schemas.ALERT_HISTORY)
+        snapshots = alerts.selectExpr("1L snapshot_id", "monitor", "as_of", "cast(null as string) body")
+        write_notifications(alerts, snapshots, out, number)
+    batch(0, "12:00:00", "12:02:59")
+    for _ in range(2):
+        batch(1, "12:02:59.999999", "12:03:00", "12:05:00")
+    batch(2)
+    batch(3, "12:05:59", "12:06:00")
+    got = spark.read.parquet(f"{out}/outbox").orderBy("as_of").collect()
+    assert [r.time for r in got] == ["12:00:00", "12:03:00", "12:06:00"]
+
+
+def test_channel_monitor_resumes_and_keeps_channels_apart(spark, sf0001, tmp_path):
+    add = _poll_folder(spark, sf0001, tmp_path / "data")
+    for later in (False, True):
+        add(later)
+        got = streams.stream_channel_monitor(spark, str(tmp_path / "data"), folder=str(tmp_path / "job"))
+    rows = sorted(map(repr, got.collect()))
+    assert rows and rows == sorted(map(repr, streams.stream_channel_monitor(spark, sf0001).collect()))
+    for r in got.collect():
+        assert [c.channel for c in r.by_channel] in ([r.channel], [])
+        assert r.summary.startswith(f"{r.kpis.attempts} attempts, {r.kpis.failures} failures, {len(r.alerts)} alerts")
