@@ -1,9 +1,8 @@
-"""Benchmark passages inside training documents: rare n-gram seeds, then local alignment."""
+"""Benchmark passages inside training documents: rare word pairs as seeds, then local alignment."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from authlens.llm.frames import free_name
 
 WORD = re.compile(r"\w+")
-# Words of a seed, and how many seeds in a row share one: the rarest of them.
-SEED_WORDS, SEED_WINDOW = 3, 3
+# A copy scores at least as much as so many words in a row.
+LEAST_WORDS = 3
 # Smith-Waterman scores of a word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Share of the best possible score from which a passage counts as a copy.
@@ -26,53 +25,80 @@ HITS = "array<struct<item:{item},similarity:double,first_word:int,last_word:int>
 
 
 class Benchmark:
-    """Test items as word numbers, with their n-grams and, once counted, their seeds."""
+    """Test items as word numbers, with the word pairs that lead to them.
 
-    def __init__(self, items: list[tuple[object, str]]):
+    Two matching words in a row of an alignment are close if at most one word
+    lies between them, in the item and in the text. Every other step costs two
+    penalties or more, so an alignment with score s has at least s / 2 - 1 close
+    steps. Texts with fewer hits than that hold no copy, however it was edited.
+    """
+
+    def __init__(self, items: list[tuple[object, str]], similarity: float = SIMILARITY):
         words = [(item, WORD.findall((text or "").lower())) for item, text in items]
-        words = [(item, w) for item, w in words if len(w) >= SEED_WORDS]
+        words = [(item, w) for item, w in words if len(w) >= LEAST_WORDS]
         self.vocabulary = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for _, ws in words for w in ws))}
         self.ids = [item for item, _ in words]
         self.items = [self.numbered(ws) for _, ws in words]
-        self.grams = np.unique(np.concatenate([self.hashed(x) for x in self.items] or [np.zeros(0, np.int64)]))
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
+        size = np.array([len(x) for x in self.items], np.int64)
+        self.least = np.maximum(np.ceil(MATCH * size * similarity - 1e-9).astype(np.int64), MATCH * LEAST_WORDS)
+        # Text words that a copy can span: all of the item's, and others while the score lasts.
+        self.span = np.maximum((MATCH + 1) * size - self.least, 1)
+        self._choose_seeds()
 
     def numbered(self, words: list[str]) -> np.ndarray:
         """Word numbers; 0 stands for every word that no item has."""
         get = self.vocabulary.get
         return np.fromiter((get(w, 0) for w in words), np.int64, len(words))
 
-    def hashed(self, words: np.ndarray) -> np.ndarray:
-        """A number for each n-gram of known words, -1 for others."""
-        size = max(0, len(words) - SEED_WORDS + 1)
-        value, known = np.zeros(size, np.int64), np.ones(size, bool)
-        for k in range(SEED_WORDS):
-            part = words[k:k + size]
-            value, known = (value * 0x9E3779B1 + part) & (2**62 - 1), known & (part > 0)
-        return np.where(known, value, -1)
-
-    def known_grams(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A text's word numbers, and places and numbers of n-grams that some item has."""
-        words = self.numbered(WORD.findall((text or "").lower()))
-        grams = self.hashed(words)
-        places = np.nonzero(grams >= 0)[0]
-        if len(places) and len(self.grams):
-            at = np.minimum(np.searchsorted(self.grams, grams[places]), len(self.grams) - 1)
-            places = places[self.grams[at] == grams[places]]
-        return words, places, grams[places]
-
-    def choose_seeds(self, frequency: dict[int, int]) -> None:
-        """Of every few neighbouring n-grams of an item, keep the one rarest in the documents.
-
-        The choice is relative, so a passage that very many documents copied
-        keeps its seeds too.
-        """
-        for i, item in enumerate(self.items):
-            grams = self.hashed(item).tolist()
-            rank = [(frequency.get(g, 0), k) for k, g in enumerate(grams)]
-            window = min(SEED_WINDOW, len(rank))
-            for k in sorted({min(rank[a:a + window])[1] for a in range(len(rank) - window + 1)}):
-                self.seeds.setdefault(grams[k], []).append((i, k))
+    def pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and numbers of the pairs of known words with at most one word between them."""
+        places, pairs = [], []
+        for step in (1, 2):
+            place = np.nonzero((words[:-step] > 0) & (words[step:] > 0))[0]
+            places.append(place)
+            pairs.append(words[place] * (len(self.vocabulary) + 1) + words[place + step])
+        return np.concatenate(places), np.concatenate(pairs)
+
+    def _choose_seeds(self) -> None:
+        """Leave out each item's most common pairs, up to half the hits that a copy has for certain."""
+        found = [self.pairs(x)[1] for x in self.items]
+        owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        pair, kind, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
+        key, times = np.unique(owner * len(pair) + kind, return_counts=True)
+        owner, kind = np.divmod(key, max(len(pair), 1))
+        order = np.lexsort((kind, -n[kind], owner))
+        owner, kind, times = owner[order], kind[order], times[order]
+        hits = -(-self.least // MATCH) - 1
+        first = np.searchsorted(owner, np.arange(len(found)))
+        before = np.concatenate(([0], np.cumsum(times)))
+        left_out = before[1:] - before[first[owner]] <= hits[owner] // 2
+        self.hits = hits - np.bincount(owner[left_out], times[left_out], len(found)).astype(np.int64)
+        order = np.argsort(kind[~left_out], kind="stable")
+        self.owners = owner[~left_out][order]
+        self.seeds, self.first, self.count = np.unique(kind[~left_out][order], return_index=True, return_counts=True)
+        self.seeds = pair[self.seeds]
+
+    def candidates(self, words: np.ndarray) -> dict[int, list[int]]:
+        """For each item that a text may hold, starts of stretches of two spans; every copy lies within one."""
+        places, pairs = self.pairs(words)
+        if not len(places) or not len(self.seeds):
+            return {}
+        at = np.minimum(np.searchsorted(self.seeds, pairs), len(self.seeds) - 1)
+        hit = self.seeds[at] == pairs
+        places, at = places[hit], at[hit]
+        count = self.count[at]
+        skipped = np.cumsum(count) - count
+        owner = self.owners[np.repeat(self.first[at] - skipped, count) + np.arange(count.sum())]
+        blocks = len(words) + 2
+        # A hit counts for the stretch that starts with its block and for the one before.
+        block, n = np.unique(owner * blocks + np.repeat(places, count) // self.span[owner] + 1, return_counts=True)
+        stretch, place = np.unique(np.concatenate([block, block - 1]), return_inverse=True)
+        owner, block = np.divmod(stretch, blocks)
+        enough = np.bincount(place, np.concatenate([n, n])) >= self.hits[owner]
+        found: dict[int, list[int]] = {}
+        for item, k in zip(owner[enough].tolist(), block[enough].tolist()):
+            found.setdefault(item, []).append((k - 1) * int(self.span[item]))
+        return found
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,48 +126,26 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return score, unit // 2 - (best & (unit - 1)), last - 1
 
 
-def _passages(benchmark: Benchmark, text: str | None, similarity: float) -> list[dict]:
+def _passages(benchmark: Benchmark, text: str | None) -> list[dict]:
     """The best copy of each item in one text, if similar enough."""
-    words, places, grams = benchmark.known_grams(text)
-    windows: dict[int, set[int]] = {}
-    for place, gram in zip(places.tolist(), grams.tolist()):
-        for item, offset in benchmark.seeds.get(gram, ()):
-            # Hits of one copy fall into one or two neighbouring windows.
-            size = len(benchmark.items[item])
-            windows.setdefault(item, set()).add(max(0, place - offset) // size)
+    words = benchmark.numbered(WORD.findall((text or "").lower()))
     found = []
-    for item, starts in windows.items():
-        size = len(benchmark.items[item])
-        padded = np.concatenate([np.zeros(size, np.int64), words, np.zeros(3 * size, np.int64)])
+    for item, starts in benchmark.candidates(words).items():
+        size, width = len(benchmark.items[item]), 2 * int(benchmark.span[item])
+        padded = np.concatenate([np.zeros(width, np.int64), words, np.zeros(width, np.int64)])
         best = (0, 0, 0)
-        ordered = sorted(starts)
-        rows = max(1, 2_000_000 // (4 * size))
-        for at in range(0, len(ordered), rows):
-            begin = np.array(ordered[at:at + rows]) * size  # one item length before the window
-            score, first, last = align(benchmark.items[item], padded[begin[:, None] + np.arange(4 * size)])
+        rows = max(1, 2_000_000 // width)
+        for at in range(0, len(starts), rows):
+            begin = np.array(starts[at:at + rows])
+            score, first, last = align(benchmark.items[item], padded[begin[:, None] + width + np.arange(width)])
             top = int(score.argmax())
-            best = max(best, (int(score[top]), int(begin[top] + first[top]) - size, int(begin[top] + last[top]) - size))
-        share = best[0] / (MATCH * size)
-        if share >= similarity:
-            found.append({"item": benchmark.ids[item], "similarity": share, "first_word": best[1], "last_word": best[2]})
+            best = max(best, (int(score[top]), int(begin[top] + first[top]), int(begin[top] + last[top])))
+        if best[0] >= benchmark.least[item]:
+            found.append({"item": benchmark.ids[item], "similarity": best[0] / (MATCH * size),
+                          "first_word": best[1], "last_word": best[2]})
     return sorted(found, key=lambda x: (-x["similarity"], str(x["item"])))
 
 
-def _frequencies(texts: DataFrame, benchmark: Benchmark) -> dict[int, int]:
-    """How often each of the benchmark's n-grams occurs in all documents."""
-    shared = texts.sparkSession.sparkContext.broadcast(benchmark)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(shared.value.known_grams(text.as_py())[2].tolist())
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.int64()), pa.array(list(seen.values()), pa.int64())],
-                                         names=["gram", "n"])
-
-    return dict(texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n")).collect())
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                   item_text: str = "text", output: str = "passages", similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with an array of the benchmark items that each text has a copy of.
@@ -149,7 +153,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
     An entry has the item, the alignment's share of the best possible score and
     the first and last matching word of the text (from 0; words are runs of
     letters, digits and underscores, in lower case). Edited copies count while
-    they reach ``similarity``. Null and empty texts hold no passage, items of
+    they reach ``similarity`` and the score of three words in a row. Null and empty texts hold no passage, items of
     under three words are never found, and repeated items are all reported. An
     input column named like ``output`` is replaced.
 
@@ -163,15 +167,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
     found: Column | None = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        searched = Benchmark([tuple(r) for r in rows.orderBy("item", "text").collect()])
-        searched.choose_seeds(_frequencies(docs.select(text_column), searched))
-        passages = _search(docs, searched, kind, similarity)(F.col(text_column))
+        searched = Benchmark([tuple(r) for r in rows.orderBy("item", "text").collect()], similarity)
+        passages = _search(docs, searched, kind)(F.col(text_column))
         found = passages if found is None else F.concat(found, passages)
     name = free_name(docs, "_passages")
     return docs.withColumn(name, found).drop(output).withColumnRenamed(name, output)
 
 
-def _search(docs: DataFrame, benchmark: Benchmark, kind: str, similarity: float):
+def _search(docs: DataFrame, benchmark: Benchmark, kind: str):
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)
     from pyspark.sql.pandas.types import to_arrow_type
     from pyspark.sql.types import _parse_datatype_string
@@ -180,6 +183,6 @@ def _search(docs: DataFrame, benchmark: Benchmark, kind: str, similarity: float)
     @F.arrow_udf(kind)
     def search(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pa.array([_passages(shared.value, t.as_py(), similarity) for t in batch], arrow)
+            yield pa.array([_passages(shared.value, t.as_py()) for t in batch], arrow)
 
     return search

@@ -146,6 +146,17 @@ def test_benchmark_copies_are_found_though_edited(spark, docs):
     assert decontaminate.find_passages(docs, tests.limit(0)).where("size(passages) > 0").count() == 0
 
 
+@pytest.mark.parametrize("every, replace", [(5, True), (4, False), (3, True), (1, False)])
+def test_copies_without_long_intact_runs_are_found(every, replace):
+    items = [(i, _text(200 + i, 15 + 3 * i)) for i in range(12)]
+    benchmark = decontaminate.Benchmark(items)
+    for item, text in items:
+        edited = [w for i, word in enumerate(text.split())
+                  for w in ((["changed"] if replace else [word, "added"]) if i % every == every - 1 else [word])]
+        found = decontaminate._passages(benchmark, f"{'before ' * 50}{' '.join(edited)}{' after' * 50}")
+        assert item in [p["item"] for p in found]
+
+
 def test_alignment_equals_the_plain_recurrence():
     rnd = random.Random(5)
     for _ in range(50):
