@@ -1,9 +1,9 @@
 """Language-model scores of documents by prediction by partial matching (PPM) over bytes.
 
-A trie of byte contexts counts which byte follows which context in the training
-texts. A context gives each byte it has seen a share of its probability and
-escapes with the rest to the next shorter context, where the bytes already seen
-are excluded.
+A table counts which byte follows which context in the training texts. A context
+gives each byte it has seen a share of its probability and escapes with the rest
+to the next shorter context, where the bytes already seen are excluded. The table
+grows with the texts: every context counts.
 """
 
 from __future__ import annotations
@@ -11,19 +11,21 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.frames import stored
 
 # Bytes of the longest context.
 ORDER = 5
-# Cells (contexts x distinct bytes) of a model, whatever the corpus: 4 + 4 bytes each on a worker.
-CELLS = 12_000_000
+# Most frequent longest contexts with a next byte that every worker holds. Others are looked up in a join.
+COMMON_CONTEXTS = 2_000_000
+# Bytes of text that are scored at once.
+PIECE = 4_000_000
 # Most frequent words whose counts every worker holds. Others are looked up in a join.
 COMMON_WORDS = 100_000
 # Stands before a text. It never occurs in UTF-8.
@@ -31,7 +33,6 @@ PAD = 0xFF
 END = b"\n"
 # Distinct words or contexts that a task counts before it passes them on.
 HELD = 1_000_000
-LANES = 4096
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -48,12 +49,13 @@ def stream(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of each byte with the ``ORDER`` bytes before it, packed into one number."""
-    size = len(data) - ORDER
-    packed = np.zeros(max(size, 0), np.int64)
+    """Places of all bytes but pads, and each with the ``ORDER`` bytes before it, packed into one number."""
+    size = max(len(data) - ORDER, 0)
+    packed = np.zeros(size, np.int64)
     for k in range(ORDER + 1):
         packed = (packed << 8) | data[k:k + size]
-    return np.unique(packed[(packed & 0xFF) != PAD], return_counts=True)
+    places = np.nonzero(data[ORDER:] != PAD)[0]
+    return places + ORDER, packed[places]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +76,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of ``_contexts``, added up over many batches before they leave the task."""
+    """How often each of ``_contexts`` occurs, added up over many batches before it leaves the task."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         texts = [tokens(t.as_py()) for t in batch.column(0)]
-        held.append(_contexts(stream(texts)[0]))
+        held.append(np.unique(_contexts(stream(texts)[0])[1], return_counts=True))
         if sum(len(k) for k, _ in held) > HELD:
             held = [merged()]
             if len(held[0][0]) > HELD:
@@ -92,132 +94,106 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names=["packed", "n"])
 
 
-def _shorter(context: np.ndarray, length: int) -> np.ndarray:
-    """Contexts of ``length`` bytes without their first byte."""
-    return context & ((1 << 8 * (length - 1)) - 1)
+@dataclass
+class CommonContexts:
+    """Longest contexts with their next byte, in order, and the log10 probabilities of that byte."""
+
+    packed: np.ndarray
+    chance: np.ndarray
+
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, pa.ListArray]:
+        """For each text, the sum over its common contexts, and the others that it has."""
+        sums, sizes, others = [np.zeros(0)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+        ends = np.cumsum([sum(map(len, t)) for t in texts], dtype=np.int64) // PIECE
+        for piece in np.split(np.arange(len(texts)), np.nonzero(np.diff(ends))[0] + 1):
+            if not len(piece):
+                continue
+            data, starts = stream(texts[piece[0]:piece[-1] + 1])
+            places, packed = _contexts(data)
+            kinds, kind = np.unique(packed, return_inverse=True)
+            at = np.searchsorted(self.packed, kinds)
+            at[at == len(self.packed)] = 0
+            common = self.packed[at] == kinds if len(self.packed) else np.zeros(len(kinds), bool)
+            costs = np.zeros(len(data))
+            costs[places] = np.where(common, self.chance[at], 0)[kind] if len(self.packed) else 0
+            other = ~common[kind]
+            sums.append(np.add.reduceat(costs, starts))
+            sizes.append(np.bincount(np.searchsorted(starts, places[other], "right") - 1, minlength=len(starts)))
+            others.append(packed[other])
+        return np.concatenate(sums), pa.ListArray.from_arrays(
+            pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(others), pa.int64()))
+
+
+def _last_bytes(packed: Column, n: Column) -> Column:
+    """The last ``n`` bytes of a packed number."""
+    return packed.bitwiseAND(F.element_at(F.array(*[F.lit(2 ** (8 * k) - 1).cast("long") for k in range(ORDER + 2)]), n + 1))
 
 
 @dataclass
 class ContextModel:
-    """The context trie. ``counts`` has (length of the context, context and next byte, count) for its nodes."""
+    """Contexts of up to ``ORDER`` bytes as tables.
 
-    length: np.ndarray
-    packed: np.ndarray
-    count: np.ndarray
-    built: tuple | None = field(default=None, repr=False)
-
-    def __getstate__(self) -> dict:
-        return {**self.__dict__, "built": None}
-
-    def build(self) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
-        """The symbol of each byte, the number of symbols, and two tables by context and symbol.
-
-        One has the next context, the other the log10 probability. Two symbols
-        stand for the pad and for all bytes that training never saw.
-        """
-        letters = np.append(np.unique(self.packed[self.length == 0]), PAD)
-        width, unseen = len(letters) + 1, 256 - len(letters)
-        code = np.full(256, width - 1, np.int64)
-        code[letters] = np.arange(len(letters))
-        uniform = np.full((1, width), 1 / 255)
-        uniform[0, -2:] = 0, unseen / 255
-        names, chances = [], []
-        for length in range(ORDER + 1):
-            own = self.length == length
-            packed, count = self.packed[own], self.count[own].astype(np.float64)
-            context, row = np.unique(packed >> 8, return_inverse=True)
-            if length and len(context):
-                # Only contexts whose own start and end are contexts too can be reached and left.
-                good = np.isin(_shorter(context, length), names[-1]) & np.isin(context >> 8, names[-1])
-                kept = good[row]
-                row, packed, count, context = (np.cumsum(good) - 1)[row[kept]], packed[kept], count[kept], context[good]
-            if not len(context):
-                break
-            above = chances[-1][np.searchsorted(names[-1], _shorter(context, length))] if length else uniform
-            names.append(context)
-            chances.append(self._with_escape(above, row, code[packed & 0xFF], count))
-        if not names:
-            names, chances = [np.zeros(1, np.int64)], [uniform]
-        logs = np.log10(np.maximum(np.concatenate(chances), 1e-30), dtype=np.float32)
-        logs[:, -1] -= math.log10(max(unseen, 1))
-        logs[:, -2] = 0  # pads cost nothing
-        return code, width, self._moves(names, code, width).ravel(), logs.ravel()
-
-    @staticmethod
-    def _with_escape(above: np.ndarray, row: np.ndarray, column: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Probabilities in each context, from those in the next shorter one and its own counts."""
-        size = len(above)
-        total, kinds = np.bincount(row, count, size), np.bincount(row, minlength=size)
-        others = 1 - np.bincount(row, above[row, column], size)  # what exclusion leaves of the shorter context
-        complete = others < 1e-6
-        escape = kinds / (2 * total)
-        table = above * np.where(complete, 0, escape / np.maximum(others, 1e-6))[:, None]
-        table[row, column] = ((2 * count - 1) / (2 * total[row])) / np.where(complete, 1 - escape, 1)[row]
-        return table.astype(np.float32)
-
-    @staticmethod
-    def _moves(names: list[np.ndarray], code: np.ndarray, width: int) -> np.ndarray:
-        """For each context and symbol, the longest context that ends in both."""
-        first = np.concatenate(([0], np.cumsum([len(n) for n in names])))
-        moves = np.zeros((first[-1], width), np.int32)
-        for length, context in enumerate(names):
-            if length:
-                above = np.searchsorted(names[length - 1], _shorter(context, length))
-                moves[first[length]:first[length + 1]] = moves[first[length - 1] + above]
-            if length + 1 < len(names):
-                longer = names[length + 1]
-                origin = first[length] + np.searchsorted(context, longer >> 8)
-                moves[origin, code[longer & 0xFF]] = first[length + 1] + np.arange(len(longer))
-        return moves
-
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text with its end mark.
-
-        The texts run through the trie side by side, cut into equal lanes. Each
-        lane starts a little early, which brings it to the right context.
-        """
-        if self.built is None:
-            self.built = self.build()
-        code, width, moves, logs = self.built
-        data, starts = stream(texts)
-        if not len(starts):
-            return np.zeros(0)
-        lanes = min(LANES, len(data) // 64 + 1)
-        size = -(-len(data) // lanes)
-        padded = np.full(ORDER + lanes * size, PAD, np.uint8)
-        padded[ORDER:ORDER + len(data)] = data
-        coded = code.astype(np.int32)[padded]
-        at = np.arange(lanes) * size
-        state, costs = np.zeros(lanes, np.int64), np.zeros((size, lanes), np.float32)
-        for k in range(ORDER + size):
-            cell = state * width + coded[at + k]
-            if k >= ORDER:
-                costs[k - ORDER] = logs[cell]
-            state = moves[cell]
-        return np.add.reduceat(costs.T.ravel()[:len(data)].astype(np.float64), starts)
-
-
-def fit_contexts(texts: DataFrame, cells: int = CELLS) -> ContextModel:
-    """Count the byte contexts of all texts (a single column) and keep the most frequent ones.
-
-    Every text counts in full. ``cells`` bounds the model, not the corpus: of
-    the contexts up to ``ORDER`` bytes, the most frequent fit in it.
+    ``chances`` has (length, packed, n, share) for each context with a byte seen
+    after it: how often, and the byte's probability. ``escapes`` has (length,
+    context, escape): the factor for bytes not seen there, by which the next
+    shorter context's probability is multiplied.
     """
+
+    chances: DataFrame
+    escapes: DataFrame
+
+    def common(self, most: int) -> CommonContexts:
+        """The most frequent of the longest contexts, ``most`` at the most."""
+        longest = self.chances.where(F.col("length") == ORDER)
+        scale = F.floor(F.log2("n") * 4)
+        rows, least = 0, None
+        for step, n in sorted(longest.groupBy(scale.alias("scale")).count().collect(), reverse=True):
+            rows += n
+            if rows > most:
+                break
+            least = step
+        held = longest.where(scale >= F.lit(least)).select("packed", F.log10("share")).toArrow()
+        packed, chance = (held.column(i).to_numpy() for i in range(2))
+        order = np.argsort(packed)
+        return CommonContexts(packed[order], chance[order])
+
+    def look_up(self, packed: DataFrame) -> DataFrame:
+        """(packed, chance): the log10 probability of the last byte after the others, for each distinct ``packed``."""
+        length = F.explode(F.array(*[F.lit(k) for k in range(ORDER + 1)]))
+        asked = packed.select("packed").distinct().select(F.col("packed").alias("asked"), length.alias("length"))
+        asked = asked.select("asked", "length", _last_bytes(F.col("asked"), F.col("length") + 1).alias("packed"),
+                             _last_bytes(F.shiftright("asked", 8), F.col("length")).alias("context"))
+        found = (asked.join(self.chances.select("length", "packed", "share"), ["length", "packed"], "left")
+                 .join(self.escapes, ["length", "context"], "left"))
+        # The longest context that saw the byte gives its share, all longer ones escape.
+        seen = F.max(F.when(F.col("share").isNotNull(), F.struct("length", F.log10("share").alias("chance"))))
+        steps = F.collect_list(F.struct("length", F.coalesce(F.log10("escape"), F.lit(0.0)).alias("escape")))
+        last = F.coalesce(F.col("seen.length"), F.lit(-1))
+        return found.groupBy("asked").agg(seen.alias("seen"), steps.alias("steps")).select(
+            F.col("asked").alias("packed"),
+            (F.coalesce(F.col("seen.chance"), F.lit(-math.log10(255)))
+             + F.aggregate("steps", F.lit(0.0), lambda a, x: a + F.when(x["length"] > last, x["escape"]).otherwise(0.0))
+             ).alias("chance"))
+
+
+def fit_contexts(texts: DataFrame) -> ContextModel:
+    """Count the byte contexts of all texts (a single column) and derive their probabilities."""
     longest = stored(texts.mapInArrow(_count_contexts, "packed long, n long").groupBy("packed").agg(F.sum("n").alias("n")),
                      "contexts")
     lengths = F.explode(F.array(*[F.struct(
         F.lit(k).alias("length"), F.col("packed").bitwiseAND(F.lit(2 ** (8 * (k + 1)) - 1)).alias("packed"))
         for k in range(ORDER + 1)]))
     entries = stored(longest.select(lengths.alias("entry"), "n").groupBy("entry.length", "entry.packed")
-                     .agg(F.sum("n").alias("n")), "context-counts")
-    width = entries.where("length = 0").count() + 2
-    entries = entries.withColumn("context", F.shiftright("packed", 8))
-    contexts = stored(entries.groupBy("length", "context").agg(F.sum("n").alias("total"))
-                      .orderBy(F.desc("total"), "length", "context").limit(max(1, cells // width))
-                      .select("length", "context"), "kept-contexts")
-    # ``cells`` bounds both the contexts that are broadcast and the entries that are collected.
-    found = entries.join(F.broadcast(contexts), ["length", "context"], "left_semi").select("length", "packed", "n").toArrow()
-    return ContextModel(*[found.column(i).to_numpy() for i in range(3)])
+                     .agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("packed", 8)), "context-counts")
+    totals = entries.groupBy("length", "context").agg(F.sum("n").alias("total"))
+    chances = stored(entries.join(totals, ["length", "context"]).select(
+        "length", "packed", "context", "n", "total", ((2 * F.col("n") - 1) / (2 * F.col("total"))).alias("share")), "chances")
+    shorter = chances.select((F.col("length") + 1).alias("length"), F.col("packed").alias("end"), F.col("share").alias("above"))
+    # What exclusion leaves of the shorter context. Before the first one, all bytes but the pad are equally likely.
+    left = 1 - F.sum(F.coalesce("above", F.lit(1 / 255)))
+    escapes = (chances.withColumn("end", _last_bytes(F.col("packed"), F.col("length"))).join(shorter, ["length", "end"], "left")
+               .groupBy("length", "context").agg((F.count("*") / (2 * F.first("total")) / left).alias("escape")))
+    return ContextModel(chances.select("length", "packed", "n", "share"), stored(escapes, "escapes"))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -230,7 +206,7 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: tuple[str, ...]
                     text_column: str = "text") -> DataFrame:
     """The columns ``keep`` of ``docs`` and language-model figures for each whole text.
 
-    ``score`` is the log10 probability under a context trie trained on all of
+    ``score`` is the log10 probability under a context model trained on all of
     ``training``. ``base_score`` is that of a unigram model of words with half a
     count added, a plain measure to hold the score against. ``n_tokens`` counts
     words and the end, ``n_known`` those that occur in training, ``train_tokens``
@@ -245,28 +221,33 @@ def score_documents(docs: DataFrame, training: DataFrame, keep: tuple[str, ...]
     others = words.where((F.col("n") < fewest) | ((F.col("n") == fewest) & (F.col("word") > F.lit(bytearray(last)))))
     half = math.log10(0.5)
     gains = {word: math.log10(n + 0.5) - half for word, n in common.items()}
-    shared = docs.sparkSession.sparkContext.broadcast((fit_contexts(training.select(text_column)), gains))
+    model = fit_contexts(training.select(text_column))
+    shared = docs.sparkSession.sparkContext.broadcast((model.common(COMMON_CONTEXTS), gains))
 
-    @F.arrow_udf("struct<score:double,tokens:long,known:long,gain:double,rare:array<binary>>")
+    @F.arrow_udf("struct<score:double,contexts:array<long>,tokens:long,known:long,gain:double,rare:array<binary>>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, gain_of = shared.value
+        contexts, gain_of = shared.value
         for batch in batches:
             texts = [tokens(t.as_py()) for t in batch]
             gained = [[gain_of[w] for w in [*text, END] if w in gain_of] for text in texts]
+            score, other = contexts.score(texts)
             yield pa.StructArray.from_arrays(
-                [pa.array(model.score(texts)), pa.array([len(t) + 1 for t in texts], pa.int64()),
+                [pa.array(score), other, pa.array([len(t) + 1 for t in texts], pa.int64()),
                  pa.array([len(g) for g in gained], pa.int64()), pa.array([math.fsum(g) for g in gained], pa.float64()),
                  pa.array([[w for w in text if w not in gain_of] for text in texts], pa.list_(pa.binary()))],
-                names=["score", "tokens", "known", "gain", "rare"])
+                names=["score", "contexts", "tokens", "known", "gain", "rare"])
 
     # Once written, the row numbers stay the same, whatever is computed again.
     measured = stored(docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"),
                                   measure(F.col(text_column)).alias("lm")), "scored")
     looked_up = (measured.select("row", F.explode("lm.rare").alias("word")).join(others, "word").groupBy("row")
                  .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 0.5) - half).alias("gain")))
+    contexts = measured.select("row", F.explode("lm.contexts").alias("packed"))
+    scored = contexts.join(model.look_up(contexts), "packed").groupBy("row").agg(F.sum("chance").alias("chance"))
     norm = math.log10(total + 0.5 * (distinct + 1))
     base = F.col("lm.tokens") * (half - norm) + F.col("lm.gain") + F.coalesce(looked_up["gain"], F.lit(0.0))
-    return measured.join(looked_up, "row", "left").select(
+    return measured.join(looked_up, "row", "left").join(scored, "row", "left").select(
         "kept.*", F.col("lm.tokens").alias("n_tokens"),
         (F.col("lm.known") + F.coalesce(looked_up["known"], F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), F.col("lm.score").alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("lm.score") + F.coalesce("chance", F.lit(0.0))).alias("score"))

@@ -211,14 +211,37 @@ def test_tokens_equal_the_tokenizers_library(spark, docs):
     assert coded.select(bpe.decoded_text(coded, own, "ids")).count() == docs.count()
 
 
-def test_likelihoods_are_probabilities(spark, docs):
+def _next_byte_chance(counts, context, byte):
+    """The plain definition: counts of all contexts, and exclusion by escapes."""
+    seen = counts.get(context)
+    if seen and byte in seen:
+        return (2 * seen[byte] - 1) / (2 * sum(seen.values()))
+    shorter = (lambda b: _next_byte_chance(counts, context[1:], b)) if context else (lambda b: 1 / 255)
+    if not seen:
+        return shorter(byte)
+    return len(seen) / (2 * sum(seen.values())) * shorter(byte) / (1 - sum(shorter(b) for b in seen))
+
+
+@pytest.mark.parametrize("common", [0, 300, ppm.COMMON_CONTEXTS])
+def test_likelihoods_are_probabilities(spark, docs, monkeypatch, common):
+    monkeypatch.setattr(ppm, "COMMON_CONTEXTS", common)
+    monkeypatch.setattr(ppm, "PIECE", 1000)
     training = docs.where("doc_id < 10")
     model = ppm.fit_contexts(training.select("text"))
-    code, width, moves, logs = model.build()
-    chances = 10.0 ** logs.reshape(-1, width)
-    unseen = 256 - (width - 1)
-    assert np.allclose(chances[:, :-2].sum(axis=1) + chances[:, -1] * unseen, 1, atol=1e-3)
+    asked = [int.from_bytes(context + bytes([b])) for context in (b"river", b"xxxxe", b"zzzzz") for b in range(255)]
+    chances = {r.packed: 10 ** r.chance for r in model.look_up(spark.createDataFrame([(a,) for a in asked], "packed long")).collect()}
+    assert np.allclose(np.array([chances[a] for a in asked]).reshape(3, 255).sum(axis=1), 1, atol=1e-9)
     rows = {r.doc_id: r for r in ppm.score_documents(docs, training).collect()}
+    pads, contexts = bytes([ppm.PAD]) * ppm.ORDER, {}
+    lines = {r.doc_id: pads + b" ".join(ppm.tokens(r.text)) + ppm.END for r in docs.where("doc_id is not null").collect()}
+    for i in range(10):
+        for at in range(ppm.ORDER, len(lines[i])):
+            for k in range(ppm.ORDER + 1):
+                contexts.setdefault(lines[i][at - k:at], Counter())[lines[i][at]] += 1
+    for i in (0, 9, 10, 11, 22, 23, 26):
+        assert rows[i].score == pytest.approx(sum(
+            math.log10(_next_byte_chance(contexts, lines[i][at - ppm.ORDER:at], lines[i][at]))
+            for at in range(ppm.ORDER, len(lines[i]))))
     counts = Counter(w for r in training.collect() for w in [*ppm.tokens(r.text), ppm.END])
     total = sum(counts.values())
     for r in docs.where("doc_id is not null").collect():
@@ -227,7 +250,6 @@ def test_likelihoods_are_probabilities(spark, docs):
         found = rows[r.doc_id]
         assert found.base_score == pytest.approx(base) and found.n_tokens == len(words)
         assert found.n_known == sum(w in counts for w in words) and found.score < 0
-    assert rows[0].score == pytest.approx(float(model.score([ppm.tokens(_text(0))])[0]), rel=1e-5)
     assert rows[0].score > rows[11].score
     assert ppm.score_documents(docs, training.limit(0)).count() == docs.count()
 
