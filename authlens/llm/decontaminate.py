@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from authlens.llm.frames import free_name
 
-WORD = re.compile(r"\w+")
-# A copy scores at least as much as so many words in a row.
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+# Each letter of those counts as a word.
+WORD = re.compile(rf"[^\W{UNSPACED}]+|(?=[{UNSPACED}])\w")
+# A copy scores at least as much as so many words in a row, or as the whole item if that is shorter.
 LEAST_WORDS = 3
 # Smith-Waterman scores of a word.
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -35,14 +39,17 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[object, str]], similarity: float = SIMILARITY):
         words = [(item, WORD.findall((text or "").lower())) for item, text in items]
-        words = [(item, w) for item, w in words if len(w) >= LEAST_WORDS]
+        words = [(item, w) for item, w in words if w]
         self.vocabulary = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for _, ws in words for w in ws))}
         self.ids = [item for item, _ in words]
         self.items = [self.numbered(ws) for _, ws in words]
         size = np.array([len(x) for x in self.items], np.int64)
-        self.least = np.maximum(np.ceil(MATCH * size * similarity - 1e-9).astype(np.int64), MATCH * LEAST_WORDS)
+        self.least = np.maximum(np.ceil(MATCH * size * similarity - 1e-9).astype(np.int64),
+                                MATCH * np.minimum(size, LEAST_WORDS))
         # Text words that a copy can span: all of the item's, and others while the score lasts.
         self.span = np.maximum((MATCH + 1) * size - self.least, 1)
+        # A single word has no pair but the one with itself.
+        self.steps = (0, 1, 2) if (size == 1).any() else (1, 2)
         self._choose_seeds()
 
     def numbered(self, words: list[str]) -> np.ndarray:
@@ -50,25 +57,25 @@ class Benchmark:
         get = self.vocabulary.get
         return np.fromiter((get(w, 0) for w in words), np.int64, len(words))
 
-    def pairs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, words: np.ndarray, steps: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
         """Places and numbers of the pairs of known words with at most one word between them."""
         places, pairs = [], []
-        for step in (1, 2):
-            place = np.nonzero((words[:-step] > 0) & (words[step:] > 0))[0]
+        for step in steps:
+            place = np.nonzero((words[:max(len(words) - step, 0)] > 0) & (words[step:] > 0))[0]
             places.append(place)
             pairs.append(words[place] * (len(self.vocabulary) + 1) + words[place + step])
         return np.concatenate(places), np.concatenate(pairs)
 
     def _choose_seeds(self) -> None:
         """Leave out each item's most common pairs, up to half the hits that a copy has for certain."""
-        found = [self.pairs(x)[1] for x in self.items]
+        found = [self.pairs(x, (1, 2) if len(x) > 1 else (0,))[1] for x in self.items]
         owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
         pair, kind, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
         key, times = np.unique(owner * len(pair) + kind, return_counts=True)
         owner, kind = np.divmod(key, max(len(pair), 1))
         order = np.lexsort((kind, -n[kind], owner))
         owner, kind, times = owner[order], kind[order], times[order]
-        hits = -(-self.least // MATCH) - 1
+        hits = np.maximum(-(-self.least // MATCH) - 1, 1)
         first = np.searchsorted(owner, np.arange(len(found)))
         before = np.concatenate(([0], np.cumsum(times)))
         left_out = before[1:] - before[first[owner]] <= hits[owner] // 2
@@ -80,7 +87,7 @@ class Benchmark:
 
     def candidates(self, words: np.ndarray) -> dict[int, list[int]]:
         """For each item that a text may hold, starts of stretches of two spans; every copy lies within one."""
-        places, pairs = self.pairs(words)
+        places, pairs = self.pairs(words, self.steps)
         if not len(places) or not len(self.seeds):
             return {}
         at = np.minimum(np.searchsorted(self.seeds, pairs), len(self.seeds) - 1)
@@ -152,10 +159,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
 
     An entry has the item, the alignment's share of the best possible score and
     the first and last matching word of the text (from 0; words are runs of
-    letters, digits and underscores, in lower case). Edited copies count while
-    they reach ``similarity`` and the score of three words in a row. Null and empty texts hold no passage, items of
-    under three words are never found, and repeated items are all reported. An
-    input column named like ``output`` is replaced.
+    letters, digits and underscores, in lower case, and single letters of scripts
+    without spaces). Edited copies count while they reach ``similarity`` and the
+    score of three words in a row. Items of up to three words are found as they
+    are. Null and empty texts hold no passage, and repeated items are all
+    reported. An input column named like ``output`` is replaced.
 
     Each document is searched where it lies, without a shuffle. The benchmark
     goes to the executors in blocks of bounded size, one pass over the documents

@@ -157,6 +157,14 @@ def test_copies_without_long_intact_runs_are_found(every, replace):
         assert item in [p["item"] for p in found]
 
 
+def test_short_and_unspaced_items_are_found():
+    items = [(1, "Photosynthesis"), (2, "Boyle's"), (3, "水的沸点是多少度"), (4, "one two three"), (5, "..."), (6, None)]
+    benchmark = decontaminate.Benchmark(items)
+    texts = {"photosynthesis": [1], "see boyle's law": [2], "boyle has s": [], "请问水的沸点是多少度呢": [3], "水的温度": [],
+             "one two, three": [4], "one two four": [], "...": [], "": []}
+    assert {t: [p["item"] for p in decontaminate._passages(benchmark, t)] for t in texts} == texts
+
+
 def test_alignment_equals_the_plain_recurrence():
     rnd = random.Random(5)
     for _ in range(50):
