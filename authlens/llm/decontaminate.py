@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -133,37 +135,64 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return score, unit // 2 - (best & (unit - 1)), last - 1
 
 
+def _copies(item: np.ndarray, words: np.ndarray, parts: list[tuple[int, int]], least: int) -> list[tuple[int, int, int]]:
+    """Alignments (score, first and last word) within parts of a text, best first, none overlapping a better one."""
+    waiting: list[tuple[int, int, int, int, int]] = []
+
+    def search(parts: list[tuple[int, int]]) -> None:
+        """Queue the best alignment of each part, if good enough."""
+        width = max((end - begin for begin, end in parts), default=0)
+        rows = max(1, 2_000_000 // max(width, 1))
+        for at in range(0, len(parts), rows):
+            begin, end = np.array(parts[at:at + rows]).T
+            place = begin[:, None] + np.arange(width)
+            inside = place < end[:, None]
+            score, first, last = align(item, np.where(inside, words[np.where(inside, place, 0)], 0))
+            for k in np.nonzero(score >= least)[0].tolist():
+                heappush(waiting, (-int(score[k]), int(begin[k] + first[k]), int(begin[k] + last[k]), int(begin[k]), int(end[k])))
+
+    search(parts)
+    taken: list[tuple[int, int]] = []
+    found = []
+    while waiting:
+        score, first, last, begin, end = heappop(waiting)
+        at = bisect_left(taken, (first,))
+        if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or taken[at][0] > last):
+            taken.insert(at, (first, last))
+            found.append((-score, first, last))
+        # What the copies found so far leave of this part can hold others.
+        free = []
+        for first, last in taken[max(bisect_left(taken, (begin,)) - 1, 0):bisect_left(taken, (end,))]:
+            free.append((begin, first))
+            begin = max(begin, last + 1)
+        search([(b, e) for b, e in [*free, (begin, end)] if MATCH * (e - b) >= least])
+    return found
+
+
 def _passages(benchmark: Benchmark, text: str | None) -> list[dict]:
-    """The best copy of each item in one text, if similar enough."""
+    """All copies of each item in one text that are similar enough."""
     words = benchmark.numbered(WORD.findall((text or "").lower()))
     found = []
     for item, starts in benchmark.candidates(words).items():
-        size, width = len(benchmark.items[item]), 2 * int(benchmark.span[item])
-        padded = np.concatenate([np.zeros(width, np.int64), words, np.zeros(width, np.int64)])
-        best = (0, 0, 0)
-        rows = max(1, 2_000_000 // width)
-        for at in range(0, len(starts), rows):
-            begin = np.array(starts[at:at + rows])
-            score, first, last = align(benchmark.items[item], padded[begin[:, None] + width + np.arange(width)])
-            top = int(score.argmax())
-            best = max(best, (int(score[top]), int(begin[top] + first[top]), int(begin[top] + last[top])))
-        if best[0] >= benchmark.least[item]:
-            found.append({"item": benchmark.ids[item], "similarity": best[0] / (MATCH * size),
-                          "first_word": best[1], "last_word": best[2]})
-    return sorted(found, key=lambda x: (-x["similarity"], str(x["item"])))
+        width = 2 * int(benchmark.span[item])
+        parts = [(max(k, 0), min(k + width, len(words))) for k in starts]
+        for score, first, last in _copies(benchmark.items[item], words, parts, int(benchmark.least[item])):
+            found.append({"item": benchmark.ids[item], "similarity": score / (MATCH * len(benchmark.items[item])),
+                          "first_word": first, "last_word": last})
+    return sorted(found, key=lambda x: (-x["similarity"], str(x["item"]), x["first_word"]))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                   item_text: str = "text", output: str = "passages", similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with an array of the benchmark items that each text has a copy of.
+    """``docs`` with an array of all copies of benchmark items in each text.
 
     An entry has the item, the alignment's share of the best possible score and
     the first and last matching word of the text (from 0; words are runs of
     letters, digits and underscores, in lower case, and single letters of scripts
     without spaces). Edited copies count while they reach ``similarity`` and the
     score of three words in a row. Items of up to three words are found as they
-    are. Null and empty texts hold no passage, and repeated items are all
-    reported. An input column named like ``output`` is replaced.
+    are. Copies of one item do not overlap; the better one counts. Null and empty
+    texts hold no passage, and repeated items are all reported. An input column named like ``output`` is replaced.
 
     Each document is searched where it lies, without a shuffle. The benchmark
     goes to the executors in blocks of bounded size, one pass over the documents

@@ -157,6 +157,16 @@ def test_copies_without_long_intact_runs_are_found(every, replace):
         assert item in [p["item"] for p in found]
 
 
+def test_every_copy_of_an_item_is_found():
+    item = _text(300, 20)
+    benchmark = decontaminate.Benchmark([(1, item), (2, "again")])
+    half = " ".join(item.split()[:12])
+    found = decontaminate._passages(benchmark, f"{half} {item} {item} other words again again {item}")
+    assert [(p["item"], p["first_word"], p["last_word"]) for p in found] == [
+        (1, 12, 31), (1, 32, 51), (1, 56, 75), (2, 54, 54), (2, 55, 55), (1, 0, 11)]
+    assert len(decontaminate._passages(benchmark, f"{item} " * 300)) == 300
+
+
 def test_short_and_unspaced_items_are_found():
     items = [(1, "Photosynthesis"), (2, "Boyle's"), (3, "水的沸点是多少度"), (4, "one two three"), (5, "..."), (6, None)]
     benchmark = decontaminate.Benchmark(items)
