@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.llm.bpe import load_tokenizer, token_ids
+from authlens.llm.components import connected_components
 from authlens.llm.decontaminate import find_passages
 from authlens.llm.frames import fold, free_name, read, stored
 from authlens.llm.language import UNKNOWN, fit_languages, identify_languages
 from authlens.llm.queries import tokenizer_path, toxicity_lexicon
-from authlens.llm.simhash import near_duplicates
+from authlens.llm.simhash import fingerprints, near_links
 from authlens.llm.toxicity import toxicity
 
 
@@ -32,14 +33,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of rows that repeat that id, one stays. Rows without an id cannot be told
-    apart and stay.
+    Of rows that repeat that id in the group, one stays; other texts with the same
+    id have groups of their own. Rows without an id cannot be told apart and stay.
     """
-    key = free_name(docs, "_kept")
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
-    named = docs.join(first, docs["doc_id"] == first[key]).dropDuplicates([key]).select(*docs.columns)
-    return named.union(docs.where("doc_id is null"))
+    key = free_name(docs, "_print")
+    printed = docs.where("doc_id is not null").withColumn(key, fingerprints(F.col("text"), 3))
+    firsts = stored(printed.groupBy(F.col(key).alias("print")).agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    # Fingerprints name the groups, as an id can belong to several texts.
+    groups = connected_components(near_links(firsts.select("print", F.col("print").alias("first_id")), 2))
+    kept = (firsts.join(groups, firsts["print"] == groups["node"], "left").groupBy(F.coalesce("component", "print"))
+            .agg(F.min(F.struct("first", "print")).alias("kept")).select("kept.*"))
+    named = printed.join(kept, (printed["doc_id"] == kept["first"]) & (printed[key] == kept["print"]))
+    return named.dropDuplicates(["doc_id", key]).select(*[printed[c] for c in docs.columns]).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -272,6 +272,13 @@ def test_likelihoods_are_probabilities(spark, docs, monkeypatch, common):
     assert ppm.score_documents(docs, training.limit(0)).count() == docs.count()
 
 
+def test_texts_that_share_an_id_are_not_duplicates(spark):
+    one, two, three = (_text(i) for i in (400, 401, 402))
+    rows = [(5, one), (5, two), (5, two), (3, one), (8, two), (9, three)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, one), (5, two), (9, three)]
+
+
 def test_every_stage_takes_odd_documents(spark, docs, data_root):
     tables = os.path.join(data_root, "sf0.001")
     for name, stage in corpus_pipeline.STAGES:
