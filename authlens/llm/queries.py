@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.llm.bpe import decoded_text, load_tokenizer, token_ids
@@ -12,6 +13,7 @@ from authlens.llm.chat import chat_texts
 from authlens.llm.decontaminate import find_passages
 from authlens.llm.frames import fold, read, shared_path
 from authlens.llm.language import fit_languages, identify_languages
+from authlens.llm.manifest import folded, manifest, proof_digest, record_digest
 from authlens.llm.ppm import score_documents
 from authlens.llm.shards import balanced_shards
 from authlens.llm.simhash import near_duplicates
@@ -114,6 +116,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and how it exposes texts that someone has turned to lower case.
+
+    A third of the documents are checked in their altered form: ``folded_root``
+    is the root that follows from what is checked, and ``verified`` tells
+    whether that is the root of the manifest.
+    """
+    def leaf(text: Column) -> Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    digests = read(spark, data_dir, "documents").select("doc_id", "lang", leaf(F.col("text")).alias("original"),
+                                                        F.when(altered, leaf(lowered)).alias("changed"))
+    sealed = manifest(digests, F.col("lang"), F.col("doc_id"), F.col("original"))
+    checked = sealed.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+                            folded(F.col("path"), F.coalesce("changed", "leaf")).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(read(spark, data_dir, "documents"), shingle=3, max_bits=2)
