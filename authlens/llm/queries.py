@@ -13,6 +13,7 @@ from authlens.llm.chat import chat_texts
 from authlens.llm.decontaminate import find_passages
 from authlens.llm.frames import fold, read, shared_path
 from authlens.llm.language import fit_languages, identify_languages
+from authlens.llm.lexical import ranked_documents
 from authlens.llm.manifest import folded, manifest, proof_digest, record_digest
 from authlens.llm.ppm import score_documents
 from authlens.llm.shards import balanced_shards
@@ -116,6 +117,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their shared terms."""
+    return ranked_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), 50)
+
+
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Merkle manifest of all documents, and how it exposes texts that someone has turned to lower case.
 
