@@ -8,6 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authlens.llm import dimension_scan
 from authlens.llm.bpe import decoded_text, load_tokenizer, token_ids
 from authlens.llm.chat import chat_texts
 from authlens.llm.decontaminate import find_passages
@@ -41,6 +42,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("id % 100 = 0"), 10)
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each twentieth embedding, about the 20 others with the largest inner product."""
+    vectors = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return dimension_scan.nearest_vectors(vectors, vectors.where("id % 20 = 0"), 20)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives and read every record back.
 
