@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Encoded pieces of text that a worker remembers.
-REMEMBERED = 400_000
+# Encoded words, and pairs of neighbouring tokens, that a worker remembers at least; twice as many at most.
+REMEMBERED = 150_000
 # A word of Latin letters (all below U+0250), with punctuation behind it or not.
 PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@\[-`{-~]*)")
 
@@ -34,6 +34,24 @@ def _byte_letters() -> dict[int, int]:
 BYTE_LETTERS = _byte_letters()
 
 
+class Recent[K, V]:
+    """A memory that forgets what was not asked for lately."""
+
+    def __init__(self, size: int):
+        self.size, self.new, self.old = size, {}, {}
+
+    def get(self, key: K) -> V | None:
+        found = self.new.get(key)
+        if found is None and (found := self.old.get(key)) is not None:
+            self.put(key, found)
+        return found
+
+    def put(self, key: K, value: V) -> None:
+        if len(self.new) >= self.size:
+            self.old, self.new = self.new, {}
+        self.new[key] = value
+
+
 class WordBPE:
     """A BPE vocabulary with word ends, read from a tokenizer file's JSON text."""
 
@@ -55,15 +73,16 @@ class WordBPE:
         self.parts = {a + b: (a, b) for a, b in self.ranks}
         self.suffixes = {t[i:] for t in self.vocabulary for i in range(len(t))}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in [*self.vocabulary.items(), *self.added.items()]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if self.added else None
-        self.text_rules = Tokenizer.from_str(source)
+        # Only the rules that split texts; the vocabulary above does the rest.
+        self.text_rules = Tokenizer.from_str(json.dumps(
+            spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}))
         # Most words need no general rules if these lower-case and split like the probe.
         probe = self._by_rules("\u00c9Tre's,-Ab")
         self.latin_words = probe == ["\u00c3\u00a9tre", "'s", ",-", "ab"]
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pairs: Recent[tuple[str, str], bool] = Recent(REMEMBERED)
+        self.words: Recent[str, bytes] = Recent(REMEMBERED)
 
     def __reduce__(self):
         return WordBPE, (self.source,)
@@ -106,9 +125,10 @@ class WordBPE:
         while at >= 0 and (token := path[at:] + end) in self.suffixes:
             if token in self.vocabulary:
                 pair = tokens[at], token
-                if pair not in pairs:
-                    pairs[pair] = self.follows(token, tokens[at])
-                if pairs[pair]:
+                if (fits := pairs.get(pair)) is None:
+                    fits = self.follows(token, tokens[at])
+                    pairs.put(pair, fits)
+                if fits:
                     return token
             at -= 1
         raise ValueError(f"no token for {path[-1]!r}")
@@ -157,28 +177,48 @@ class WordBPE:
                 found.extend(w for w, _ in self.text_rules.pre_tokenizer.pre_tokenize_str(normal))
         return found
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids one after another, and where each text starts and the last one ends."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        if len(self.pairs) > REMEMBERED:
-            self.pairs.clear()
-        fresh = {p: self._words(p) for p in {p for pieces in split for p in pieces} - self.pieces.keys()}
-        ids = self.encode_words({w for words in fresh.values() for w in words if isinstance(w, str)})
-        for piece, words in fresh.items():
-            flat = [i for w in words for i in (ids[w] if isinstance(w, str) else (w,))]
-            self.pieces[piece] = np.array(flat, np.int32).tobytes()
-        coded = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
-        starts = np.concatenate(([0], np.cumsum([len(c) // 4 for c in coded], dtype=np.int64)))
-        return np.frombuffer(b"".join(coded), np.int32), starts.astype(np.int32)
-
-    def decode(self, ids: list[int] | None) -> str:
-        """The tokens' texts, joined by spaces; unknown ids are left out."""
-        try:
-            return " ".join(map(self.names.__getitem__, ids or ()))
-        except KeyError:
-            return " ".join(self.names[i] for i in ids if i in self.names)
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Token ids of each text; none for null.
+
+        Texts are cut at spaces. Each distinct piece is encoded once, from words that
+        are remembered, and its ids are copied to wherever it stands.
+        """
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        pieces = split.flatten().dictionary_encode()
+        words = [self._words(p) for p in pieces.dictionary.to_pylist()]
+        distinct = {w for found in words for w in found if isinstance(w, str)}
+        coded = {w: ids for w in distinct if (ids := self.words.get(w)) is not None}
+        for word, ids in self.encode_words(distinct - coded.keys()).items():
+            coded[word] = np.array(ids, np.int32).tobytes()
+            self.words.put(word, coded[word])
+        held = [b"".join([coded[w] if isinstance(w, str) else np.int32(w).tobytes() for w in found]) for found in words]
+        sizes = np.array([len(ids) // 4 for ids in held], np.int64)
+        place = pieces.indices.to_numpy()
+        ends = np.cumsum(sizes[place])
+        ids = np.frombuffer(b"".join(held), np.int32)
+        # Each copy's ids lie as far from their source as its own start from the source's start.
+        shift = (np.cumsum(sizes) - sizes)[place] - (ends - sizes[place])
+        copied = ids[np.repeat(shift, sizes[place]) + np.arange(ends[-1] if len(ends) else 0)]
+        starts = np.concatenate(([0], ends))[split.offsets.to_numpy()]
+        return pa.ListArray.from_arrays(starts.astype(np.int32), copied)
+
+
+def token_names(source: str) -> pa.StringArray:
+    """The text of each token id of a tokenizer file's JSON text; null for ids without a token."""
+    spec = json.loads(source)
+    named = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([named.get(i) for i in range(max(named, default=-1) + 1)], pa.string())
+
+
+def decode(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
+    """The tokens' texts, joined by spaces; unknown ids are left out, and null gives an empty text."""
+    flat = ids.flatten()  # null rows add nothing
+    known = pc.and_kleene(pc.greater_equal(flat, 0), pc.less(flat, len(names)))
+    texts = names.take(pc.if_else(known, flat, None))
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    kept = np.concatenate(([0], np.cumsum(texts.is_valid().to_numpy(zero_copy_only=False))))
+    starts = kept[np.concatenate(([0], ends))].astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(starts, texts.drop_null()), " ")
 
 
 def load_tokenizer(path: str) -> WordBPE:
@@ -193,21 +233,18 @@ def token_ids(docs: DataFrame, tokenizer: WordBPE, text_column: str = "text") ->
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            ids, starts = shared.value.encode(batch.to_pylist())
-            yield pa.ListArray.from_arrays(pa.array(starts), pa.array(ids))
+            yield shared.value.encode(batch)
 
     return encode(F.col(text_column))
 
 
 def decoded_text(docs: DataFrame, tokenizer: WordBPE, ids_column: str) -> Column:
     """The text that token ids stand for; empty for null and no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    names = docs.sparkSession.sparkContext.broadcast(token_names(tokenizer.source))
 
     @F.arrow_udf("string")
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in ids:
-            flat = batch.flatten().to_pylist()  # null rows add nothing
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)).tolist()
-            yield pa.array([shared.value.decode(flat[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+            yield decode(batch, names.value)
 
-    return decode(F.col(ids_column))
+    return decoded(F.col(ids_column))

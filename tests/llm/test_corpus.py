@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -220,15 +221,32 @@ def test_tokens_equal_the_tokenizers_library(spark, docs):
     texts = ["".join(chr(rnd.choice([rnd.randint(32, 126), rnd.randint(0, 0x2FF), rnd.randint(0, 0xD7FF)]))
                      for _ in range(30)) for _ in range(500)]
     texts += ["", "it's I'LL x<|endoftext|>y", "thethethe" * 30, "ΣΑΣ İx ﬁne"]
-    ids, starts = own.encode([*texts, None])
+    ids = own.encode(pa.array([*texts, None]))
+    texts_again = bpe.decode(ids, bpe.token_names(own.source)).to_pylist()
+    assert ids[len(texts)].as_py() == [] and texts_again[len(texts)] == ""
     for i, found in enumerate(other.encode_batch(texts, add_special_tokens=False)):
-        assert ids[starts[i]:starts[i + 1]].tolist() == found.ids
-        assert own.decode(found.ids) == other.decode(found.ids, skip_special_tokens=False)
+        assert ids[i].as_py() == found.ids
+        assert texts_again[i] == other.decode(found.ids, skip_special_tokens=False)
     coded = docs.withColumn("ids", bpe.token_ids(docs, own))
     assert coded.where("text is null and size(ids) = 0").count() == 1
     assert coded.select(bpe.decoded_text(coded, own, "ids")).count() == docs.count()
 
 
+def test_decoding_leaves_out_unknown_ids():
+    names = pa.array(["a", None, "b"])
+    coded = pa.array([[0, 7, 2], None, [1], [], [-1, 2]], pa.list_(pa.int32()))
+    assert bpe.decode(coded, names).to_pylist() == ["a b", "", "", "", "b"]
+
+
+def test_words_stay_right_when_the_memory_is_small(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, other = bpe.load_tokenizer(path), Tokenizer.from_file(path)
+    texts = [_text(i) for i in range(20)]
+    for _ in range(2):
+        assert own.encode(pa.array(texts)).to_pylist() == [e.ids for e in other.encode_batch(texts, add_special_tokens=False)]
+
+
 def _next_byte_chance(counts, context, byte):
     """The plain definition: counts of all contexts, and exclusion by escapes."""
     seen = counts.get(context)
