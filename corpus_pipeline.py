@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     id have groups of their own. Rows without an id cannot be told apart and stay.
     """
     key = free_name(docs, "_print")
-    printed = docs.where("doc_id is not null").withColumn(key, fingerprints(F.col("text"), 3))
+    # Stored, as both the search for groups and the choice of rows read the fingerprints.
+    printed = stored(docs.where("doc_id is not null").withColumn(key, fingerprints(F.col("text"), 3)), "fingerprints")
     firsts = stored(printed.groupBy(F.col(key).alias("print")).agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     # Fingerprints name the groups, as an id can belong to several texts.
     groups = connected_components(near_links(firsts.select("print", F.col("print").alias("first_id")), 2))
@@ -48,14 +49,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no copy of a benchmark item."""
+    """Keep documents that hold no copy of a benchmark item; null and empty texts hold none."""
     name = free_name(docs, "_passages")
     found = find_passages(docs, read(spark, sf_dir, "benchmark"), output=name)
     return found.where(F.size(name) == 0).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids that a model trains on."""
+    """Add the token ids that a model trains on: none for null and empty texts."""
     return docs.withColumn("token_ids", token_ids(docs, load_tokenizer(tokenizer_path())))
 
 
