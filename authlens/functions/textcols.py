@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent ('97.0', '1.5e2', '-5').
-DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -14,6 +14,17 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing but white space around it.
+
+    Spark's JSON functions stop reading after the first value. What follows it
+    breaks at least one of two wrappings, whatever it is.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    held = F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & listed & held, F.lit(False))
+
+
 def grouped_int(value: Column) -> Column:
     """Whole number with ',' every three digits: 1234567 -> '1,234,567'."""
     return F.format_number(value.cast("long"), 0)

@@ -9,10 +9,10 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 # A full ISO-8601 date-time: calendar date, 'T' or one space, time of day,
-# optional fraction, optional zone 'Z' or +hh:mm / -hh:mm.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# optional fraction, optional zone 'Z' or +hh:mm / -hh:mm. (``$`` would also match before a final line break.)
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # The same, with the zone required.
-ISO_DATETIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def duration_micros(text: str) -> int:
@@ -57,7 +57,8 @@ def parse_iso_datetime(text: Column, zone_required: bool = False) -> Column:
     zone is read as UTC, the session time zone.
     """
     pattern = ISO_DATETIME_ZONED if zone_required else ISO_DATETIME
-    return F.when(text.rlike(pattern), text.try_cast("timestamp"))
+    micros_only = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")
+    return F.when(text.rlike(pattern), micros_only.try_cast("timestamp"))
 
 
 def iso_text(ts: Column) -> Column:

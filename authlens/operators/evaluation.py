@@ -10,15 +10,19 @@ from authlens.operators import alerts as al
 from authlens.operators import series as se
 from authlens.operators.scoring import isolation_scores
 from authlens.operators.snapshot import assemble_snapshots
-from authlens.sources.event_log import window_filter
+from authlens.sources.event_log import PARTITION_COLUMN, window_filter
 
 LOOKBACK = "60 minutes"
 BUCKET = "1 minute"
 
 
 def window_events(events: DataFrame, as_of, lookback=LOOKBACK, columns=None) -> DataFrame:
-    """Distinct events with ``as_of - lookback <= ts <= as_of``; the bounds reach the Parquet scan."""
-    return se.distinct_events(window_filter(events, as_of, lookback), columns)
+    """Distinct events with ``as_of - lookback <= ts <= as_of``; the bounds reach the Parquet scan.
+
+    Of a log that is partitioned by date, only the window's days are read.
+    """
+    dated = PARTITION_COLUMN in events.columns
+    return se.distinct_events(window_filter(events, as_of, lookback, dated), columns)
 
 
 def _series_columns(keys) -> list[str]:

@@ -11,13 +11,13 @@ from authlens.operators.alerts import spike_columns
 from authlens.operators.notify import suppress_repeats
 from authlens.operators.replay import spike_instants
 
-# Quiet time that ends an incident: anything above the monitor's trailing window of 60 minutes.
-QUIET = "3600 seconds 1 microsecond"
+# Alerts at most this far apart, the monitor's trailing window, belong together. A session window includes its end.
+QUIET = "3600 seconds"
 PEAK = r"^Fail rate (\d+(?:\.\d+)?)% over threshold\z"
 
 
 def alert_incidents(alerts: DataFrame, quiet: str = QUIET) -> DataFrame:
-    """Each monitor's alerts grouped into incidents, which ``quiet`` or more without an alert separates.
+    """Each monitor's alerts grouped into incidents, which more than ``quiet`` without an alert separates.
 
     Per incident: first and last evaluation, distinct alerts, alerts left after
     suppression of repeats, their types in order, and the highest failure rate

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens import schemas
-from authlens.functions.textcols import grouped_int, percent_text
+from authlens.functions.textcols import grouped_int, is_json_object, percent_text
 from authlens.functions.timecols import parse_iso_datetime
 from authlens.operators.alerts import severity_color
 
@@ -24,7 +24,7 @@ def parsed(snapshots: DataFrame) -> DataFrame:
     ``_p`` is null otherwise. The parser alone would keep the parts before the
     point where a body was cut off.
     """
-    ok = F.json_object_keys("body").isNotNull()
+    ok = is_json_object(F.col("body"))
     return snapshots.select(*snapshots.columns,
                             F.when(ok, F.from_json("body", schemas.SNAPSHOT_BODY)).alias("_p"), ok.alias("_ok"))
 

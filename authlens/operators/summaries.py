@@ -9,14 +9,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from authlens.functions.textcols import is_json_object
 from authlens.operators.stored import SNAPSHOT_KEYS
 
 # Default instruction put before each serialized snapshot.
 INSTRUCTION = (
-    "You assist the operators of a sign-in service. From the KPIs, the recent series and the "
-    "alert list below, write: 1) a one-sentence summary, 2) up to four likely causes as bullets, "
-    "3) up to four immediate actions as bullets. If nothing is wrong, say so in one line.\n\n"
-    "JSON input:\n"
+    "The following JSON is one reading of a sign-in service's monitor: totals, attempts and failures per "
+    "minute, channels, and raised alerts. Tell whoever is on call whether sign-ins need attention now. "
+    "Name the channel and the minutes that the numbers point to, and what to look at first. Use only what "
+    "the reading shows, in a short paragraph of plain text.\n"
 )
 POINTS = 30
 MAX_CHARS = 6000
@@ -30,7 +31,7 @@ def summary_context(snapshots: DataFrame, points: int = POINTS, max_chars: int =
     missing or no list); all other parts keep their values. The JSON text is cut
     to ``max_chars`` characters, possibly mid-token.
     """
-    whole = snapshots.withColumn("_body", F.try_parse_json("body")).where(F.schema_of_variant("_body").startswith("OBJECT"))
+    whole = snapshots.where(is_json_object(F.col("body"))).withColumn("_body", F.try_parse_json("body")).where("_body is not null")
     series = F.coalesce(F.try_variant_get("_body", "$.timeseries", "array<variant>"), F.array().cast("array<variant>"))
     kept = F.slice(series, F.greatest(F.size(series) - F.lit(points - 1), F.lit(1)), points)
     others = F.map_filter(F.try_variant_get("_body", "$", "map<string,variant>"), lambda name, _: name != "timeseries")

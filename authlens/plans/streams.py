@@ -18,13 +18,15 @@ from authlens.operators.snapshot import snapshot_body
 from authlens.operators.summaries import plain_summary, summary_of
 from authlens.plans import ingest
 from authlens.plans.monitor import DEFAULT_AS_OF
-from authlens.plans.replay import instant_alerts, instant_snapshots
+from authlens.plans.replay import PERIOD_END, PERIOD_START, instant_alerts, instant_snapshots
 from authlens.session import job_dir, prepare
+from authlens.sources.compaction import compact_beside
 from authlens.sources.event_log import read_event_log
 from authlens.sources.sinks import BATCH_COLUMN
 from authlens.sources.tables import read_stream, read_table
 from authlens.streaming.buckets import current_buckets, run_bucket_metrics
-from authlens.streaming.ingest import ingest_stream
+from authlens.streaming.incremental import evaluations_between, incremental_monitor
+from authlens.streaming.ingest import append_stream, ingest_stream
 from authlens.streaming.monitor import SNAPSHOT_DIR, monitor_stream, outbox_stream, poll_stream
 from authlens.streaming.notify import OUTBOX_DIR, notify_stream, suppress_to_table
 
@@ -63,6 +65,23 @@ def shared_event_log(spark: SparkSession, data_dir: str, folder: str | None = No
     return read_event_log(spark, log)
 
 
+def compacted_event_log(spark: SparkSession, events: DataFrame, folder: str | None = None) -> DataFrame:
+    """Append an event stream to a log that is compacted meanwhile; returns the log after the last compaction."""
+    prepare(spark)
+    log, checkpoint = _folders(spark, "compacted-log", folder)
+    compact_beside(spark, append_stream(events, log, checkpoint), log)
+    # A restart goes on where the stream stopped, on the compacted log.
+    return compact_beside(spark, append_stream(events, log, checkpoint), log)
+
+
+def minute_evaluations(spark: SparkSession, events: DataFrame, folder: str | None = None) -> DataFrame:
+    """Keep the evaluation of every minute of the period up to date with an event stream; returns them after draining."""
+    prepare(spark)
+    out, checkpoint = _folders(spark, "incremental-monitor", folder)
+    incremental_monitor(events, out, checkpoint).awaitTermination()
+    return evaluations_between(spark, out, PERIOD_START, PERIOD_END)
+
+
 def stream_bucket_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-minute metrics kept current from the event stream; returns the buckets after draining."""
     prepare(spark)

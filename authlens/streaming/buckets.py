@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authlens.functions.timecols import bucket_start, micros, shift
 from authlens.operators.series import is_failure
-from authlens.sources.sinks import write_batch
+from authlens.sources.versions import current, store_changes
 
 WATERMARK = "60 minutes"
+BUCKETS = "bucket timestamp, attempts long, failures long, latency_ms double, fail_rate double"
 
 
 def stream_bucket_metrics(events: DataFrame, bucket: str = "1 minute", watermark: str = WATERMARK) -> DataFrame:
@@ -40,25 +41,19 @@ def stream_bucket_metrics(events: DataFrame, bucket: str = "1 minute", watermark
                    F.lit(0.0)).alias("fail_rate"))
 
 
-def _versioned_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
-    return write
-
-
 def run_bucket_metrics(events: DataFrame, out: str, checkpoint: str, bucket: str = "1 minute",
                        watermark: str = WATERMARK, available_now: bool = True) -> StreamingQuery:
-    """Start the update-mode stream; every batch's updated buckets are stored under its batch id."""
+    """Start the update-mode stream; every batch stores new versions of the buckets that it changes."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_changes(batch, out, ["bucket"], batch_id)
+
     q = (stream_bucket_metrics(events, bucket, watermark).writeStream
          .outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_versioned_writer(out)))
+         .foreachBatch(write))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
 
 
 def current_buckets(spark: SparkSession, out: str) -> DataFrame:
     """The latest version of every bucket written by ``run_bucket_metrics``."""
-    rows = spark.read.parquet(out)
-    best = F.max_by(F.struct("attempts", "failures", "latency_ms", "fail_rate"), F.col("batch_id"))
-    return rows.groupBy("bucket").agg(best.alias("_v")).select(
-        "bucket", "_v.attempts", "_v.failures", "_v.latency_ms", "_v.fail_rate")
+    return current(spark, out, BUCKETS, ["bucket"])

@@ -19,11 +19,18 @@ def ingest_stream(raw: DataFrame, log: str, checkpoint: str, available_now: bool
     A restart with the same checkpoint resumes after the last committed batch.
     Credentials are dropped in the projection, before the sink.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    return append_stream(to_login_events(raw), log, checkpoint, available_now)
+
+
+def append_stream(events: DataFrame, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream appending login events to the log at ``log``, as named batches like ``ingest_stream``."""
+    stream, tried = hashlib.sha256(checkpoint.encode()).hexdigest()[:16], set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_events(batch, log, f"stream-{stream}-{batch_id}")
+        # A run's first batch may have been tried by the run before it.
+        append_events(batch, log, f"stream-{stream}-{batch_id}", fresh=bool(tried) and batch_id not in tried)
+        tried.add(batch_id)
 
-    writer = to_login_events(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

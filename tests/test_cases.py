@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from authlens.operators import notify as nt
 from authlens.operators import series as se
 from authlens.operators import stored as st
 from authlens.operators import summaries as sm
+from authlens.operators.incidents import alert_incidents
 from authlens.session import prepare
 from tests.build import alerts, events, table, ts
 
@@ -322,3 +324,27 @@ def test_steady_alerts_and_long_gaps_make_no_long_rows(spark):
                         from values (0), (26000000) as t(minute)""")
     filled = se.fill_gaps(ends)
     assert filled.agg(F.count("*"), F.sum("attempts")).first() == (26_000_001, 2)
+
+
+def test_incidents_end_after_more_than_an_hour(spark):
+    start = ts("2025-06-01 10:00:00")
+    for gap, incidents in [(dt.timedelta(minutes=60), 1), (dt.timedelta(minutes=60, microseconds=1), 2)]:
+        raised = alerts(spark, [{"as_of": start}, {"as_of": start + gap}])
+        assert alert_incidents(raised).count() == incidents
+
+
+@pytest.mark.parametrize("after", [" xyz", "}", "]", ", 1", ',"a":1', " {}", "]}", "}]", "\n\t "])
+def test_text_after_a_body_makes_it_unparseable(spark, after):
+    body = '{"kpis": {"attempts": 7, "failures": 1, "failRate": 0.1, "highRisk": 0}, "alerts": []}'
+    snapshots = table(spark, schemas.METRIC_SNAPSHOTS, [(1, "m", ts("2025-06-01 10:00:00"), body + after)])
+    valid = not after.strip()
+    assert st.kpi_report(snapshots).first().attempts_text == ("7" if valid else "0")
+    assert sm.summary_context(snapshots).count() == valid
+
+
+def test_line_breaks_and_long_fractions_in_legacy_text(spark):
+    row = {"ts": "2025-06-01T10:00:00Z", "latency_ms": "5"}
+    cases = [{"ts": "2025-06-01T10:00:00Z\n"}, {"latency_ms": "5\n"}, {"ts": "2025-06-01T10:00:00.12345678901234Z"}]
+    legacy = spark.createDataFrame([(i, (row | c)["ts"], (row | c)["latency_ms"]) for i, c in enumerate(cases)], "id long, ts string, latency_ms string")
+    found = {r.id: (r.ts, r.latency_ms) for r in lg.clean_legacy_events(legacy).select("id", F.date_format("ts", "ss.SSSSSS").alias("ts"), "latency_ms").collect()}
+    assert found == {1: ("00.000000", None), 2: ("00.123456", 5.0)}
