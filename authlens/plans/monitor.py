@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from authlens.operators import alerts as al
 from authlens.operators import evaluation as ev
+from authlens.operators import campaigns, identity, segments
 from authlens.operators import series as se
+from authlens.operators.online import continue_scores
+from authlens.operators.risk import signin_features
 from authlens.session import job_dir, prepare
 from authlens.sources.sinks import append_table, read_back
 from authlens.sources.tables import read_table
@@ -57,6 +60,32 @@ def fill_gaps_by_channel(spark: SparkSession, data_dir: str, bucket=BUCKET) -> D
     return se.fill_gaps(series, bucket, BY_CHANNEL)
 
 
+def online_anomaly_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every minute of every channel scored by a model that has learned from the minutes before it.
+
+    With the ``folder`` of an earlier run, only newer minutes are scored.
+    """
+    return continue_scores(fill_gaps_by_channel(spark, data_dir), folder or job_dir(spark, "online-scores"))
+
+
+def failure_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each channel's failure rate shifted over the whole log, as segments of constant rate."""
+    return segments.failure_change_points(se.distinct_events(_events(spark, data_dir)))
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Coordinated attacks over the whole log; ``out`` also gets the failures with the campaign that each belongs to."""
+    events = se.distinct_events(_events(spark, data_dir), ["id", "ts", "result", *identity.COLUMNS.values()])
+    path = out or job_dir(spark, "campaign-members")
+    append_table(campaigns.campaign_members(events), path)
+    return campaigns.attack_campaigns(events, read_back(spark, path))
+
+
+def signin_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sign-in with the history of its account, address and device just before it."""
+    return signin_features(se.distinct_events(_events(spark, data_dir), ["id", "ts", "result", *identity.COLUMNS.values()]))
+
+
 def channel_breakdown_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and failure rate per channel over the whole log."""
     return se.channel_breakdown(se.distinct_events(_events(spark, data_dir), ["id", "ts", "channel", "result"]))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.operators import alerts as al
+from authlens.operators import lookbacks
 from authlens.operators import series as se
 from authlens.operators.incidents import threshold_sweep
 from authlens.operators.replay import spike_history
@@ -176,6 +177,13 @@ def fail_rate_alert_history(spark: SparkSession, data_dir: str, start=PERIOD_STA
     return spike_history(events, start, end, keys, LOOKBACK, BUCKET)
 
 
+def lookback_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's last hour, day and week at every instant: rates, accounts and latency percentiles."""
+    prepare(spark)
+    events = se.distinct_events(read_table(spark, data_dir, "login_events"), ["id", "ts", "channel", "result", "user_hash", "latency_ms"])
+    return lookbacks.lookback_statistics(events, read_table(spark, data_dir, "eval_instants"))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str, start=PERIOD_START, end=PERIOD_END,
                           rates_pct=RATES_PCT, min_attempts=MIN_ATTEMPTS) -> DataFrame:
     """Alerts and notifications of the period under each pair of spike thresholds."""

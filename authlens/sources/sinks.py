@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authlens.session import job_dir
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -30,3 +32,10 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path`` as written."""
     return spark.read.parquet(path)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back, so that later steps start from files."""
+    path = job_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -17,6 +17,7 @@ JOBS = {
     "load_legacy_log": ingest.load_legacy_log,
     "append_events": ingest.append_events,
     "recent_events": ingest.recent_events,
+    "signin_risk_features": monitor.signin_risk_features,
     "legacy_bucket_metrics": ingest.legacy_bucket_metrics,
     "legacy_channel_breakdown": ingest.legacy_channel_breakdown,
     "trailing_series": monitor.trailing_series,
