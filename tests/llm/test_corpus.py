@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from authlens.llm import (bpe, chat, components, decontaminate, frames, language, ppm, shards, simhash, topk,
+from authlens.llm import (bpe, chat, decontaminate, frames, language, ppm, shards, simhash, topk,
                           toxicity, warc)
+from authlens.operators import components
 
 DOCS = "doc_id long, text string, lang string, score double, label string"
 WORDS = "the river runs past old stone mills where people once ground corn for bread every single morning".split()
