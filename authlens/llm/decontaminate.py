@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.frames import free_name
+from authlens.llm.frames import free_name, stored
 
 # Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff"
@@ -201,14 +201,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     kind = HITS.format(item=items.schema["item"].dataType.simpleString())
-    found: Column | None = None
+    name, searched_docs = free_name(docs, "_passages"), docs
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         searched = Benchmark([tuple(r) for r in rows.orderBy("item", "text").collect()], similarity)
         passages = _search(docs, searched, kind)(F.col(text_column))
-        found = passages if found is None else F.concat(found, passages)
-    name = free_name(docs, "_passages")
-    return docs.withColumn(name, found).drop(output).withColumnRenamed(name, output)
+        searched_docs = searched_docs.withColumn(name, F.concat(name, passages) if block else passages)
+        if block + 1 < blocks:  # so that executors hold one block at a time
+            searched_docs = stored(searched_docs, "searched")
+    return searched_docs.drop(output).withColumnRenamed(name, output)
 
 
 def _search(docs: DataFrame, benchmark: Benchmark, kind: str):

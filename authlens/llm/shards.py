@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,8 +67,27 @@ def _settle(splitter: Splitter, counts: list, slack: float) -> None:
         splitter.low, splitter.high, splitter.below = smallest, largest, below
 
 
-def splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
-    """The ``shards`` - 1 boundaries that cut ``keys`` (group, row, weight) into equal weights.
+def _packed(keys: DataFrame, shards: int, total: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Large groups that fit into a shard, each with the shard that holds it, and the weight left to fill in each shard.
+
+    Groups of more than the tolerance could not stay whole at a boundary. There
+    are at most ``shards`` / ``TOLERANCE`` of them. The heaviest are placed
+    first, each where most room is left.
+    """
+    weight = F.col("weight")
+    large = (keys.groupBy("group").agg(F.sum("weight").alias("weight"))
+             .where((weight * shards > TOLERANCE * total) & (weight * shards <= total)).collect())
+    room = [(-total / shards, shard) for shard in range(shards)]
+    placed = []
+    for row in sorted(large, key=lambda r: (-r["weight"], r["group"])):
+        left, shard = heappop(room)
+        placed.append((row["group"], shard))
+        heappush(room, (left + row["weight"], shard))
+    return placed, [max(int(-left), 0) for left, _ in sorted(room, key=lambda r: r[1])]
+
+
+def splitters(keys: DataFrame, sizes: list[int], tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
+    """The boundaries that cut ``keys`` (group, row, weight) into weights in proportion to ``sizes``.
 
     Each pass counts the exact weight between evenly spaced candidates inside
     the open intervals and narrows every interval to the stretch that holds the
@@ -75,7 +95,8 @@ def splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -> lis
     most a few thousand counts per pass, whatever the input's size.
     """
     total = keys.agg(F.sum("weight")).first()[0] or 0
-    found = [Splitter(target=total * i // shards) for i in range(1, shards)]
+    shards, asked = len(sizes), max(sum(sizes), 1)
+    found = [Splitter(target=total * sum(sizes[:i]) // asked) for i in range(1, shards)]
     while open_ones := [s for s in found if s.key is None]:
         if not total:
             return [(0, 0)] * (shards - 1)
@@ -104,38 +125,41 @@ def balanced_shards(df: DataFrame, shards: int, weight: Column, group: Column, r
 
     Shards have nearly equal sums of ``weight`` (a positive long). Rows are
     ordered by a hash of ``group``, then of ``row``, and cut at the splitters.
-    Rows of a group share a shard, except where that would unbalance it; a
-    group larger than a shard is cut by row. Rows equal in both stay together,
+    Rows of a group share a shard; only a group larger than a shard is cut, by
+    row. Large groups are placed first, and the rest fills the shards up. Rows equal in both stay together,
     null is a value like others, and an empty input gives an empty result.
     Input columns named like the new ones are replaced.
 
     The rows themselves move once, to the task that numbers them. A shard is
     numbered in parts, so its size is not bounded by one task.
     """
-    names = [free_name(df, n) for n in ("_group", "_row", "_weight", "_part", "_first")]
-    own_group, own_row, own_weight, part, first = names
+    names = [free_name(df, n) for n in ("_group", "_row", "_weight", "_part", "_first", "_packed", "_shard")]
+    own_group, own_row, own_weight, part, first, packed_group, packed_shard = names
     keyed = df.drop(shard_column, slot_column).withColumns({
         own_group: _hashed(group), own_row: _hashed(row), own_weight: weight})
     keys = stored(keyed.select(F.col(own_group).alias("group"), F.col(own_row).alias("row"),
                                F.col(own_weight).alias("weight")), "shard-keys")
-    cuts = splitters(keys, shards)
+    placed, room = _packed(keys, shards, keys.agg(F.sum("weight")).first()[0] or 0)
+    # At most shards / TOLERANCE rows.
+    packed = F.broadcast(df.sparkSession.createDataFrame(placed, f"`{packed_group}` long, `{packed_shard}` int"))
+    cuts = splitters(keys.join(packed, F.col("group") == F.col(packed_group), "left_anti"), room)
     parts = max(16, keys.count() // (shards * SLOT_ROWS) + 1)
 
     def shard_of(g: Column, r: Column) -> Column:
         passed = [F.when((g > a) | ((g == a) & (r >= b)), 1).otherwise(0) for a, b in cuts]
-        return reduce(Column.__add__, passed, F.lit(0)).cast("int")
+        return F.coalesce(packed_shard, reduce(Column.__add__, passed, F.lit(0)).cast("int"))
 
     def part_of(g: Column, r: Column) -> Column:
         return F.pmod(F.hash(g, r), F.lit(parts))
 
-    sizes = (keys.groupBy(shard_of(F.col("group"), F.col("row")).alias(shard_column),
+    sizes = (keys.join(packed, F.col("group") == F.col(packed_group), "left").groupBy(shard_of(F.col("group"), F.col("row")).alias(shard_column),
                           part_of(F.col("group"), F.col("row")).alias(part)).count())
     within = F.expr(f"sum(count) over (partition by `{shard_column}` order by `{part}`) - count")
     firsts = stored(sizes.select(shard_column, part, within.alias(first)), "shard-parts")
-    placed = keyed.withColumns({shard_column: shard_of(F.col(own_group), F.col(own_row)),
+    numbered = keyed.join(packed, F.col(own_group) == F.col(packed_group), "left").withColumns({shard_column: shard_of(F.col(own_group), F.col(own_row)),
                                 part: part_of(F.col(own_group), F.col(own_row))})
     number = F.expr(f"row_number() over (partition by `{shard_column}`, `{part}` order by `{own_group}`, `{own_row}`)")
-    return (placed.withColumn(slot_column, number.cast("long"))
+    return (numbered.withColumn(slot_column, number.cast("long"))
             .join(firsts, [shard_column, part])
             .withColumn(slot_column, F.col(slot_column) - 1 + F.col(first))
             .select(*[c for c in df.columns if c.lower() not in (shard_column.lower(), slot_column.lower())],

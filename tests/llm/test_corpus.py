@@ -90,6 +90,18 @@ def test_shards_are_balanced_and_gapless(spark, docs, hot):
     assert shards.balanced_shards(docs.limit(0), 4, F.lit(1).cast("long"), F.col("text"), F.col("doc_id")).count() == 0
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    """Groups from one row to more than a shard; only the last kind may be cut."""
+    sizes = {f"g{i}": n for i, n in enumerate([700, 250, 240, 90, 60, 31, 30, 30, *[7] * 40, *[1] * 300])}
+    rows = [(g, i) for g, n in sizes.items() for i in range(n)]
+    placed = shards.balanced_shards(spark.createDataFrame(rows, "text string, doc_id long"), 6, F.lit(1).cast("long"),
+                                    F.col("text"), F.struct("text", "doc_id")).collect()
+    held = Counter(r.shard for r in placed)
+    cut = {g for g in sizes if len({r.shard for r in placed if r.text == g}) > 1}
+    assert len(placed) == len(rows) and cut == {"g0"}
+    assert max(held.values()) - min(held.values()) <= 0.05 * len(rows) / 6
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD_ROWS", 150)
     rng = np.random.default_rng(1)
