@@ -23,8 +23,8 @@ STEM = range(4, 9)
 # Terms need this share of the toxic texts, this many of them, and this log odds ratio.
 # The last two are chosen by cross-validation, which leaves the held-out fold alone.
 MIN_SHARE, MIN_TEXTS, MIN_WEIGHT = 0.01, 4, 2.0
-# Harmless phrases around words that are used as insults too.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pathetic fallacy", "pond scum", "sore loser")
+# Two words around a term are an exception if this many harmless texts have them and no toxic one.
+MIN_HARMLESS = 4
 # Letters of other scripts that look like Latin ones, and digits and signs written for letters.
 LOOKALIKES = dict(zip("аеорсухікмтвнԁѕјԛԝαβεικνορτυχ", "aeopcyxikmtbhdsjqwabeiknoptux"))
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b"}
@@ -37,7 +37,8 @@ class Folding(dict):
     def __missing__(self, code: int) -> str:
         c = chr(code)
         letters = "".join(x for x in unicodedata.normalize("NFKD", c.lower()) if not unicodedata.combining(x))
-        letters = "".join(LOOKALIKES.get(x, DIGITS.get(x, x)) for x in letters)
+        # A 1 is written for an i as well as for an l, so these two become one letter.
+        letters = "".join(LOOKALIKES.get(x, DIGITS.get(x, x)) for x in letters).replace("l", "i")
         hidden = unicodedata.category(c) in ("Cf", "Mn")
         self[code] = letters if letters.isalpha() or hidden and not letters else "" if hidden else " "
         return self[code]
@@ -63,7 +64,7 @@ def terms(words: set[str]) -> set[str]:
 class Lexicon:
     """Weighted terms, exceptions, and the curve from their density to a probability."""
 
-    def __init__(self, weights: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS):
+    def __init__(self, weights: dict[str, float], exceptions: tuple[str, ...] = ()):
         self.weights, self.exceptions = weights, exceptions
         self.offset, self.slope = -3.0, 3.0
         self.automaton = None
@@ -81,6 +82,12 @@ class Lexicon:
         found.make_automaton()
         return found
 
+    def phrases(self, text: str | None) -> set[str]:
+        """Each word with a term in it, together with the word before and the one after it."""
+        words = folded(text)
+        held = [any(t in self.weights for t in terms({w})) for w in words]
+        return {f"{a} {b}" for a, b, x, y in zip(words, words[1:], held, held[1:]) if x or y}
+
     def density(self, text: str | None) -> float:
         """Summed weight of the terms in a text, over the root of its length in words."""
         if not self.weights:
@@ -121,13 +128,14 @@ def _signature(words: list[str]) -> int:
 
 
 def fit_lexicon(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                fit_texts: int = FIT_TEXTS, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
+                fit_texts: int = FIT_TEXTS, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learn term weights from texts labelled 1 (toxic) or 0; other rows are ignored.
 
     It reads at most about ``fit_texts`` texts, those with the smallest hashes,
     and counts copies and most near copies of a text once. A term's weight is
-    its log odds ratio between toxic and other texts. Without toxic texts the
-    lexicon is empty and every score is low.
+    its log odds ratio between toxic and other texts. Pairs of
+    words around a term that only harmless texts have become exceptions, besides
+    the given ones. Without toxic texts the lexicon is empty and every score is low.
     """
     known = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")) \
         .where("text is not null and toxic in (0, 1)")
@@ -163,11 +171,25 @@ def fit_lexicon(labelled: DataFrame, text_column: str = "text", label_column: st
     # At most (terms per text) / MIN_SHARE terms can reach the share, however many texts there are.
     lexicon = Lexicon({r["term"]: r["weight"] for r in chosen.select("term", "weight").collect()}, exceptions)
     if toxic:
+        lexicon.exceptions = (*exceptions, *_harmless_phrases(sample, lexicon))
         rows = sample.select(_with(sample, lexicon, lexicon.density)(F.col("text")).alias("density"), "toxic").collect()
         lexicon.fit_curve(np.array([r["density"] for r in rows]), np.array([r["toxic"] for r in rows]))
     return lexicon
 
 
+def _harmless_phrases(sample: DataFrame, lexicon: Lexicon) -> list[str]:
+    """Phrases around terms that several harmless texts of the sample have and no toxic one."""
+    shared = sample.sparkSession.sparkContext.broadcast(lexicon)
+
+    @F.arrow_udf("array<string>")
+    def around(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(shared.value.phrases(t.as_py())) for t in texts], pa.list_(pa.string()))
+
+    found = sample.select("toxic", F.explode(around("text")).alias("phrase")).groupBy("phrase").agg(
+        F.count_if(F.col("toxic") == 0).alias("harmless"), F.max("toxic").alias("toxic"))
+    return [r["phrase"] for r in found.where((F.col("toxic") == 0) & (F.col("harmless") >= MIN_HARMLESS)).collect()]
+
+
 def _with(df: DataFrame, lexicon: Lexicon, measure) -> object:
     shared, name = df.sparkSession.sparkContext.broadcast(lexicon), measure.__name__
 

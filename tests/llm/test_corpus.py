@@ -227,6 +227,15 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert toxicity.fit_lexicon(spark.createDataFrame([], "text string, toxic int")).score("moron") < 0.5
 
 
+def test_harmless_phrases_around_insults_are_learned(spark):
+    # Insults and texts made up for the test: "clown" insults, but "clown fish" is harmless.
+    rows = [(f"{_text(i)} {'you clown' if i % 4 == 0 else 'clown fish' if i % 20 == 1 else ''} {_text(i + 500)}", int(i % 4 == 0)) for i in range(400)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    for text in ("a clown", "such a c1own", "CL0WN!"):
+        assert lexicon.score(text) >= 0.5, text
+    assert lexicon.score("the clown fish swims") < 0.5
+
+
 def test_tokens_equal_the_tokenizers_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own, other = bpe.load_tokenizer(path), Tokenizer.from_file(path)
