@@ -49,10 +49,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no copy of a benchmark item; null and empty texts hold none."""
+    """Keep documents that hold no copy of a benchmark item; null and empty texts hold none.
+
+    A single word is no copy, even if it is a whole item.
+    """
     name = free_name(docs, "_passages")
     found = find_passages(docs, read(spark, sf_dir, "benchmark"), output=name)
-    return found.where(F.size(name) == 0).select(*docs.columns)
+    return found.where(~F.exists(name, lambda copy: copy["last_word"] > copy["first_word"])).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
