@@ -1,9 +1,10 @@
 """Approximate search for nearest vectors that reads only as many dimensions as it needs.
 
-Vectors are dealt to lists by their nearest centre. Each query probes the lists
-whose centres are nearest to it. Inside a list, vectors are turned by a random
-rotation and kept in blocks of columns. After each block, a test on the partial
-distance abandons the candidates that are all but certain to miss the results.
+Vectors are dealt to lists by their nearest centre, and lists to shards. Each
+query probes the lists whose centres are nearest to it, and visits a shard once
+for all of its lists there. Vectors are turned by a random rotation and kept in
+blocks of columns. After each block, a test on the partial distance abandons
+the candidates that are all but certain to miss the results.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 
 from authlens.llm.frames import stored
 
-# Vectors per list and per part of a larger list, and queries that one task compares with them.
-LIST_ROWS, PART_ROWS, QUERY_ROWS = 500, 20_000, 20_000
+# Vectors per list and per shard, and queries that one task compares with a shard.
+LIST_ROWS, SHARD_ROWS, QUERY_ROWS = 500, 100_000, 20_000
 # Bounds of what is fitted on the driver: centres, and sampled vectors for each of them.
 MAX_LISTS, SAMPLE_PER_LIST, TURNS = 4096, 32, 8
 # Queries whose true neighbours tell how many lists to probe.
 TRIED = 128
-# Dimensions per column block, and how many standard errors a partial distance must be too large by.
-COLUMNS, CERTAINTY = 16, 2.5
+# Shares of the dimensions after which candidates are tested, and how many standard deviations a partial distance must be too large by.
+TESTS, CERTAINTY = (0.5, 0.75, 1.0), 2.5
+# Queries whose first column block is compared with all vectors at once.
+TOGETHER = 64
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -41,11 +44,32 @@ def _products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lists:
-    """Centres of the lists, the rotation of all vectors, and (once known) how many rows each list has."""
+    """Centres of the lists, the rotation of all vectors, and (once known) each list's rows, first shard and number of shards."""
 
     centres: np.ndarray
     rotation: np.ndarray
     sizes: np.ndarray | None = None
+    first: np.ndarray | None = None
+    shards: np.ndarray | None = None
+
+    def deal(self, sizes: np.ndarray) -> None:
+        """Fill shards with whole lists; a list that is larger than a shard gets several of its own."""
+        self.sizes, self.shards = sizes, np.maximum(-(-sizes // SHARD_ROWS), 1)
+        self.first, shard, held = np.zeros(len(sizes), np.int64), 0, 0
+        for i, (size, parts) in enumerate(zip(sizes.tolist(), self.shards.tolist())):
+            if held and held + size > SHARD_ROWS:
+                shard, held = shard + 1, 0
+            self.first[i], held = shard, held + size
+            if parts > 1:
+                shard, held = shard + parts, 0
+
+    def visits(self, order: np.ndarray) -> list[dict]:
+        """The shards that hold some lists, in the lists' order, each with its lists."""
+        found: dict[int, list[int]] = {}
+        for i in order.tolist():
+            for part in range(int(self.shards[i])):
+                found.setdefault(int(self.first[i]) + part, []).append(i)
+        return [{"shard": shard, "lists": lists} for shard, lists in found.items()]
 
     def nearest(self, rows: np.ndarray) -> np.ndarray:
         return np.argmin((self.centres ** 2).sum(axis=1) - 2 * rows @ self.centres.T, axis=1)
@@ -68,48 +92,70 @@ def _fitted(sample: np.ndarray, lists: int) -> Lists:
     return Lists(centres, rotation)
 
 
-def scan(vectors: np.ndarray, blocks: list[np.ndarray], norms: np.ndarray, query: np.ndarray,
+def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
+    """Rotated vectors cut into blocks of columns, one for each test."""
+    return [np.ascontiguousarray(b) for b in np.split(rotated, [math.ceil(t * rotated.shape[1]) for t in TESTS[:-1]], axis=1)]
+
+
+def first_distances(block: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Squared distances of all queries to all vectors in the first block's dimensions."""
+    part = queries[:, :block.shape[1]]
+    return (part ** 2).sum(axis=1)[:, None] + (block ** 2).sum(axis=1) - 2 * part @ block.T
+
+
+def scan(alive: np.ndarray, partial: np.ndarray, blocks: list[np.ndarray], norms: np.ndarray, query: np.ndarray,
          rotated: np.ndarray, floor: float) -> np.ndarray:
-    """Places of the vectors that may have an inner product of ``floor`` or more with the query.
+    """Those of the vectors ``alive`` that may have an inner product of ``floor`` or more with the query.
 
-    Such a vector lies within a certain distance of the query. A part of the
-    dimensions, after a random rotation, estimates the whole distance with an
-    error that shrinks with their number.
+    Such a vector lies within a certain distance of the query. After a random
+    rotation, the share of a squared distance that falls on some of the
+    dimensions follows a beta distribution. A candidate is abandoned if its
+    ``partial`` distance would be an outlier for one within the limit.
     """
-    alive = np.arange(len(vectors))
     if floor == -math.inf:
         return alive
-    limit = norms + query @ query - 2 * floor
-    partial, seen, size = np.zeros(len(vectors)), 0, len(query)
-    for block in blocks:
-        part = rotated[seen:seen + block.shape[1]]
+    limit, size, seen = norms[alive] + query @ query - 2 * floor, len(query), 0
+    for i, block in enumerate(blocks):
+        if i:
+            partial = partial + ((block[alive] - rotated[seen:seen + block.shape[1]]) ** 2).sum(axis=1)
         seen += block.shape[1]
-        partial = partial + ((block[alive] - part) ** 2).sum(axis=1)
-        slack = (1 + CERTAINTY / math.sqrt(seen)) ** 2 if seen < size else 1 + 1e-9
-        passed = partial * (size / seen) <= limit[alive] * slack + 1e-9
-        alive, partial = alive[passed], partial[passed]
+        share = seen / size + CERTAINTY * math.sqrt(2 * seen * (size - seen) / (size + 2)) / size
+        passed = partial <= limit * share + 1e-9 * (1 + norms[alive])
+        alive, partial, limit = alive[passed], partial[passed], limit[passed]
     return alive
 
 
 def _searched(vectors: DataFrame, queries: DataFrame, lists, k: int) -> DataFrame:
-    """The ``k`` best vectors of each (list, part) for each query sent there."""
+    """The ``k`` best vectors of each shard for each query sent there, if they reach the query's floor."""
 
     def search(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         results = []
         if len(held) and len(asked):
+            held = held.sort_values("list")
             ids, rows = held["id"].to_numpy(), _rows(held["vector"])
-            turned = rows @ lists.value.rotation
-            blocks = [np.ascontiguousarray(turned[:, i:i + COLUMNS]) for i in range(0, rows.shape[1], COLUMNS)]
+            starts = np.searchsorted(held["list"].to_numpy(), np.arange(len(lists.value.centres) + 1))
+            blocks = column_blocks(rows @ lists.value.rotation)
             norms, queries = (rows ** 2).sum(axis=1), _rows(asked["vector"])
-            for name, query, rotated, floor in zip(asked["id"], queries, queries @ lists.value.rotation, asked["floor"]):
-                at = scan(rows, blocks, norms, query, rotated, -math.inf if math.isnan(floor) else floor)
-                at = at[ids[at] != name]
-                scores = _products(rows[at], query)
-                first = np.lexsort((ids[at], -scores))[:k]
-                results.append(pd.DataFrame({"query_id": name, "vec_id": ids[at][first], "score": scores[first]}))
+            turned = queries @ lists.value.rotation
+            for i, (name, floor, probed) in enumerate(zip(asked["id"], asked["floor"], asked["lists"])):
+                if i % TOGETHER == 0:
+                    partial = first_distances(blocks[0], turned[i:i + TOGETHER])
+                query, rotated, near = queries[i], turned[i], partial[i % TOGETHER]
+                floor = -math.inf if math.isnan(floor) else floor
+                best, scores = np.zeros(0, np.int64), np.zeros(0)
+                # The nearest list first; its results bound the search of the others.
+                for part in (probed[:1], probed[1:]):
+                    places = np.concatenate([np.zeros(0, np.int64), *[np.arange(starts[j], starts[j + 1]) for j in part]])
+                    at = scan(places, near[places], blocks, norms, query, rotated, floor)
+                    at = at[ids[at] != name]
+                    best, scores = np.append(best, at), np.append(scores, _products(rows[at], query))
+                    first = np.lexsort((ids[best], -scores))[:k]
+                    best, scores = best[first], scores[first]
+                    floor = max(floor, scores[-1]) if len(scores) == k else floor
+                results.append(pd.DataFrame({"query_id": name, "vec_id": ids[best], "score": scores})[scores >= floor])
         return pd.concat(results) if results else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    key = ["list", "part", "turn"]
+    key = ["shard", "turn"]
     return vectors.groupBy(*key).cogroup(queries.groupBy(*key)).applyInPandas(search, FOUND)
 
 
@@ -152,35 +198,37 @@ def _nearest(vectors: DataFrame, queries: DataFrame, k: int, recall: float) -> D
     home = F.pandas_udf(lambda rows: pd.Series(centres.value.nearest(_rows(rows))), "int")
     listed = stored(vectors.withColumn("list", home("vector")), "listed-vectors")
     sizes = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}
-    lists.sizes = np.array([sizes.get(i, 0) for i in range(size)])
+    lists.deal(np.array([sizes.get(i, 0) for i in range(size)]))
     probes = _probes(listed, queries, lists, k, recall)
     shared = spark.sparkContext.broadcast(lists)
 
-    @F.pandas_udf("array<int>")
-    def chosen(rows: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<struct<shard:int,lists:array<int>>>")
+    def visits(rows: pd.Series) -> pd.Series:
         order = shared.value.order(_rows(rows))
         # Lists that are too small to fill the results do not count.
         enough = (np.cumsum(shared.value.sizes[order], axis=1) <= k).sum(axis=1) + 1
-        return pd.Series([o[:max(probes, n)] for o, n in zip(order, enough)])
-
-    # Large lists are cut into parts; the queries of a list meet all of them, in turns of bounded size.
-    parts = spark.createDataFrame([(i, int(n) // PART_ROWS + 1) for i, n in enumerate(lists.sizes)], "list int, parts int")
-    asked = stored(queries.withColumn("lists", chosen("vector")), "queries")
-    sent = asked.select("id", F.posexplode("lists").alias("place", "list"))
-    turns = sent.groupBy("list").agg((F.count("*") / QUERY_ROWS + 1).cast("int").alias("turns"))
-    parts = F.broadcast(stored(parts.join(turns, "list", "left").fillna(1), "parts"))
-    held = (listed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-            .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).select("id", "vector", "list", "part", "turn"))
-
-    def probed(rows: DataFrame) -> DataFrame:
-        return (rows.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                .withColumn("turn", F.pmod(F.xxhash64("id"), "turns").cast("int")).select("id", "vector", "floor", "list", "part", "turn"))
-
-    first = asked.select("id", "vector", F.col("lists")[0].alias("list"), F.lit(None).cast("double").alias("floor"))
-    found = stored(_searched(held, probed(first), shared, k), "nearest-list")
+        return pd.Series([shared.value.visits(o[:max(probes, n)]) for o, n in zip(order, enough)])
+
+    asked = stored(queries.withColumn("visits", visits("vector")), "queries")
+    # A shard meets its queries in turns of bounded size.
+    turns = F.broadcast(stored(asked.select(F.explode("visits.shard").alias("shard")).groupBy("shard").agg(
+        (F.count("*") / QUERY_ROWS + 1).cast("int").alias("turns")), "turns"))
+    homes = spark.createDataFrame(pd.DataFrame({"list": np.arange(size), "first": lists.first, "shards": lists.shards}))
+    held = (listed.join(F.broadcast(homes), "list").withColumn("shard", (F.col("first") + F.pmod(F.xxhash64("id"), "shards")).cast("int"))
+            .join(turns, "shard").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
+            .select("id", "vector", "list", "shard", "turn"))
+
+    def sent(rows: DataFrame) -> DataFrame:
+        return (rows.select("id", "vector", "floor", "visit.*").join(turns, "shard")
+                .withColumn("turn", F.pmod(F.xxhash64("id"), "turns").cast("int")).drop("turns"))
+
+    first = asked.select("id", "vector", F.lit(None).cast("double").alias("floor"), F.col("visits")[0].alias("visit"))
+    found = stored(_searched(held, sent(first), shared, k), "nearest-shard")
+    if lists.first.max() + lists.shards[-1] == 1:
+        return found
     floors = _best(found, k).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    others = asked.join(floors, "id", "left").withColumn("list", F.explode(F.slice("lists", 2, size)))
-    return found.union(_searched(held, probed(others), shared, k))
+    others = asked.join(floors, "id", "left").withColumn("visit", F.explode(F.slice("visits", F.lit(2), F.size("visits"))))
+    return found.union(_searched(held, sent(others), shared, k))
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from heapq import heappop, heappush
@@ -141,7 +142,8 @@ def balanced_shards(df: DataFrame, shards: int, weight: Column, group: Column, r
                                F.col(own_weight).alias("weight")), "shard-keys")
     placed, room = _packed(keys, shards, keys.agg(F.sum("weight")).first()[0] or 0)
     # At most shards / TOLERANCE rows.
-    packed = F.broadcast(df.sparkSession.createDataFrame(placed, f"`{packed_group}` long, `{packed_shard}` int"))
+    packed = F.broadcast(df.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps([{"of": group, "shard": shard} for group, shard in placed])), "array<struct<of:bigint,shard:int>>")).alias(packed_group, packed_shard)))
     cuts = splitters(keys.join(packed, F.col("group") == F.col(packed_group), "left_anti"), room)
     parts = max(16, keys.count() // (shards * SLOT_ROWS) + 1)
 

@@ -132,7 +132,10 @@ def _vectors(spark):
     return rows, spark.createDataFrame(rows + odd, "id long, vector array<double>")
 
 
-def test_nearest_vectors_are_nearly_all_found(spark):
+@pytest.mark.parametrize(("shard", "queries"), [(100_000, 20_000), (400, 50)])
+def test_nearest_vectors_are_nearly_all_found(spark, monkeypatch, shard, queries):
+    monkeypatch.setattr(dimension_scan, "SHARD_ROWS", shard)
+    monkeypatch.setattr(dimension_scan, "QUERY_ROWS", queries)
     rows, table = _vectors(spark)
     found = {}
     for r in dimension_scan.nearest_vectors(table, table.where("id % 20 = 0 or id = 7006"), 10).collect():
@@ -163,8 +166,9 @@ def test_the_scan_keeps_what_reaches_the_floor_and_drops_most_others():
     random = np.random.default_rng(1)
     rows, query = random.standard_normal((5000, 64)), random.standard_normal(64)
     rotation, _ = np.linalg.qr(random.standard_normal((64, 64)))
-    blocks = np.split(rows @ rotation, 4, axis=1)
+    blocks, turned = dimension_scan.column_blocks(rows @ rotation), query @ rotation
+    partial = dimension_scan.first_distances(blocks[0], turned[None])[0]
     scores = rows @ query
     floor = np.sort(scores)[-20]
-    kept = dimension_scan.scan(rows, blocks, (rows ** 2).sum(axis=1), query, query @ rotation, floor)
+    kept = dimension_scan.scan(np.arange(5000), partial, blocks, (rows ** 2).sum(axis=1), query, turned, floor)
     assert len(set(kept) & set(np.flatnonzero(scores >= floor))) >= 19 and len(kept) < 25
