@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from authlens.llm import (bpe, chat, decontaminate, frames, language, ppm, shards, simhash, topk,
+from authlens.llm import (bpe, chat, decontaminate, frames, language, ppm, queries, shards, simhash, topk,
                           toxicity, warc)
 from authlens.operators import components
 
@@ -102,21 +102,57 @@ def test_groups_that_fit_into_a_shard_stay_whole(spark):
     assert max(held.values()) - min(held.values()) <= 0.05 * len(rows) / 6
 
 
-def test_top_products_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(topk, "SHARD_ROWS", 150)
+def _best_products(vectors, query, k):
+    scores = sorted((-int(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query)[:k]
+    return [(rank + 1, i, -s) for rank, (s, i) in enumerate(scores)]
+
+
+@pytest.mark.parametrize("cells", [900, 4000, topk.CELLS])
+def test_top_products_equal_brute_force(spark, monkeypatch, cells):
+    monkeypatch.setattr(topk, "CELLS", cells)
     rng = np.random.default_rng(1)
     vectors = {i: rng.integers(-50, 50, 6).tolist() for i in range(500)}
     vectors.update({i: [9, 9, 9, 9, 9, 9] for i in range(500, 800)})  # ties
-    rows = [*vectors.items(), (900, None), (901, [1, None, 2, 3, 4, 5]), (None, [1] * 6), (902, [1, 2]), (3, vectors[3])]
+    short = {i: [i % 7, -i] for i in range(1000, 1300)}
+    rows = [*vectors.items(), *short.items(), (900, None), (901, [1, None, 2, 3, 4, 5]), (None, [1] * 6), (902, []), (3, vectors[3])]
     table = spark.createDataFrame(rows, "id long, vector array<long>")
     found = topk.top_inner_products(table, table.where("id % 50 = 0"), 5).collect()
-    for query in range(0, 800, 50):
-        scores = sorted((-int(np.dot(vectors[query], v)), i) for i, v in vectors.items() if i != query)[:5]
-        assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == \
-            [(k + 1, i, -s) for k, (s, i) in enumerate(scores)]
+    assert len(found) == 5 * (16 + 6)
+    for group, names in ((vectors, range(0, 800, 50)), (short, range(1000, 1300, 50))):
+        for query in names:
+            assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == _best_products(group, query, 5)
     assert topk.top_inner_products(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_regions_that_cannot_hold_results_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CELLS", 1000)
+    searches = []
+    search = topk._searched
+    monkeypatch.setattr(topk, "_searched", lambda leaves, visits, k: searches.append((leaves, visits)) or search(leaves, visits, k))
+    rng = np.random.default_rng(2)
+    corners = np.array([[x, y, z] for x in (-1000, 1000) for y in (-1000, 1000) for z in (-1000, 1000)])
+    vectors = {i: (corners[i % 8] + rng.integers(-20, 20, 3)).tolist() for i in range(2000)}
+    table = spark.createDataFrame([*vectors.items()], "id long, vector array<long>")
+    found = topk.top_inner_products(table, table.where("id % 80 < 8"), 5).collect()
+    for query in (0, 1, 2, 3, 1920, 1927):
+        assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == _best_products(vectors, query, 5)
+    shards = searches[0][0].select("shard").distinct().count()
+    assert shards >= 8 and searches[1][1].count() < 200 * (shards - 1) / 4
+
+
+def test_vectors_in_fixed_point_equal_brute_force(spark, tmp_path):
+    """Components are rounded down to 1/1024; rows with a null, an infinite or no number take no part."""
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=5).astype(np.float32).tolist()) for i in range(300)]
+    rows += [(400, None), (500, [1.0, None, 0.0, 0.0, 0.0]), (600, [math.nan] * 5), (700, [math.inf, 1.0, 1.0, 1.0, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.nearest_vectors(spark, str(tmp_path)).collect()
+    vectors = {i: [math.floor(1024 * x) for x in v] for i, v in rows[:300]}
+    assert {r.query_id for r in found} == {0, 100, 200}
+    for query in (0, 100, 200):
+        assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == _best_products(vectors, query, 10)
+
+
 def test_archives_give_back_what_was_written(spark):
     pages = {1: "<p>é</p>", 2: "x\r\n\r\nWARC/1.1\r\n", 3: "<p>é</p>", 4: None, 5: "", 6: "y" * 100_000}
     table = spark.createDataFrame([(i, "http://a/\nWARC-Type: x" if i == 1 else None, t, "z") for i, t in pages.items()],
