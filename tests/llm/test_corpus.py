@@ -5,11 +5,13 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -57,6 +59,19 @@ def _reachable(prints, limit):
     return group
 
 
+def test_fingerprints_equal_the_plain_definition():
+    def plain(text):
+        words = [w for w in re.split("[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    texts = ["", " \n", "One", "one TWO", "a b c", "a b c a b c a b c", "ÀB\u00a0C É\u2003x\x0by\x1fz İ", _text(1, 5000), _text(2)]
+    for text in texts:
+        assert simhash.fingerprint(text, 3) % 2 ** 64 == plain(text), text[:20]
+    assert simhash.fingerprint(None, 3) == 0
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count()
@@ -171,6 +186,46 @@ def test_archives_give_back_what_was_written(spark):
     assert light.count() == 2
 
 
+def test_unwanted_payloads_are_not_read(spark, tmp_path):
+    """The last record is cut off: a read that filters it out succeeds, one that needs its payload fails."""
+    def record(kind, number, length, payload):
+        return (f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:record:{number}>\r\n"
+                f"Content-Length: {length}\r\n\r\n{payload}\r\n\r\n")
+    path = tmp_path / "cut.warc"
+    path.write_bytes((record("response", 1, 5, "whole") + record("metadata", 2, 9_000_000, "cut off")).encode())
+    rows = warc.read_warc(spark, str(path)).where("record_type = 'response'").collect()
+    assert [(r.record_id, bytes(r.payload)) for r in rows] == [("<urn:record:1>", b"whole")]
+    assert warc.read_warc(spark, str(path), "record_id string").count() == 2
+    with pytest.raises(Exception, match="cut off"):
+        warc.read_warc(spark, str(path)).collect()
+
+
+def test_archives_of_odd_tables(spark):
+    schema = "page_id long, url string, html string"
+    rows = [(1, "a", "same"), (1, "a", "same"), (2, "b", "same"), (None, None, "same"), (None, None, None), (3, "c", "other")]
+    path = frames.shared_path(spark, "test-odd-archive")
+    warc.write_warc(spark.createDataFrame(rows, schema), path, "page_id", "url", "html")
+    found = Counter((r.record_id, r.record_type, r.refers_to, bytes(r.payload)) for r in warc.read_warc(spark, path).collect())
+    assert found == {("<urn:record:1>", "response", None, b"same"): 2, ("<urn:record:2>", "revisit", "<urn:record:1>", b""): 1,
+                     ("<urn:record:>", "response", None, b"same"): 1, ("<urn:record:>", "response", None, b""): 1,
+                     ("<urn:record:3>", "response", None, b"other"): 1}
+    path = frames.shared_path(spark, "test-empty-archive")
+    warc.write_warc(spark.createDataFrame([], schema), path, "page_id", "url", "html")
+    assert warc.read_warc(spark, path).count() == 0
+
+
+def test_conversations_equal_brute_force(spark):
+    # Chat turns made up for the test.
+    rnd = random.Random(6)
+    talks = {i: tuple(rnd.choice("ab") for _ in range(rnd.randint(1, 5))) for i in range(60)}
+    talks.update({60: ("long " * 100_000,), 61: ("long " * 100_000, "end")})
+    log = spark.createDataFrame([(i, at, "assistant" if at % 2 else "user", t) for i, talk in talks.items() for at, t in enumerate(talk)],
+                                "conv_id long, turn long, role string, text string")
+    whole = {i for i, talk in talks.items() if not any(
+        other[:len(talk)] == talk and (len(other) > len(talk) or j < i) for j, other in talks.items() if j != i)}
+    assert {r.conv_id for r in chat.chat_texts(log).collect()} == whole
+
+
 def test_only_longest_conversations_are_rendered(spark):
     # Chat turns made up for the test.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello<|im_end|>"), (3, 0, "user", "hi"),
