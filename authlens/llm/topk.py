@@ -68,7 +68,8 @@ class KDTree:
     def __init__(self, leaves: pd.DataFrame):
         leaves = leaves.sort_values("leaf")
         self.ids = leaves["ids"].to_list()
-        self.vectors = [np.reshape(v, (len(i), -1)) for v, i in zip(leaves["vectors"], self.ids)]
+        self.starts = np.cumsum([0, *map(len, self.ids)]).tolist()
+        self.vectors = np.concatenate(leaves["vectors"].to_list()).reshape(self.starts[-1], -1)
         self.low, self.high = _matrix(leaves["low"]), _matrix(leaves["high"])
         smallest = level = np.array([i.min() for i in self.ids])
         low, high = self.low, self.high
@@ -84,8 +85,9 @@ class KDTree:
         Nodes are opened from the best bound on, until it cannot beat the kth
         result. ``floors`` has the kth result known from other shards, if any.
         """
-        inner = len(self.ids) - 1
-        for query, name, floor, bound in zip(queries, own, floors, _bounds(queries, self.low, self.high).tolist()):
+        inner, bounds = len(self.ids) - 1, _bounds(queries, self.low, self.high).tolist()
+        vectors, queries = _exact(self.vectors, queries)
+        for query, name, floor, bound in zip(queries, own, floors, bounds):
             best: list[tuple[int, int]] = []
             open_nodes = [(-bound[0], self.smallest[0], 0)]
             while open_nodes:
@@ -96,8 +98,8 @@ class KDTree:
                     for child in (2 * node + 1, 2 * node + 2):
                         heapq.heappush(open_nodes, (-bound[child], self.smallest[child], child))
                     continue
-                ids, (vectors, wanted) = self.ids[node - inner], _exact(self.vectors[node - inner], query[None])
-                scores = vectors @ wanted[0]
+                leaf = node - inner
+                ids, scores = self.ids[leaf], vectors[self.starts[leaf]:self.starts[leaf + 1]] @ query
                 for at in np.lexsort((ids, -scores))[:k + 1].tolist():
                     found = int(scores[at]), -int(ids[at])
                     if found[1] == -name or found < floor:
