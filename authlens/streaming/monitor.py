@@ -22,10 +22,10 @@ SNAPSHOT_DIR, ALERT_DIR, CLOCK_DIR = "snapshots", "alerts", "trigger-times"
 
 def _trigger_time(spark: SparkSession, path: str, batch_id: int) -> dt.datetime:
     """The wall-clock time at which batch ``batch_id`` was first tried."""
-    now = spark.createDataFrame([(batch_id, dt.datetime.now(dt.timezone.utc))], "batch_id long, as_of timestamp")
-    append_table(now, path)
-    tried = spark.read.schema(now.schema).parquet(path).where(F.col("batch_id") == batch_id)
-    return tried.agg(F.min("as_of")).first()[0]
+    now = spark.createDataFrame([(dt.datetime.now(dt.timezone.utc),)], "as_of timestamp")
+    tries = f"{path}/{BATCH_COLUMN}={batch_id}"
+    append_table(now, tries)
+    return spark.read.schema(now.schema).parquet(tries).agg(F.min("as_of")).first()[0]
 
 
 def monitor_batches(spark: SparkSession, read_log, out: str, lookback: str = "60 minutes",

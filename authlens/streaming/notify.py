@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from authlens.functions.timecols import MICROS_PER_SECOND
 from authlens.operators.notify import TTL_SECONDS, alert_key, alert_messages, enrich_alerts, suppress_repeats
 from authlens.sources.sinks import BATCH_COLUMN, write_batch
+from authlens.sources.versions import remove_batch, write_removable
 from authlens.streaming.suppress import IDLE_SECONDS, suppress_stream
 
 OUTBOX_COLUMNS = ["monitor", "as_of", "alert_id", "time", "severity", "type", "message",
@@ -24,7 +25,8 @@ def write_notifications(alerts: DataFrame, snapshots: DataFrame, out: str, batch
 
     The time at which each key was last accepted is stored beside the outbox,
     per batch. A batch starts from what the one before it left, so a retry
-    decides as the first attempt did. Keys idle for ``idle`` seconds are forgotten.
+    decides as the first attempt did. Keys idle for ``idle`` seconds are forgotten,
+    and times that no retry can need any more are removed.
     """
     spark, outbox, state = alerts.sparkSession, f"{out}/{OUTBOX_DIR}", f"{out}/{ACCEPTED_DIR}"
     before = (spark.read.schema(ACCEPTED).parquet(f"{state}/{BATCH_COLUMN}={batch_id - 1}") if batch_id
@@ -38,7 +40,8 @@ def write_notifications(alerts: DataFrame, snapshots: DataFrame, out: str, batch
     accepted = (before.union(written.select("dedup_key", F.unix_micros("as_of")))
                 .groupBy("dedup_key").agg(F.max("last").alias("last")))
     oldest = F.unix_micros(F.lit(snapshots.agg(F.max("as_of")).first()[0]).cast("timestamp")) - F.lit(idle * MICROS_PER_SECOND)
-    write_batch(accepted.where(F.coalesce(F.col("last") >= oldest, F.lit(True))), state, batch_id)
+    write_removable(accepted.where(F.coalesce(F.col("last") >= oldest, F.lit(True))), state, batch_id)
+    remove_batch(spark, state, batch_id - 2)
 
 
 def notify_stream(alerts: DataFrame, snapshots: DataFrame, outbox: str, checkpoint: str,

@@ -191,6 +191,12 @@ def test_monitor_survives_a_future_event(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "snapshots")).count() == 2
 
 
+def test_a_retried_trigger_keeps_its_time(spark, tmp_path):
+    from authlens.streaming.monitor import _trigger_time
+    first, other, again = (_trigger_time(spark, str(tmp_path / "times"), batch) for batch in (0, 1, 0))
+    assert first == again < other
+
+
 def test_plain_summaries_are_stored(spark, sf0001):
     from authlens.operators.summaries import plain_summary
     rows = reports.summarize_snapshots_with_model(spark, sf0001).collect()
@@ -264,6 +270,8 @@ def test_notifications_of_a_retried_batch_stay_the_same(spark, tmp_path):
         batch(1, "12:02:59.999999", "12:03:00", "12:05:00")
     batch(2)
     batch(3, "12:05:59", "12:06:00")
+    # Only what a retry of the last batch needs is left of the suppression state.
+    assert sorted(os.listdir(os.path.join(out, "last-accepted"))) == ["batch_id=2", "batch_id=3"]
     got = spark.read.parquet(f"{out}/outbox").orderBy("as_of").collect()
     assert [r.time for r in got] == ["12:00:00", "12:03:00", "12:06:00"]
 
