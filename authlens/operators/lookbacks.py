@@ -2,19 +2,23 @@
 
 Each channel's hours are summed up once: counts, a set sketch of accounts and a
 quantile sketch of latencies. A window merges its whole hours with what its two
-cut hours contribute, so a week costs little more than a day.
+cut hours contribute. The hours of a channel lie side by side while they are
+merged, so no sketch is copied once per window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.numeric import ratio
+from authlens.functions.timecols import micros
 from authlens.operators.series import is_failure
 from authlens.operators.windows import instant_buckets
+from authlens.sources.sinks import stored
 
 # Sketch sizes: accounts are exact up to 2^14 per window; a latency's rank is off by about 0.2%.
 ACCOUNT_BITS, LATENCY_SIZE = 14, 800
@@ -29,25 +33,37 @@ def _summaries() -> list[Column]:
             F.kll_sketch_agg_bigint("latency_ms", LATENCY_SIZE).alias("latencies"), F.count("latency_ms").alias("timed")]
 
 
+def _merged() -> dict[str, Column]:
+    """The statistics of several summaries together."""
+    return {"attempts": F.sum("attempts"), "failures": F.sum("failures"), "accounts": F.theta_union_agg("accounts", ACCOUNT_BITS),
+            "latencies": F.kll_merge_agg_bigint("latencies"), "timed": F.sum("timed")}
+
+
+def _whole_hours(hours: DataFrame, instants: DataFrame, minutes: int) -> DataFrame:
+    """Per instant and channel, the merged ``hours`` that lie wholly within ``minutes`` before it."""
+    marks = hours.select("channel").distinct().crossJoin(instants.select("instant_id", "as_of"))
+    line = hours.withColumn("at", F.unix_micros("bucket")).unionByName(marks.withColumn("at", F.unix_micros("as_of")), allowMissingColumns=True)
+    inside = Window.partitionBy("channel").orderBy("at").rangeBetween(-micros(f"{minutes} minutes"), 1 - micros(BUCKET))
+    found = line.select("instant_id", "as_of", F.lit(minutes).alias("lookback_minutes"), "channel",
+                        *[c.over(inside).alias(n) for n, c in _merged().items()])
+    return found.where("as_of is not null and attempts is not null")
+
+
 def lookback_statistics(events: DataFrame, instants: DataFrame, lookbacks: Sequence[int] = (60, 1440, 10080)) -> DataFrame:
     """Per instant, lookback (minutes) and channel: rates, accounts, accounts shared with other channels, latency percentiles.
 
     ``events`` must be one row per event; those without a channel are dropped.
     """
-    held = events.where("channel is not null").withColumn("bucket", F.date_trunc("hour", "ts"))
-    hours = held.groupBy("bucket", "channel").agg(*_summaries())
-    windows = None
-    for minutes in lookbacks:
-        touched = instant_buckets(instants, f"{minutes} minutes", BUCKET).withColumn("lookback_minutes", F.lit(minutes))
-        windows = touched if windows is None else windows.union(touched)
+    held = events.withColumn("bucket", F.date_trunc("hour", "ts")).where("channel is not null and bucket is not null")
+    hours = stored(held.groupBy("bucket", "channel").agg(*_summaries()), "channel-hours")
     key = ["instant_id", "as_of", "lookback_minutes", "channel"]
-    whole = windows.where("full").join(hours, "bucket").select(*key, *hours.columns[2:])
     at = F.unix_micros("ts")
-    cut = (windows.where("not full").join(held, "bucket").where((at >= F.col("_lo")) & (at <= F.col("_hi")))
+    edges = reduce(DataFrame.union, [instant_buckets(instants, f"{m} minutes", BUCKET).where("not full").withColumn("lookback_minutes", F.lit(m))
+                                     for m in lookbacks])
+    cut = (edges.join(held, "bucket").where((at >= F.col("_lo")) & (at <= F.col("_hi")))
            .groupBy(*key).agg(*_summaries()))
-    channels = whole.union(cut).groupBy(*key).agg(
-        F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"), F.theta_union_agg("accounts", ACCOUNT_BITS).alias("accounts"),
-        F.kll_merge_agg_bigint("latencies").alias("latencies"), F.sum("timed").alias("timed"))
+    # Dealt by window, so that its channels are together for what they share.
+    channels = reduce(DataFrame.union, [*[_whole_hours(hours, instants, m) for m in lookbacks], cut]).repartition(*key[:3]).groupBy(*key).agg(*[c.alias(n) for n, c in _merged().items()])
     return _shared(channels, key[:3]).select(
         *key, "attempts", "failures", ratio(F.col("failures"), F.col("attempts")).alias("fail_rate"),
         F.theta_sketch_estimate("accounts").alias("accounts"), "shared_accounts",

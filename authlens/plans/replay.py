@@ -180,7 +180,10 @@ def fail_rate_alert_history(spark: SparkSession, data_dir: str, start=PERIOD_STA
 def lookback_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's last hour, day and week at every instant: rates, accounts and latency percentiles."""
     prepare(spark)
-    events = se.distinct_events(read_table(spark, data_dir, "login_events"), ["id", "ts", "channel", "result", "user_hash", "latency_ms"])
+    # Accounts are only counted, so a short hash stands for each.
+    account = F.when(F.col("user_hash").isNotNull(), F.xxhash64("user_hash"))
+    events = se.distinct_events(read_table(spark, data_dir, "login_events").withColumn("user_hash", account),
+                                ["id", "ts", "channel", "result", "user_hash", "latency_ms"])
     return lookbacks.lookback_statistics(events, read_table(spark, data_dir, "eval_instants"))
 
 

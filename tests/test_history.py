@@ -123,3 +123,12 @@ def test_campaigns_equal_plain_reachability(spark):
     found = campaigns.attack_campaigns(table, members).withColumns(dict(zip(("started_at", "ended_at"), utc))).collect()
     assert len(expected) > 1 and sorted(
         (r[0], *[t.replace(tzinfo=dt.timezone.utc) for t in r[1:3]], *r[3:]) for r in found) == sorted(expected)
+
+
+def test_whole_hours_of_a_window_become_one_row(spark):
+    """48 made-up events, one an hour; the window of a day holds 23 of their hours whole."""
+    prepare(spark)
+    table = events(spark, [{"id": i, "ts": ts("2025-06-01 00:30:00") + dt.timedelta(hours=i), "channel": "A"} for i in range(48)])
+    hours = table.groupBy(F.date_trunc("hour", "ts").alias("bucket"), "channel").agg(*lookbacks._summaries())
+    instants = spark.createDataFrame([(1, ts("2025-06-02 06:30:00"))], "instant_id long, as_of timestamp")
+    assert [r.attempts for r in lookbacks._whole_hours(hours, instants, 1440).collect()] == [23]
