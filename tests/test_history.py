@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from authlens.operators import campaigns, lookbacks, segments
+from authlens.operators import campaigns, lookbacks, risk, segments
 from authlens.operators.identity import NOBODY
 from authlens.operators.online import continue_scores
 from authlens.plans import monitor, replay
@@ -132,3 +132,10 @@ def test_whole_hours_of_a_window_become_one_row(spark):
     hours = table.groupBy(F.date_trunc("hour", "ts").alias("bucket"), "channel").agg(*lookbacks._summaries())
     instants = spark.createDataFrame([(1, ts("2025-06-02 06:30:00"))], "instant_id long, as_of timestamp")
     assert [r.attempts for r in lookbacks._whole_hours(hours, instants, 1440).collect()] == [23]
+
+
+def test_an_event_is_one_step_and_a_failure_one_more_per_window(spark):
+    table = spark.createDataFrame([("k", 1, 10, False, 10), ("k", 2, 20, True, None)], "key string, id long, at long, failed boolean, success long")
+    steps = risk._steps(table, risk.FAILURES).collect()
+    assert sorted((r.at, r.id) for r in steps if r.id) == [(10, 1), (20, 2)]
+    assert sorted(r.at - 20 for r in steps if not r.id) == sorted(risk.WINDOWS.values())
