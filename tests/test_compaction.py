@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from authlens import schemas
@@ -98,3 +99,15 @@ def test_an_evaluation_reads_only_its_days(spark, log):
     assert evaluation.snapshot(event_log.read_event_log(spark, log), "2025-06-03T12:00:00Z").count() == 1
     with pytest.raises(Exception, match="part.parquet"):
         event_log.read_event_log(spark, log).agg({"ts": "max"}).collect()
+
+
+def test_a_task_writes_more_dates_than_it_keeps_files_open(spark, tmp_path):
+    """Made-up events of 100 dates in one task, out of order; the files are small and the session's setting stays."""
+    log, before = str(tmp_path / "log"), spark.conf.get(event_log.WRITERS)
+    days = [ts("2025-01-01 10:00:00") + dt.timedelta(days=i * 37 % 100) for i in range(300)]
+    table = events(spark, [{"id": i, "ts": day} for i, day in enumerate(days)]).coalesce(1)
+    event_log.append_events(table, log)
+    assert Counter(r.ts for r in event_log.read_event_log(spark, log).collect()) == Counter(r.ts for r in table.collect())
+    written = list((tmp_path / "log").glob("*/*/*.parquet"))
+    assert len(written) == 100 and pq.ParquetFile(written[0]).metadata.row_group(0).column(0).compression == "ZSTD"
+    assert spark.conf.get(event_log.WRITERS) == before
