@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.timecols import micros
 from authlens.operators.components import connected_components
-from authlens.operators.identity import COLUMNS, identities
+from authlens.operators.identity import COLUMNS, digest, identities
 from authlens.operators.series import is_failure
 from authlens.sources.sinks import stored
 
@@ -25,7 +25,7 @@ def failure_links(failures: DataFrame, reach: str = REACH) -> DataFrame:
     a span comes from a table with one row per value and span.
     """
     at = F.unix_micros("ts")
-    named = F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in identities().items()])
+    named = F.array(*[F.struct(F.lit(kind).alias("kind"), digest(value).alias("value")) for kind, value in identities().items()])
     shared = (failures.select("id", at.alias("at"), F.explode(named).alias("name")).where("name.value is not null")
               .select("id", "at", "name.*", F.floor(F.col("at") / SPAN).alias("span")))
     here = F.struct("at", "id")
@@ -52,17 +52,19 @@ def attack_campaigns(events: DataFrame, members: DataFrame, min_accounts: int =
     """One row per campaign of ``members`` that hit at least ``min_accounts`` accounts.
 
     ``accounts_entered`` counts the accounts with a success from one of its addresses while it lasted.
+    Copies of an event change no count, so ``events`` may hold them.
     """
     campaigns = stored(members.groupBy("campaign_id").agg(
         F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("failures"),
-        *[F.count_distinct(n).alias(m) for n, m in (("account", "accounts"), ("address", "addresses"), ("device", "devices"))])
+        *[F.count_distinct(digest(F.col(n))).alias(m) for n, m in (("account", "accounts"), ("address", "addresses"), ("device", "devices"))])
         .where(F.col("accounts") >= min_accounts), "campaigns")
     hour = micros("1 hour")
     hours = F.sequence(F.floor(F.unix_micros("started_at") / hour), F.floor(F.unix_micros("ended_at") / hour))
     sources = (members.where("address is not null").select("campaign_id", "address").distinct()
                .join(campaigns.select("campaign_id", "started_at", "ended_at"), "campaign_id").withColumn("hour", F.explode(hours)))
-    entries = events.where("result = 'SUCCESS'").select("ts", *[identities()[n].alias(n) for n in ("account", "address")],
-                                                        F.floor(F.unix_micros("ts") / hour).alias("hour"))
+    named = identities()
+    entries = events.where("result = 'SUCCESS'").where(named["account"].isNotNull()).select(
+        "ts", digest(named["account"]).alias("account"), named["address"].alias("address"), F.floor(F.unix_micros("ts") / hour).alias("hour"))
     entered = (entries.join(sources, ["address", "hour"]).where("ts between started_at and ended_at")
                .groupBy("campaign_id").agg(F.count_distinct("account").alias("accounts_entered")))
     return campaigns.join(entered, "campaign_id", "left").fillna(0, ["accounts_entered"])

@@ -139,3 +139,8 @@ def test_an_event_is_one_step_and_a_failure_one_more_per_window(spark):
     steps = risk._steps(table, risk.FAILURES).collect()
     assert sorted((r.at, r.id) for r in steps if r.id) == [(10, 1), (20, 2)]
     assert sorted(r.at - 20 for r in steps if not r.id) == sorted(risk.WINDOWS.values())
+
+
+def test_entered_accounts_are_counted_without_removing_copies_first(spark, sf0001):
+    plan = monitor.attack_campaigns(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [id#" not in plan
